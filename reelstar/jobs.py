@@ -10,8 +10,10 @@ they loaded. Filter parameters default to ``None``, meaning no filter.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstar.plans import checks, dashboard, loading, reports
+from reelstar.plans.incremental import IncrementalFactLoad
 from reelstar.plans import star as builds
 from reelstar.schemas import SOURCE_TABLES
 from reelstar.session import scratch_folder
@@ -339,3 +341,23 @@ def upsert_rental_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     snapshot.merge(rental)
     return snapshot.read()
 
+
+
+def incremental_fact_load(spark: SparkSession, source_dir: str, runs: int = 4) -> DataFrame:
+    """Load the fact as a backlog in ``runs`` runs split by last_update, then read it.
+
+    The cut points are equal steps of time between the earliest and latest
+    last_update of the payments; the last run takes everything left.
+    """
+    s = _sources(spark, source_dir, _FACT_SOURCES)
+    load = IncrementalFactLoad(spark, scratch_folder(spark, "incremental_fact"))
+    span = s["payment"].agg(
+        F.min("last_update").alias("lo"), F.max("last_update").alias("hi")
+    ).first()
+    cuts: list[str | None] = []
+    if span.lo is not None:
+        step = (span.hi - span.lo) / runs
+        cuts = [str(span.lo + step * i) for i in range(1, runs)]
+    for up_to in [*cuts, None]:
+        load.run(s["rental"], s["payment"], s["inventory"], up_to)
+    return load.fact()
