@@ -29,7 +29,6 @@ arrives late never shifts the key of a fact stored before it.
 from __future__ import annotations
 
 import json
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +39,6 @@ from reelstar.functions import day_of, iso_week, month_number, mean_of
 from reelstar.operators import latest_versions, number_large, number_small
 from reelstar.plans.star import keep_condition
 from reelstar.schemas import MONEY, SOURCE_SCHEMAS
-from reelstar.sources.tables import write_snapshot
 from reelstar.sources.warehouse import BatchTables, LogState, new_load_id
 
 PAYMENT_COLUMNS = ["payment_id", "rental_id", "amount", "last_update"]
@@ -245,12 +243,15 @@ class IncrementalFactLoad:
         last_key = self.watermarks(state).last_key
         staging = f"{self.root}/_staging/{load_id}"
         t = self.tables
-        t.start(load_id)
+        staged: dict[str, tuple[str, int]] = {}
+
+        def stage(table: str, df: DataFrame) -> DataFrame:
+            staged[table] = t.stage(load_id, table, df)
+            return t.read_batch(table, staged[table][0])
 
         # New rental versions first, so the payments of this batch can see them.
-        t.write(load_id, "rental_versions", new_rentals.select(*RENTAL_COLUMNS))
-        state_now = t.state()
-        versions = self.tables.read("rental_versions", _with_load(state_now, load_id))
+        arrived = stage("rental_versions", new_rentals.select(*RENTAL_COLUMNS))
+        versions = t.read("rental_versions", state).unionByName(arrived)
 
         candidates = self._read("pending_payments", state).unionByName(
             new_payments.select(*PAYMENT_COLUMNS)
@@ -263,10 +264,12 @@ class IncrementalFactLoad:
             "rental_id",
             "last_update",
         ).drop("last_update")
-        waiting = candidates.where(F.col("rental_id").isNotNull()).join(
-            current.select("rental_id"), "rental_id", "left_anti"
+        stage(
+            "pending_payments",
+            candidates.where(F.col("rental_id").isNotNull()).join(
+                current.select("rental_id"), "rental_id", "left_anti"
+            ),
         )
-        t.write(load_id, "pending_payments", waiting)
 
         matched = (
             candidates.join(current, "rental_id")
@@ -288,29 +291,22 @@ class IncrementalFactLoad:
             "rental_key",
             f"{staging}/order",
         ).withColumn("rental_key", F.col("rental_key") + F.lit(last_key))
-        fact_schema = STATE_TABLES["fact_rows"]
-        fact_path = f"{self.root}/fact_rows/{load_id}-{uuid.uuid4().hex[:8]}"
-        rows = write_snapshot(numbered.select(*fact_schema.fieldNames()), fact_path)
-        facts = self.spark.read.schema(fact_schema).parquet(fact_path)
-
-        known_days = self._read("rental_days", state)
-        new_days = (
-            new_rentals.select(day_of("rental_date").alias("full_date"))
+        facts = stage("fact_rows", numbered)
+
+        stage(
+            "rental_days",
+            arrived.select(day_of("rental_date").alias("full_date"))
             .where(F.col("full_date").isNotNull())
             .distinct()
-            .join(known_days, "full_date", "left_anti")
+            .join(self._read("rental_days", state), "full_date", "left_anti"),
         )
-        t.write(load_id, "rental_days", new_days)
-        t.record(load_id, "fact_rows", fact_path, rows)
-        t.write(
-            load_id,
+        stage(
             "daily_totals",
             facts.groupBy("full_date").agg(
                 F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("rentals")
             ),
         )
-        t.write(
-            load_id,
+        stage(
             "totals",
             facts.agg(
                 F.count(F.lit(1)).alias("rentals"),
@@ -319,23 +315,13 @@ class IncrementalFactLoad:
             ),
         )
         for kind in ("customer", "film", "store"):
-            seen = self._read(f"{kind}_keys", state)
-            fresh = (
+            stage(
+                f"{kind}_keys",
                 facts.select(F.col(f"{kind}_key").alias("key"))
                 .distinct()
-                .join(seen, "key", "left_anti")
+                .join(self._read(f"{kind}_keys", state), "key", "left_anti"),
             )
-            t.write(load_id, f"{kind}_keys", fresh)
+        rows = staged["fact_rows"][1]
         marks.last_key = last_key + rows
-        t.commit(load_id, {"watermarks": marks.to_json()})
+        t.commit_batches(load_id, staged, {"watermarks": marks.to_json()})
         return {"load_id": load_id, "fact_rows": rows, "skipped": False}
-
-
-def _with_load(state: LogState, load_id: str) -> LogState:
-    """``state`` with ``load_id`` treated as committed (to read a load's own batches)."""
-    return LogState(
-        committed=[*state.committed, load_id],
-        pending=[p for p in state.pending if p != load_id],
-        written=state.written,
-        info=state.info,
-    )

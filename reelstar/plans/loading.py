@@ -469,8 +469,8 @@ class RentalSnapshot:
         newer = incoming.join(held, "rental_id", "left").where(
             F.col("_held").isNull() | (F.col("last_update") > F.col("_held"))
         )
-        rows = self.store.write(load_id, self.TABLE, newer.select(*RENTAL_COLUMNS))
-        self.store.commit(load_id)
+        path, rows = self.store.stage(load_id, self.TABLE, newer.select(*RENTAL_COLUMNS))
+        self.store.commit_batches(load_id, {self.TABLE: (path, rows)})
         return rows
 
 

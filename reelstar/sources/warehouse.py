@@ -149,15 +149,34 @@ class BatchTables:
             [{"event": "started", "load_id": load_id, "info": json.dumps(info or {})}]
         )
 
-    def write(self, load_id: str, table: str, df: DataFrame) -> int:
-        """Write one table's batch of a load; it stays invisible until commit."""
+    def stage(self, load_id: str, table: str, df: DataFrame) -> tuple[str, int]:
+        """Write one table's batch of a load without recording it; returns path and rows."""
         schema = self.specs[table]
         path = f"{self.root}/{table}/{load_id}-{uuid.uuid4().hex[:8]}"
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        rows = write_snapshot(out, path)
+        return path, write_snapshot(out, path)
+
+    def read_batch(self, table: str, path: str) -> DataFrame:
+        """Read one staged batch of ``table``."""
+        return self.spark.read.schema(self.specs[table]).parquet(path)
+
+    def write(self, load_id: str, table: str, df: DataFrame) -> int:
+        """Write one table's batch of a load; it stays invisible until commit."""
+        path, rows = self.stage(load_id, table, df)
         self.record(load_id, table, path, rows)
         return rows
 
+    def commit_batches(
+        self, load_id: str, batches: dict[str, tuple[str, int]], info: dict | None = None
+    ) -> None:
+        """Record staged batches and commit the load, in one log entry write."""
+        entries = [
+            {"event": "written", "load_id": load_id, "table_name": t, "path": p, "rows": n}
+            for t, (p, n) in batches.items()
+        ]
+        entries.append({"event": "committed", "load_id": load_id, "info": json.dumps(info or {})})
+        self.log.append(entries)
+
     def record(self, load_id: str, table: str, path: str, rows: int) -> None:
         """Record an already written batch folder as ``table``'s part of a load."""
         self.log.append(
