@@ -50,7 +50,7 @@ from reelstar.plans.star import (
     with_date_keys,
 )
 from reelstar.schemas import SOURCE_SCHEMAS, WAREHOUSE, WAREHOUSE_TABLES
-from reelstar.sources.tables import stage_sources, write_snapshot
+from reelstar.sources.tables import run_concurrently, stage_sources, write_snapshot
 from reelstar.sources.warehouse import BatchTables, Warehouse, new_load_id
 
 log = logging.getLogger(__name__)
@@ -107,8 +107,7 @@ def build_staged_star(
         tables[name], rows[name] = _stage(typed, path)
         paths[name] = path
 
-    for name, df in built.items():
-        stage_table(name, df)
+    run_concurrently({name: (lambda n=name, d=df: stage_table(n, d)) for name, df in built.items()})
     extract = paid_rentals(raw["rental"], raw["inventory"], raw["payment"])
     audit_row = checks.row_audit(extract).first()
     audit = audit_row.asDict()
@@ -137,12 +136,12 @@ def star_problems(star: BuiltStar, loaded: Mapping[str, DataFrame] | None) -> di
 
 
 def _passes(problems: Mapping[str, DataFrame]) -> bool:
-    ok = True
-    for name, df in problems.items():
-        if not df.isEmpty():
+    """True when every check result is empty; the checks run concurrently."""
+    empty = run_concurrently({name: df.isEmpty for name, df in problems.items()})
+    for name, ok in empty.items():
+        if not ok:
             log.warning("check %s failed; the load is refused", name)
-            ok = False
-    return ok
+    return all(empty.values())
 
 
 def _record(
@@ -429,7 +428,7 @@ def dashboard_refresh(spark: SparkSession, star: Star, folder: str) -> DataFrame
     out = []
     for name, report in DASHBOARD_REPORTS.items():
         path = f"{folder.rstrip('/')}/{name}"
-        out.append((name, write_snapshot(report(star).coalesce(1), path), path))
+        out.append((name, write_snapshot(report(star), path), path))
     return spark.createDataFrame(out, REFRESH_RESULT)
 
 

@@ -8,7 +8,8 @@ through unchanged.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -137,6 +138,14 @@ def write_snapshot(df: DataFrame, path: str) -> int:
     return int(seen.get["rows"])
 
 
+def run_concurrently(tasks: Mapping[str, Callable[[], object]], workers: int = 8) -> dict:
+    """Run independent Spark actions from several threads, so their jobs share the
+    cluster instead of queueing one after another; returns each task's result."""
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def stage_sources(
     spark: SparkSession, sources: Mapping[str, DataFrame], folder: str
 ) -> tuple[dict[str, DataFrame], dict[str, int]]:
@@ -145,9 +154,9 @@ def stage_sources(
     Later steps read the snapshots, so every build of one run sees the same rows
     even if the operational source changes meanwhile.
     """
-    staged, counts = {}, {}
-    for table, df in sources.items():
-        path = f"{folder.rstrip('/')}/{table}"
-        counts[table] = write_snapshot(df, path)
-        staged[table] = spark.read.schema(df.schema).parquet(path)
-    return staged, counts
+    paths = {table: f"{folder.rstrip('/')}/{table}" for table in sources}
+    counts = run_concurrently(
+        {t: (lambda t=t: write_snapshot(sources[t], paths[t])) for t in sources}
+    )
+    staged = {t: spark.read.schema(df.schema).parquet(paths[t]) for t, df in sources.items()}
+    return staged, {t: counts[t] for t in sources}
