@@ -26,18 +26,17 @@ def _sources(spark: SparkSession, source_dir: str, tables=SOURCE_TABLES) -> dict
     return read_sources(spark, source_dir, tables)
 
 
-def _star(spark: SparkSession, source_dir: str) -> builds.Star:
-    return builds.star_for_reports(_sources(spark, source_dir))
+def _star(spark: SparkSession, source_dir: str, *dimensions: str) -> builds.Star:
+    """The fact rows and the named dimensions (all four if none is named),
+    reading only the source tables they need."""
+    dims = dimensions or tuple(builds.DIMENSION_SOURCES)
+    sources = _sources(spark, source_dir, builds.sources_for(dims))
+    return builds.star_for_reports(sources, dims)
 
 
 def _fact_only_star(spark: SparkSession, source_dir: str) -> builds.Star:
-    """A star whose dimensions are not needed: only the fact rows are built."""
-    s = _sources(spark, source_dir, _FACT_SOURCES)
-    dim_date = builds.build_dim_date(s["rental"])
-    facts = builds.with_date_keys(
-        builds.fact_rows(s["rental"], s["inventory"], s["payment"]), dim_date
-    )
-    return builds.Star(dim_date, None, None, None, facts)
+    """The fact rows with the date dimension only."""
+    return _star(spark, source_dir, "dim_date")
 
 
 # Reports ---------------------------------------------------------------------
@@ -70,32 +69,32 @@ def rentals_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and rentals per store."""
-    return reports.revenue_by_store(_star(spark, source_dir))
+    return reports.revenue_by_store(_star(spark, source_dir, "dim_store"))
 
 
 def revenue_by_film(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and rentals per film row, uncut."""
-    return reports.revenue_by_film(_star(spark, source_dir))
+    return reports.revenue_by_film(_star(spark, source_dir, "dim_film"))
 
 
 def customer_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers, revenue and mean payment per home location."""
-    return reports.customer_analysis(_star(spark, source_dir))
+    return reports.customer_analysis(_star(spark, source_dir, "dim_client"))
 
 
 def approx_customer_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer geography with estimated customer counts."""
-    return reports.approx_customer_analysis(_star(spark, source_dir))
+    return reports.approx_customer_analysis(_star(spark, source_dir, "dim_client"))
 
 
 def category_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rentals, revenue and mean payment per category."""
-    return reports.category_performance(_star(spark, source_dir))
+    return reports.category_performance(_star(spark, source_dir, "dim_film"))
 
 
 def category_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each category's share of category revenue."""
-    return reports.category_share(_star(spark, source_dir))
+    return reports.category_share(_star(spark, source_dir, "dim_film"))
 
 
 def reconcile_report_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,79 +107,79 @@ def reconcile_report_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top20_films(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twenty highest-revenue film rows."""
-    return dashboard.top20_films(_star(spark, source_dir))
+    return dashboard.top20_films(_star(spark, source_dir, "dim_film"))
 
 
 def films_in_category(spark: SparkSession, source_dir: str, category: str | None = None) -> DataFrame:
     """Top-twenty film rows of one category."""
-    return dashboard.films_in_category(_star(spark, source_dir), category)
+    return dashboard.films_in_category(_star(spark, source_dir, "dim_film"), category)
 
 
 def top10_films(spark: SparkSession, source_dir: str, category: str | None = None) -> DataFrame:
     """Up to ten film rows of the category filter."""
-    return dashboard.top10_films(_star(spark, source_dir), category)
+    return dashboard.top10_films(_star(spark, source_dir, "dim_film"), category)
 
 
 def top_film_revenue_by_title(
     spark: SparkSession, source_dir: str, category: str | None = None
 ) -> DataFrame:
     """Revenue of the shown films per title label."""
-    return dashboard.top_film_revenue_by_title(_star(spark, source_dir), category)
+    return dashboard.top_film_revenue_by_title(_star(spark, source_dir, "dim_film"), category)
 
 
 def stores_in_country(spark: SparkSession, source_dir: str, country: str | None = None) -> DataFrame:
     """Store revenue rows of one country."""
-    return dashboard.stores_in_country(_star(spark, source_dir), country)
+    return dashboard.stores_in_country(_star(spark, source_dir, "dim_store"), country)
 
 
 def top10_stores(spark: SparkSession, source_dir: str, country: str | None = None) -> DataFrame:
     """The ten highest-revenue stores of the country filter."""
-    return dashboard.top10_stores(_star(spark, source_dir), country)
+    return dashboard.top10_stores(_star(spark, source_dir, "dim_store"), country)
 
 
 def store_map_points(spark: SparkSession, source_dir: str, country: str | None = None) -> DataFrame:
     """Map points of the stores of the country filter."""
-    return dashboard.store_map_points(_star(spark, source_dir), country)
+    return dashboard.store_map_points(_star(spark, source_dir, "dim_store"), country)
 
 
 def top_store_revenue_by_city(
     spark: SparkSession, source_dir: str, country: str | None = None
 ) -> DataFrame:
     """Revenue of the top stores per city label."""
-    return dashboard.top_store_revenue_by_city(_star(spark, source_dir), country)
+    return dashboard.top_store_revenue_by_city(_star(spark, source_dir, "dim_store"), country)
 
 
 def customers_in_country(
     spark: SparkSession, source_dir: str, country: str | None = None
 ) -> DataFrame:
     """Customer locations of one country."""
-    return dashboard.customers_in_country(_star(spark, source_dir), country)
+    return dashboard.customers_in_country(_star(spark, source_dir, "dim_client"), country)
 
 
 def top10_customer_cities(
     spark: SparkSession, source_dir: str, country: str | None = None
 ) -> DataFrame:
     """The ten customer locations with the highest revenue."""
-    return dashboard.top10_customer_cities(_star(spark, source_dir), country)
+    return dashboard.top10_customer_cities(_star(spark, source_dir, "dim_client"), country)
 
 
 def customer_segment_points(
     spark: SparkSession, source_dir: str, country: str | None = None
 ) -> DataFrame:
     """Scatter points of the customer locations of the country filter."""
-    return dashboard.customer_segment_points(_star(spark, source_dir), country)
+    return dashboard.customer_segment_points(_star(spark, source_dir, "dim_client"), country)
 
 
 def top_customer_value_by_city(
     spark: SparkSession, source_dir: str, country: str | None = None
 ) -> DataFrame:
     """Mean payment of the top customer locations per city label."""
-    return dashboard.top_customer_value_by_city(_star(spark, source_dir), country)
+    return dashboard.top_customer_value_by_city(_star(spark, source_dir, "dim_client"), country)
 
 
 def filter_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Options of the category and country filters."""
-    return dashboard.filter_values(_star(spark, source_dir))
+    return dashboard.filter_values(_star(spark, source_dir, "dim_film", "dim_store"))
 
 
 # Builds and checks -----------------------------------------------------------

@@ -287,7 +287,11 @@ class IncrementalFactLoad:
         )
         numbered = number_large(
             matched,
-            [F.col("rental_id").asc_nulls_first(), F.col("amount").asc_nulls_first()],
+            [
+                F.col("rental_id").asc_nulls_first(),
+                F.col("amount").asc_nulls_first(),
+                F.col("payment_id").asc_nulls_first(),
+            ],
             "rental_key",
             f"{staging}/order",
         ).withColumn("rental_key", F.col("rental_key") + F.lit(last_key))

@@ -193,12 +193,22 @@ def with_date_keys(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 
 def number_facts(keyed_facts: DataFrame, stage_path: str, partitions: int | None = None) -> DataFrame:
-    """Give fact rows rental_key 1..N ordered by rental_id, then amount (nulls first)."""
+    """Give fact rows rental_key 1..N ordered by rental_id, then amount (nulls first).
+
+    payment_id breaks the remaining ties. Rows tied on rental_id and amount are
+    identical apart from their key, so this changes no result, but it makes
+    every sort key distinct: a rental holding a large share of all payments
+    is then split over several range partitions instead of one task.
+    """
     numbered = number_large(
         keyed_facts.select(
-            "rental_id", "customer_key", "film_key", "store_key", "date_key", "amount"
+            "payment_id", "rental_id", "customer_key", "film_key", "store_key", "date_key", "amount"
         ),
-        [F.col("rental_id").asc_nulls_first(), F.col("amount").asc_nulls_first()],
+        [
+            F.col("rental_id").asc_nulls_first(),
+            F.col("amount").asc_nulls_first(),
+            F.col("payment_id").asc_nulls_first(),
+        ],
         "rental_key",
         stage_path,
         partitions,
@@ -244,21 +254,55 @@ class Star:
         }
 
 
-def build_dimensions(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The four dimensions over one set of sources."""
+FACT_SOURCES = ("rental", "inventory", "payment")
+
+# The source tables each dimension is built from.
+DIMENSION_SOURCES: dict[str, tuple[str, ...]] = {
+    "dim_date": ("rental",),
+    "dim_film": ("film", "film_category", "category"),
+    "dim_store": ("store", "address", "city", "country"),
+    "dim_client": ("renter", "address", "city", "country"),
+}
+
+
+def build_dimensions(
+    sources: Mapping[str, DataFrame], names: tuple[str, ...] = tuple(DIMENSION_SOURCES)
+) -> dict[str, DataFrame]:
+    """The named dimensions (all four by default) over one set of sources."""
     s = sources
-    return {
-        "dim_date": build_dim_date(s["rental"]),
-        "dim_film": build_dim_film(s["film"], s["film_category"], s["category"]),
-        "dim_store": build_dim_store(s["store"], s["address"], s["city"], s["country"]),
-        "dim_client": build_dim_client(s["renter"], s["address"], s["city"], s["country"]),
+    builders = {
+        "dim_date": lambda: build_dim_date(s["rental"]),
+        "dim_film": lambda: build_dim_film(s["film"], s["film_category"], s["category"]),
+        "dim_store": lambda: build_dim_store(s["store"], s["address"], s["city"], s["country"]),
+        "dim_client": lambda: build_dim_client(s["renter"], s["address"], s["city"], s["country"]),
     }
+    return {name: builders[name]() for name in names}
 
 
-def star_for_reports(sources: Mapping[str, DataFrame]) -> Star:
-    """Dimensions and unnumbered fact rows, all lazy, for reports over sources."""
-    dims = build_dimensions(sources)
+def star_for_reports(
+    sources: Mapping[str, DataFrame], dimensions: tuple[str, ...] = tuple(DIMENSION_SOURCES)
+) -> Star:
+    """Lazy dimensions and unnumbered fact rows for reports over sources.
+
+    Only the named dimensions are built (the date dimension always is, since
+    fact rows get their date keys from it); the others are left as None.
+    """
+    dims = build_dimensions(sources, tuple(dict.fromkeys(("dim_date", *dimensions))))
     facts = with_date_keys(
         fact_rows(sources["rental"], sources["inventory"], sources["payment"]), dims["dim_date"]
     )
-    return Star(fact=facts, **dims)
+    return Star(
+        dim_date=dims["dim_date"],
+        dim_film=dims.get("dim_film"),
+        dim_store=dims.get("dim_store"),
+        dim_client=dims.get("dim_client"),
+        fact=facts,
+    )
+
+
+def sources_for(dimensions: tuple[str, ...]) -> tuple[str, ...]:
+    """The source tables needed for the fact rows and the named dimensions."""
+    names = list(FACT_SOURCES)
+    for dim in dimensions:
+        names.extend(DIMENSION_SOURCES[dim])
+    return tuple(dict.fromkeys(names))
