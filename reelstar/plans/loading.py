@@ -23,7 +23,7 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -44,7 +44,8 @@ from reelstar.plans.star import (
     build_dim_date,
     build_dim_film,
     build_dim_store,
-    fact_rows,
+    keep_condition,
+    kept_fact_rows,
     number_facts,
     paid_rentals,
     with_date_keys,
@@ -81,6 +82,38 @@ def _stage(df: DataFrame, path: str) -> tuple[DataFrame, int]:
     return df.sparkSession.read.schema(df.schema).parquet(path), rows
 
 
+def stage_fact_extract(
+    rental: DataFrame, inventory: DataFrame, payment: DataFrame, path: str
+) -> tuple[DataFrame, dict[str, int]]:
+    """Write the fact job's raw extract once and audit it during that write.
+
+    The extract (payments joined to current rentals and copies) is the
+    expensive part of the fact build; staging it lets the audit and the fact
+    read the same rows without joining twice. The row audit (rows extracted,
+    kept, dropped for missing keys) is observed while the rows are written.
+    """
+    seen = Observation()
+    paid = paid_rentals(rental, inventory, payment)
+    paid.observe(
+        seen,
+        F.count(F.lit(1)).alias("rows_extracted"),
+        F.count_if(keep_condition()).alias("rows_kept"),
+    ).write.parquet(path)
+    metrics = seen.get
+    audit = {
+        "rows_extracted": int(metrics["rows_extracted"]),
+        "rows_kept": int(metrics["rows_kept"]),
+    }
+    audit["rows_dropped"] = audit["rows_extracted"] - audit["rows_kept"]
+    if audit["rows_dropped"]:
+        log.warning(
+            "fact build dropped %d of %d rows for missing keys",
+            audit["rows_dropped"],
+            audit["rows_extracted"],
+        )
+    return paid.sparkSession.read.schema(paid.schema).parquet(path), audit
+
+
 def build_staged_star(
     spark: SparkSession,
     sources: Mapping[str, DataFrame],
@@ -108,18 +141,10 @@ def build_staged_star(
         paths[name] = path
 
     run_concurrently({name: (lambda n=name, d=df: stage_table(n, d)) for name, df in built.items()})
-    extract = paid_rentals(raw["rental"], raw["inventory"], raw["payment"])
-    audit_row = checks.row_audit(extract).first()
-    audit = audit_row.asDict()
-    if audit["rows_dropped"]:
-        log.warning(
-            "fact build dropped %d of %d rows for missing keys",
-            audit["rows_dropped"],
-            audit["rows_extracted"],
-        )
-    keyed = with_date_keys(
-        fact_rows(raw["rental"], raw["inventory"], raw["payment"]), tables["dim_date"]
+    extract, audit = stage_fact_extract(
+        raw["rental"], raw["inventory"], raw["payment"], f"{staging}/fact_extract"
     )
+    keyed = with_date_keys(kept_fact_rows(extract), tables["dim_date"])
     stage_table("fact_rental", number_facts(keyed, f"{staging}/fact_order", partitions))
     return BuiltStar(load_id, tables, rows, paths, audit)
 
@@ -211,18 +236,10 @@ def load_fact_rental(
     dims = build_dimensions(sources)
     dim_date, _ = _stage(dims["dim_date"], f"{staging}/dim_date")
     dims["dim_date"] = dim_date
-    audit = checks.row_audit(
-        paid_rentals(sources["rental"], sources["inventory"], sources["payment"])
-    ).first().asDict()
-    if audit["rows_dropped"]:
-        log.warning(
-            "fact build dropped %d of %d rows for missing keys",
-            audit["rows_dropped"],
-            audit["rows_extracted"],
-        )
-    keyed = with_date_keys(
-        fact_rows(sources["rental"], sources["inventory"], sources["payment"]), dim_date
+    extract, audit = stage_fact_extract(
+        sources["rental"], sources["inventory"], sources["payment"], f"{staging}/extract"
     )
+    keyed = with_date_keys(kept_fact_rows(extract), dim_date)
     path = f"{warehouse.root}/fact_rental/{load_id}"
     fact, rows = _stage(number_facts(keyed, f"{staging}/fact_order", partitions), path)
     built = {"fact_rental": fact}

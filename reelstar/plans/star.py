@@ -164,21 +164,23 @@ def keep_condition():
 def fact_rows(rental: DataFrame, inventory: DataFrame, payment: DataFrame) -> DataFrame:
     """Paid rentals whose customer, film, store and rental day are all known.
 
-    Carries rental_id (the numbering order) and full_date (the date lookup)
-    instead of the generated keys, so reports can use it without numbering.
+    Carries payment_id and rental_id (the numbering order) and full_date (the
+    date lookup) instead of the generated keys, so reports can use it without
+    numbering.
     """
-    return (
-        paid_rentals(rental, inventory, payment)
-        .where(keep_condition())
-        .select(
-            "payment_id",
-            "rental_id",
-            F.col("customer_id").alias("customer_key"),
-            F.col("film_id").alias("film_key"),
-            F.col("store_id").alias("store_key"),
-            day_of("rental_date").alias("full_date"),
-            "amount",
-        )
+    return kept_fact_rows(paid_rentals(rental, inventory, payment))
+
+
+def kept_fact_rows(paid: DataFrame) -> DataFrame:
+    """The fact rows of an extract of paid rentals (see :func:`paid_rentals`)."""
+    return paid.where(keep_condition()).select(
+        "payment_id",
+        "rental_id",
+        F.col("customer_id").alias("customer_key"),
+        F.col("film_id").alias("film_key"),
+        F.col("store_id").alias("store_key"),
+        day_of("rental_date").alias("full_date"),
+        "amount",
     )
 
 
