@@ -3,6 +3,7 @@
 from reelstar.sources.tables import (
     SchemaMismatch,
     conform,
+    read_jdbc_query,
     read_jdbc_source,
     read_source,
     read_sources,
@@ -19,6 +20,7 @@ __all__ = [
     "Warehouse",
     "conform",
     "new_load_id",
+    "read_jdbc_query",
     "read_jdbc_source",
     "read_source",
     "read_sources",

@@ -113,6 +113,39 @@ def read_jdbc_source(
     return conform(reader.load(), SOURCE_SCHEMAS[table], table)
 
 
+def read_jdbc_query(
+    spark: SparkSession,
+    url: str,
+    query: str,
+    properties: Mapping[str, str] | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Read the result of a query that the database evaluates (for example a join).
+
+    The query is passed as a derived table, so Spark can still split it into
+    parallel ranges of ``partition_column``; the result is not conformed to a
+    source schema, since its columns are the query's own.
+    """
+    reader = (
+        spark.read.format("jdbc")
+        .option("url", url)
+        .option("dbtable", f"({query}) AS extract")
+        .option("preferTimestampNTZ", "true")
+        .options(**dict(properties or {}))
+    )
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(lower_bound))
+            .option("upperBound", str(upper_bound))
+            .option("numPartitions", str(num_partitions))
+        )
+    return reader.load()
+
+
 def source_path(folder: str, table: str) -> str:
     """Where a folder of source extracts keeps ``table``: ``<folder>/<table>.parquet``."""
     return f"{folder.rstrip('/')}/{table}.parquet"
