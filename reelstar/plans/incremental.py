@@ -1,48 +1,64 @@
 """Load the rental fact incrementally: each run adds only what is new.
 
 A run takes the rental and payment rows whose last_update lies past the
-watermarks of the last committed run, and:
-
-* appends the new rental versions to its own copy of the rental changes;
-* tries every new payment, plus the payments held back earlier, against the
-  current version of its rental; payments whose rental has not arrived yet
-  are held back for a later run, the rest become fact rows when their
-  customer, film, store and day are known (as in the full build);
-* records the new rental days (the date dimension grows before new facts
-  are keyed) and numbers the new fact rows after the last rental_key;
-* keeps running totals per day and overall (partial aggregates), and the
-  distinct customer, film and store keys seen, so daily revenue and the
-  headline figures stay current without rescanning the fact.
+watermarks of the last committed run. It keeps its own copies of the rental
+versions and payments it has taken, and resolves the *affected* payments:
+the new payments, plus the earlier payments whose rental received a new
+version in this run. Each affected payment is resolved against the current
+(latest) version of its rental and gets a fact entry: present with its keys
+and amount when its rental, copy, customer, film, store and day are known,
+or absent when a newer rental version invalidated an earlier row. A payment
+whose rental has not arrived yet gets no entry; it is resolved in the run in
+which its rental arrives. The fact is the latest entry of each payment that
+is present, so after any runs that together cover the input it equals the
+full build, whatever order versions and payments arrived in.
+
+Running totals are kept as signed changes: when an entry replaces an
+earlier one, the earlier values are subtracted and the new ones added. Per
+day, overall, and per customer, film and store key, these deltas give daily
+revenue, the headline totals and exact distinct counts without rescanning
+the fact.
 
 All of a run's writes are batches of one load in a commit log
 (:class:`reelstar.sources.BatchTables`); the new watermarks are stored with
 the commit. A run that stops before its commit leaves nothing visible, so
 the next run starts again from the same watermarks and no payment is ever
-loaded twice. Stream micro-batches go through the same step, with the
+counted twice. Stream micro-batches go through the same step with the
 micro-batch id as the load id, which makes a replayed micro-batch a no-op.
 
-Date keys are bound when the fact is read, from the dates recorded so far,
-numbered 1..N in date order as in the full build; so a rental day that
-arrives late never shifts the key of a fact stored before it.
+Keys are bound when the fact is read: date keys from the days recorded so
+far (1..N in date order, as in the full build) and rental keys 1..N ordered
+by rental_id, amount and payment_id, so a late day or a retracted row never
+leaves a stored key wrong or a gap in the numbering.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, LongType, StructField, StructType
-
-from reelstar.functions import day_of, iso_week, month_number, mean_of
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DecimalType,
+    LongType,
+    StructField,
+    StructType,
+)
+
+from reelstar.functions import day_of, iso_week, mean_of, month_number
 from reelstar.operators import latest_versions, number_large, number_small
 from reelstar.plans.star import keep_condition
-from reelstar.schemas import MONEY, SOURCE_SCHEMAS
+from reelstar.schemas import MONEY, SOURCE_SCHEMAS, WAREHOUSE
 from reelstar.sources.warehouse import BatchTables, LogState, new_load_id
 
 PAYMENT_COLUMNS = ["payment_id", "rental_id", "amount", "last_update"]
 RENTAL_COLUMNS = SOURCE_SCHEMAS["rental"].fieldNames()
+KINDS = ("customer", "film", "store")
+REVENUE = DecimalType(22, 2)
 
 
 def _struct(*cols) -> StructType:
@@ -51,15 +67,17 @@ def _struct(*cols) -> StructType:
 
 STATE_TABLES: dict[str, StructType] = {
     "rental_versions": SOURCE_SCHEMAS["rental"],
-    "pending_payments": _struct(
+    "payments": _struct(
         ("payment_id", LongType()),
         ("rental_id", LongType()),
         ("amount", MONEY),
         ("last_update", SOURCE_SCHEMAS["rental"]["last_update"].dataType),
     ),
-    "fact_rows": _struct(
-        ("rental_key", LongType()),
+    "fact_entries": _struct(
         ("payment_id", LongType()),
+        ("rental_id", LongType()),
+        ("load_seq", LongType()),
+        ("present", BooleanType()),
         ("customer_key", LongType()),
         ("film_key", LongType()),
         ("store_key", LongType()),
@@ -67,35 +85,31 @@ STATE_TABLES: dict[str, StructType] = {
         ("amount", MONEY),
     ),
     "rental_days": _struct(("full_date", DateType())),
-    "daily_totals": _struct(
+    "daily_changes": _struct(
         ("full_date", DateType()),
-        ("revenue", DecimalType(22, 2)),
+        ("revenue", REVENUE),
+        ("amounts", LongType()),
         ("rentals", LongType()),
     ),
-    "totals": _struct(
-        ("rentals", LongType()),
-        ("revenue", DecimalType(22, 2)),
+    "total_changes": _struct(
+        ("revenue", REVENUE),
         ("amounts", LongType()),
+        ("rentals", LongType()),
     ),
-    "customer_keys": _struct(("key", LongType())),
-    "film_keys": _struct(("key", LongType())),
-    "store_keys": _struct(("key", LongType())),
+    **{f"{kind}_key_changes": _struct(("key", LongType()), ("rows", LongType())) for kind in KINDS},
 }
 
-# Tables that a load replaces instead of adding to.
-REPLACED = {"pending_payments"}
-
 
 @dataclass
 class Watermarks:
-    """How far the committed runs have read, and the last rental_key given."""
+    """How far the committed runs have read, and the sequence number of the last load."""
 
     rental: str | None = None
     payment: str | None = None
-    last_key: int = 0
+    seq: int = 0
 
     def to_json(self) -> dict:
-        return {"rental": self.rental, "payment": self.payment, "last_key": self.last_key}
+        return {"rental": self.rental, "payment": self.payment, "seq": self.seq}
 
 
 class IncrementalFactLoad:
@@ -108,15 +122,6 @@ class IncrementalFactLoad:
 
     # Reading ---------------------------------------------------------------
 
-    def _read(self, table: str, state: LogState) -> DataFrame:
-        if table in REPLACED and state.committed:
-            for load in reversed(state.committed):
-                if (load, table) in state.written:
-                    path = state.written[(load, table)][0]
-                    return self.spark.read.schema(STATE_TABLES[table]).parquet(path)
-            return self.spark.createDataFrame([], STATE_TABLES[table])
-        return self.tables.read(table, state)
-
     def watermarks(self, state: LogState | None = None) -> Watermarks:
         state = state or self.tables.state()
         for load in reversed(state.committed):
@@ -127,7 +132,7 @@ class IncrementalFactLoad:
 
     def dim_date(self, state: LogState | None = None) -> DataFrame:
         """The date dimension of the days recorded so far, keyed 1..N in date order."""
-        days = self._read("rental_days", state or self.tables.state())
+        days = self.tables.read("rental_days", state or self.tables.state())
         return number_small(days, [F.col("full_date").asc_nulls_last()], "date_key").select(
             "date_key",
             "full_date",
@@ -135,59 +140,91 @@ class IncrementalFactLoad:
             iso_week("full_date").alias("rental_week"),
         )
 
+    def current_entries(self, state: LogState | None = None) -> DataFrame:
+        """The latest entry of each payment that is present: the fact rows, unkeyed."""
+        entries = self.tables.read("fact_entries", state or self.tables.state())
+        return latest_versions(entries, "payment_id", "load_seq").where(F.col("present"))
+
     def fact(self) -> DataFrame:
-        """The loaded fact rows with their date keys."""
+        """The fact rows with date keys and rental keys 1..N.
+
+        Rental keys follow rental_id, amount and payment_id, as in the full
+        build; numbering writes one ordered copy under the load's folder.
+        """
         state = self.tables.state()
-        facts = self._read("fact_rows", state)
         # One row per recorded calendar day: bounded, so safe to broadcast.
         dim_date = F.broadcast(self.dim_date(state).select("date_key", "full_date"))
-        return facts.join(dim_date, "full_date").select(
-            "rental_key", "customer_key", "film_key", "store_key", "date_key", "amount"
+        keyed = self.current_entries(state).join(dim_date, "full_date")
+        numbered = number_large(
+            keyed.select(
+                "payment_id", "rental_id", "customer_key", "film_key", "store_key", "date_key", "amount"
+            ),
+            [
+                F.col("rental_id").asc_nulls_first(),
+                F.col("amount").asc_nulls_first(),
+                F.col("payment_id").asc_nulls_first(),
+            ],
+            "rental_key",
+            f"{self.root}/_reads/{uuid.uuid4().hex[:12]}",
         )
+        return numbered.select(*WAREHOUSE["fact_rental"].columns)
 
     def revenue_by_day(self) -> DataFrame:
-        """Daily revenue and rentals, from the per-load daily totals."""
+        """Daily revenue and rentals, summed from the per-load daily changes."""
         state = self.tables.state()
-        totals = self._read("daily_totals", state).groupBy("full_date").agg(
-            F.sum("revenue").cast("decimal(22,2)").alias("monthly_revenue"),
-            F.sum("rentals").alias("monthly_rentals"),
+        days = (
+            self.tables.read("daily_changes", state)
+            .groupBy("full_date")
+            .agg(
+                F.sum("revenue").alias("revenue"),
+                F.sum("amounts").alias("amounts"),
+                F.sum("rentals").alias("monthly_rentals"),
+            )
+            .where(F.col("monthly_rentals") > 0)
         )
         return (
-            totals.join(F.broadcast(self.dim_date(state)), "full_date")
-            .select("rental_month", "full_date", "monthly_revenue", "monthly_rentals")
+            days.join(F.broadcast(self.dim_date(state)), "full_date")
+            .select(
+                "rental_month",
+                "full_date",
+                F.when(F.col("amounts") > 0, F.col("revenue"))
+                .cast("decimal(22,2)")
+                .alias("monthly_revenue"),
+                "monthly_rentals",
+            )
             .orderBy("full_date")
         )
 
     def kpis(self) -> DataFrame:
-        """Headline figures from the running totals and the distinct keys seen."""
+        """Headline figures from the running totals and the per-key row counts."""
         state = self.tables.state()
-        totals = self._read("totals", state).agg(
+        totals = self.tables.read("total_changes", state).agg(
             F.coalesce(F.sum("rentals"), F.lit(0)).cast("long").alias("total_rentals"),
-            F.sum("revenue").cast("decimal(22,2)").alias("total_revenue"),
+            F.sum("revenue").alias("_revenue"),
             F.coalesce(F.sum("amounts"), F.lit(0)).alias("_amounts"),
         )
         parts = [totals] + [
-            self._read(f"{kind}_keys", state).agg(F.count(F.lit(1)).alias(f"unique_{kind}s"))
-            for kind in ("customer", "film", "store")
+            self.tables.read(f"{kind}_key_changes", state)
+            .groupBy("key")
+            .agg(F.sum("rows").alias("rows"))
+            .agg(F.count_if(F.col("rows") > 0).alias(f"unique_{kind}s"))
+            for kind in KINDS
         ]
         # Four one-row parts, each filling its own columns, folded into one row.
         row = parts[0]
         for part in parts[1:]:
             row = row.unionByName(part, allowMissingColumns=True)
-        row = row.agg(
-            *[
-                F.max(c).alias(c)
-                for c in ("total_rentals", "total_revenue", "_amounts")
-                + ("unique_customers", "unique_films", "unique_stores")
-            ]
-        )
+        names = ("total_rentals", "_revenue", "_amounts") + tuple(f"unique_{k}s" for k in KINDS)
+        row = row.agg(*[F.max(c).alias(c) for c in names])
+        revenue = F.when(F.col("_amounts") > 0, F.col("_revenue")).cast("decimal(22,2)")
         return row.select(
             "total_rentals",
-            "total_revenue",
-            mean_of(F.col("total_revenue"), F.col("_amounts")).alias("avg_rental_amount"),
-            "unique_customers",
-            "unique_films",
-            "unique_stores",
+            revenue.alias("total_revenue"),
+            mean_of(revenue, F.col("_amounts")).alias("avg_rental_amount"),
+            *[
+                F.coalesce(F.col(f"unique_{k}s"), F.lit(0)).cast("long").alias(f"unique_{k}s")
+                for k in KINDS
+            ],
         )
 
     # Loading ---------------------------------------------------------------
@@ -222,7 +259,7 @@ class IncrementalFactLoad:
         next_marks = Watermarks(
             rental=str(reach_r) if reach_r is not None else marks.rental,
             payment=str(reach_p) if reach_p is not None else marks.payment,
-            last_key=marks.last_key,
+            seq=marks.seq,
         )
         return self.apply(new_rentals, new_payments, inventory, new_load_id("run"), next_marks, state)
 
@@ -240,8 +277,7 @@ class IncrementalFactLoad:
         if load_id in state.committed:
             return {"load_id": load_id, "skipped": True}
         marks = marks or self.watermarks(state)
-        last_key = self.watermarks(state).last_key
-        staging = f"{self.root}/_staging/{load_id}"
+        seq = self.watermarks(state).seq + 1
         t = self.tables
         staged: dict[str, tuple[str, int]] = {}
 
@@ -249,14 +285,15 @@ class IncrementalFactLoad:
             staged[table] = t.stage(load_id, table, df)
             return t.read_batch(table, staged[table][0])
 
-        # New rental versions first, so the payments of this batch can see them.
         arrived = stage("rental_versions", new_rentals.select(*RENTAL_COLUMNS))
-        versions = t.read("rental_versions", state).unionByName(arrived)
+        paid = stage("payments", new_payments.select(*PAYMENT_COLUMNS))
 
-        candidates = self._read("pending_payments", state).unionByName(
-            new_payments.select(*PAYMENT_COLUMNS)
-        )
-        needed = candidates.select("rental_id").where(F.col("rental_id").isNotNull()).distinct()
+        # Payments to resolve: the new ones, and the earlier ones whose rental changed.
+        changed = arrived.select("rental_id").distinct()
+        earlier = t.read("payments", state).join(changed, "rental_id", "left_semi")
+        affected = latest_versions(earlier.unionByName(paid), "payment_id", "last_update")
+        needed = affected.select("rental_id").where(F.col("rental_id").isNotNull()).distinct()
+        versions = t.read("rental_versions", state).unionByName(arrived)
         current = latest_versions(
             versions.join(needed, "rental_id", "left_semi").select(
                 "rental_id", "rental_date", "customer_id", "inventory_id", "last_update"
@@ -264,68 +301,70 @@ class IncrementalFactLoad:
             "rental_id",
             "last_update",
         ).drop("last_update")
-        stage(
-            "pending_payments",
-            candidates.where(F.col("rental_id").isNotNull()).join(
-                current.select("rental_id"), "rental_id", "left_anti"
-            ),
+        copies = inventory.select("inventory_id", "film_id", "store_id", F.lit(True).alias("_copy"))
+        resolved = (
+            affected.drop("last_update")
+            .join(current, "rental_id")
+            .join(copies, "inventory_id", "left")
         )
-
-        matched = (
-            candidates.join(current, "rental_id")
-            .join(inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
-            .where(keep_condition())
-            .select(
+        present = F.coalesce(F.col("_copy"), F.lit(False)) & keep_condition()
+        entries = stage(
+            "fact_entries",
+            resolved.select(
                 "payment_id",
                 "rental_id",
-                F.col("customer_id").alias("customer_key"),
-                F.col("film_id").alias("film_key"),
-                F.col("store_id").alias("store_key"),
-                day_of("rental_date").alias("full_date"),
-                "amount",
-            )
+                F.lit(seq).cast("long").alias("load_seq"),
+                present.alias("present"),
+                F.when(present, F.col("customer_id")).alias("customer_key"),
+                F.when(present, F.col("film_id")).alias("film_key"),
+                F.when(present, F.col("store_id")).alias("store_key"),
+                F.when(present, day_of("rental_date")).alias("full_date"),
+                F.when(present, F.col("amount")).alias("amount"),
+            ),
         )
-        numbered = number_large(
-            matched,
-            [
-                F.col("rental_id").asc_nulls_first(),
-                F.col("amount").asc_nulls_first(),
-                F.col("payment_id").asc_nulls_first(),
-            ],
-            "rental_key",
-            f"{staging}/order",
-        ).withColumn("rental_key", F.col("rental_key") + F.lit(last_key))
-        facts = stage("fact_rows", numbered)
 
-        stage(
-            "rental_days",
-            arrived.select(day_of("rental_date").alias("full_date"))
-            .where(F.col("full_date").isNotNull())
-            .distinct()
-            .join(self._read("rental_days", state), "full_date", "left_anti"),
+        # Signed changes: the earlier present entry of each resolved payment
+        # comes off, its new present entry goes on.
+        before = self.current_entries(state).join(
+            entries.select("payment_id"), "payment_id", "left_semi"
+        )
+        value_cols = ["full_date", "amount", "customer_key", "film_key", "store_key"]
+        changes = before.select(*value_cols, F.lit(-1).alias("sign")).unionByName(
+            entries.where(F.col("present")).select(*value_cols, F.lit(1).alias("sign"))
         )
+        signed_amount = (F.col("sign") * F.col("amount")).cast(REVENUE)
+        signed_amounts = F.col("sign") * F.col("amount").isNotNull().cast("long")
+        signed_rows = F.col("sign").cast("long")
         stage(
-            "daily_totals",
-            facts.groupBy("full_date").agg(
-                F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("rentals")
+            "daily_changes",
+            changes.groupBy("full_date").agg(
+                F.sum(signed_amount).alias("revenue"),
+                F.sum(signed_amounts).alias("amounts"),
+                F.sum(signed_rows).alias("rentals"),
             ),
         )
         stage(
-            "totals",
-            facts.agg(
-                F.count(F.lit(1)).alias("rentals"),
-                F.sum("amount").alias("revenue"),
-                F.count("amount").alias("amounts"),
+            "total_changes",
+            changes.agg(
+                F.sum(signed_amount).alias("revenue"),
+                F.sum(signed_amounts).alias("amounts"),
+                F.sum(signed_rows).alias("rentals"),
             ),
         )
-        for kind in ("customer", "film", "store"):
+        for kind in KINDS:
             stage(
-                f"{kind}_keys",
-                facts.select(F.col(f"{kind}_key").alias("key"))
-                .distinct()
-                .join(self._read(f"{kind}_keys", state), "key", "left_anti"),
+                f"{kind}_key_changes",
+                changes.groupBy(F.col(f"{kind}_key").alias("key"))
+                .agg(F.sum(signed_rows).alias("rows"))
+                .where(F.col("rows") != 0),
             )
-        rows = staged["fact_rows"][1]
-        marks.last_key = last_key + rows
+        stage(
+            "rental_days",
+            arrived.select(day_of("rental_date").alias("full_date"))
+            .where(F.col("full_date").isNotNull())
+            .distinct()
+            .join(t.read("rental_days", state), "full_date", "left_anti"),
+        )
+        marks.seq = seq
         t.commit_batches(load_id, staged, {"watermarks": marks.to_json()})
-        return {"load_id": load_id, "fact_rows": rows, "skipped": False}
+        return {"load_id": load_id, "entries": staged["fact_entries"][1], "skipped": False}

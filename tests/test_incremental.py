@@ -24,6 +24,10 @@ def staggered(spark):
     base = dt.datetime(2007, 1, 1)
     rentals = [(*r[:5], base + dt.timedelta(days=i)) for i, r in enumerate(rows["rental"])]
     rentals.append((1, rows["rental"][0][1], 11, 1, dt.datetime(2007, 3, 1), base + dt.timedelta(days=30)))
+    # Later versions that change what a loaded payment becomes: rental 2 loses
+    # its customer (its payment leaves the fact), rental 3 moves to another day.
+    rentals.append((2, rows["rental"][1][1], 12, None, None, base + dt.timedelta(days=31)))
+    rentals.append((3, dt.datetime(2005, 6, 1, 8), 13, 3, None, base + dt.timedelta(days=32)))
     payments = [(r[0], r[1], r[2], base + dt.timedelta(days=i)) for i, r in enumerate(rows["payment"])]
     payments[-2] = (6, 4, D("1.00"), base)  # paid on day 0, rental 4 arrives on day 3
     payments = [p for p in payments if p[0] != 5]
@@ -42,12 +46,12 @@ def same(a, b):
 def test_runs_in_slices_equal_the_full_build(spark, scratch):
     src = staggered(spark)
     load = IncrementalFactLoad(spark, scratch)
-    for up_to in ["2007-01-02", "2007-01-03 12:00:00", "2007-01-05", None]:
+    for up_to in ["2007-01-02", "2007-01-03 12:00:00", "2007-01-05", "2007-02-01 12:00:00", None]:
         load.run(src["rental"], src["payment"], src["inventory"], up_to)
     fact = load.fact()
     assert same(fact.select(*COLS), batch_fact(src))
     keys = fact.agg(F.min("rental_key"), F.max("rental_key"), F.count_distinct("rental_key")).first()
-    assert tuple(keys) == (1, 5, 5)
+    assert tuple(keys) == (1, 4, 4)
     assert same(load.revenue_by_day(), reports.revenue_by_day(builds.star_for_reports(src)))
     assert same(load.kpis(), reports.kpis(builds.star_for_reports(src)))
 
@@ -92,7 +96,7 @@ def test_streams_end_equal_to_the_batch(spark, scratch):
     assert same(load.kpis(), reports.kpis(star))
     # A restart over the same landing folders replays nothing.
     again = stream_fact_load(spark, rentals, payments, src["inventory"], f"{scratch}/run")
-    assert again.fact().count() == 5
+    assert again.fact().count() == 4
 
     snapshot = stream_rental_snapshot(spark, rentals, f"{scratch}/snap")
     current = builds.current_rentals(src["rental"]).select(*SOURCE_SCHEMAS["rental"].fieldNames())
