@@ -328,9 +328,10 @@ def run_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The six dashboard reports computed once over the star and written."""
-    star = _star(spark, source_dir)
-    return loading.dashboard_refresh(spark, star, scratch_folder(spark, "dashboard"))
+    """The six dashboard reports computed once over a staged star and written."""
+    root = scratch_folder(spark, "dashboard")
+    star = loading.stage_star(_star(spark, source_dir), f"{root}/star")
+    return loading.dashboard_refresh(spark, star, f"{root}/reports")
 
 
 def upsert_rental_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,6 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SLOT_BITS = 33  # monotonically_increasing_id keeps the row's position in its low 33 bits
+ROWS_PER_PARTITION = 5_000_000
+
+
+def partitions_for(spark, rows: int | None) -> int:
+    """Range partitions for ``rows`` rows: about five million rows per task, and
+    never fewer than the session's shuffle partitions."""
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if rows is None:
+        return base
+    return max(base, -(-rows // ROWS_PER_PARTITION))
 
 
 def number_small(df: DataFrame, order: list[Column], key: str) -> DataFrame:
@@ -35,7 +45,7 @@ def number_large(
     Rows that tie on ``order`` must be identical apart from the key.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or partitions_for(spark, None)
     (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)

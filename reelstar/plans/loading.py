@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from reelstar.operators import latest_versions
+from reelstar.operators import latest_versions, partitions_for
 from reelstar.plans import checks
 from reelstar.plans.reports import (
     category_performance,
@@ -145,7 +145,8 @@ def build_staged_star(
         raw["rental"], raw["inventory"], raw["payment"], f"{staging}/fact_extract"
     )
     keyed = with_date_keys(kept_fact_rows(extract), tables["dim_date"])
-    stage_table("fact_rental", number_facts(keyed, f"{staging}/fact_order", partitions))
+    n = partitions or partitions_for(spark, audit["rows_kept"])
+    stage_table("fact_rental", number_facts(keyed, f"{staging}/fact_order", n))
     return BuiltStar(load_id, tables, rows, paths, audit)
 
 
@@ -241,7 +242,8 @@ def load_fact_rental(
     )
     keyed = with_date_keys(kept_fact_rows(extract), dim_date)
     path = f"{warehouse.root}/fact_rental/{load_id}"
-    fact, rows = _stage(number_facts(keyed, f"{staging}/fact_order", partitions), path)
+    n = partitions or partitions_for(spark, audit["rows_kept"])
+    fact, rows = _stage(number_facts(keyed, f"{staging}/fact_order", n), path)
     built = {"fact_rental": fact}
     state = warehouse.state()
     problems = {
@@ -440,13 +442,43 @@ def warehouse_star(warehouse: Warehouse) -> Star:
     )
 
 
+def stage_star(star: Star, folder: str) -> Star:
+    """Write the star's tables once (concurrently) and return readers of them.
+
+    Reports that share one star then scan these copies instead of each
+    recomputing the fact extract and its joins.
+    """
+    spark = star.fact.sparkSession
+    tables = {name: df for name, df in star.tables().items() if df is not None}
+    paths = {name: f"{folder.rstrip('/')}/{name}" for name in tables}
+    run_concurrently({n: (lambda n=n: write_snapshot(tables[n], paths[n])) for n in tables})
+    read = {n: spark.read.schema(tables[n].schema).parquet(paths[n]) for n in tables}
+    return Star(
+        dim_date=read.get("dim_date"),
+        dim_film=read.get("dim_film"),
+        dim_store=read.get("dim_store"),
+        dim_client=read.get("dim_client"),
+        fact=read["fact_rental"],
+    )
+
+
 def dashboard_refresh(spark: SparkSession, star: Star, folder: str) -> DataFrame:
-    """Compute the six dashboard reports once and write each for the dashboard to read."""
-    out = []
-    for name, report in DASHBOARD_REPORTS.items():
-        path = f"{folder.rstrip('/')}/{name}"
-        out.append((name, write_snapshot(report(star), path), path))
-    return spark.createDataFrame(out, REFRESH_RESULT)
+    """Compute the six dashboard reports once and write each for the dashboard to read.
+
+    The reports run as concurrent jobs over the same star; give them a staged
+    star (:func:`stage_star`) or the loaded warehouse so the fact is read, not
+    rebuilt, by each.
+    """
+    paths = {name: f"{folder.rstrip('/')}/{name}" for name in DASHBOARD_REPORTS}
+    rows = run_concurrently(
+        {
+            name: (lambda name=name, report=report: write_snapshot(report(star), paths[name]))
+            for name, report in DASHBOARD_REPORTS.items()
+        }
+    )
+    return spark.createDataFrame(
+        [(name, rows[name], paths[name]) for name in DASHBOARD_REPORTS], REFRESH_RESULT
+    )
 
 
 RENTAL_COLUMNS = SOURCE_SCHEMAS["rental"].fieldNames()
