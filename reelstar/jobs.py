@@ -97,6 +97,16 @@ def category_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.category_share(_star(spark, source_dir, "dim_film"))
 
 
+def store_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and rentals per store and rental day."""
+    return reports.store_daily_revenue(_star(spark, source_dir, "dim_store"))
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments, revenue and first and last rental day per customer."""
+    return reports.customer_lifetime_value(_star(spark, source_dir, "dim_client"))
+
+
 def reconcile_report_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report totals against the headline revenue."""
     return reports.reconcile_report_totals(_star(spark, source_dir))

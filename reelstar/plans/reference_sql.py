@@ -386,6 +386,30 @@ UNION ALL SELECT 'payment', count(*) FROM payment
 
 UPSERT_RENTAL_SNAPSHOT = STAR_CTES + "SELECT * FROM cur"
 
+STORE_DAILY_REVENUE = STAR_CTES + """
+SELECT ds.store_key, ds.city, ds.country, dd.full_date,
+       CAST(sum(f.amount) AS DECIMAL(22,2)) AS store_revenue,
+       CAST(count(*) AS BIGINT) AS store_rentals
+FROM fact f
+JOIN dim_store ds ON f.store_key = ds.store_key
+JOIN dim_date dd ON f.date_key = dd.date_key
+GROUP BY ds.store_key, ds.city, ds.country, dd.full_date
+ORDER BY dd.full_date, ds.store_key
+"""
+
+CUSTOMER_LIFETIME_VALUE = STAR_CTES + """
+SELECT dc.customer_key, dc.full_name, dc.city, dc.country,
+       CAST(count(*) AS BIGINT) AS payments,
+       CAST(sum(f.amount) AS DECIMAL(22,2)) AS revenue,
+       min(dd.full_date) AS first_rental_day,
+       max(dd.full_date) AS last_rental_day
+FROM fact f
+JOIN dim_client dc ON f.customer_key = dc.customer_key
+JOIN dim_date dd ON f.date_key = dd.date_key
+GROUP BY dc.customer_key, dc.full_name, dc.city, dc.country
+ORDER BY revenue DESC NULLS LAST, dc.customer_key
+"""
+
 QUERIES: dict[str, str] = {
     "kpis": KPIS,
     "format_kpis": FORMAT_KPIS,
@@ -431,4 +455,6 @@ QUERIES: dict[str, str] = {
     "stream_rental_snapshot": UPSERT_RENTAL_SNAPSHOT,
     "stream_revenue_by_day": REVENUE_BY_DAY,
     "stream_kpis": KPIS,
+    "store_daily_revenue": STORE_DAILY_REVENUE,
+    "customer_lifetime_value": CUSTOMER_LIFETIME_VALUE,
 }

@@ -217,6 +217,58 @@ def category_share(star: Star) -> DataFrame:
     ).orderBy(F.col("category_revenue").desc_nulls_last(), "category")
 
 
+def store_daily_revenue(star: Star) -> DataFrame:
+    """Revenue and rentals per store and rental day, for a store trend chart.
+
+    The fact is aggregated by (store_key, date_key) first; store_key stays in
+    the output because two stores may share a city.
+    """
+    per_day = star.fact.groupBy("store_key", "date_key").agg(
+        F.sum("amount").alias("_revenue"), F.count(F.lit(1)).alias("_rows")
+    )
+    return (
+        per_day.join(star.dim_date.select("date_key", "full_date"), "date_key")
+        .join(star.dim_store.select("store_key", "city", "country"), "store_key")
+        .groupBy("store_key", "city", "country", "full_date")
+        .agg(
+            F.sum("_revenue").cast(REVENUE).alias("store_revenue"),
+            F.sum("_rows").alias("store_rentals"),
+        )
+        .orderBy("full_date", "store_key", "city", "country")
+    )
+
+
+def customer_lifetime_value(star: Star) -> DataFrame:
+    """Payments, revenue and first and last rental day per customer, best first.
+
+    Date keys follow dates, so the first and last days are the rows of the
+    smallest and largest date_key of each customer's facts.
+    """
+    per_customer = star.fact.groupBy("customer_key").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.sum("amount").cast(REVENUE).alias("revenue"),
+        F.min("date_key").alias("_first"),
+        F.max("date_key").alias("_last"),
+    )
+    days = star.dim_date.select("date_key", "full_date")
+    return (
+        per_customer.join(star.dim_client.select("customer_key", "full_name", "city", "country"), "customer_key")
+        .join(days.withColumnsRenamed({"date_key": "_first", "full_date": "first_rental_day"}), "_first")
+        .join(days.withColumnsRenamed({"date_key": "_last", "full_date": "last_rental_day"}), "_last")
+        .select(
+            "customer_key",
+            "full_name",
+            "city",
+            "country",
+            "payments",
+            "revenue",
+            "first_rental_day",
+            "last_rental_day",
+        )
+        .orderBy(F.col("revenue").desc_nulls_last(), "customer_key")
+    )
+
+
 REPORTS_WITH_REVENUE = {
     "revenue_by_day": (revenue_by_day, "monthly_revenue"),
     "revenue_by_store": (revenue_by_store, "store_revenue"),
