@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SLOT_BITS = 33  # monotonically_increasing_id keeps the row's position in its low 33 bits
-ROWS_PER_PARTITION = 5_000_000
+ROWS_PER_PARTITION = 2_000_000
 
 
 def partitions_for(spark, rows: int | None) -> int:
-    """Range partitions for ``rows`` rows: about five million rows per task, and
-    never fewer than the session's shuffle partitions."""
-    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Range partitions for ``rows`` rows: about two million rows per task, so
+    each sort fits in memory at any data size. Without a row count, the
+    session's shuffle partitions."""
     if rows is None:
-        return base
-    return max(base, -(-rows // ROWS_PER_PARTITION))
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, -(-rows // ROWS_PER_PARTITION))
 
 
 def number_small(df: DataFrame, order: list[Column], key: str) -> DataFrame:
