@@ -325,9 +325,13 @@ class IncrementalFactLoad:
 
         # Signed changes: the earlier present entry of each resolved payment
         # comes off, its new present entry goes on.
-        before = self.current_entries(state).join(
-            entries.select("payment_id"), "payment_id", "left_semi"
-        )
+        # Narrow to the resolved payments before settling, so only their
+        # entries are shuffled, not the whole history.
+        before = latest_versions(
+            t.read("fact_entries", state).join(entries.select("payment_id"), "payment_id", "left_semi"),
+            "payment_id",
+            "load_seq",
+        ).where(F.col("present"))
         value_cols = ["full_date", "amount", "customer_key", "film_key", "store_key"]
         changes = before.select(*value_cols, F.lit(-1).alias("sign")).unionByName(
             entries.where(F.col("present")).select(*value_cols, F.lit(1).alias("sign"))
