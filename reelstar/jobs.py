@@ -225,8 +225,9 @@ def dropped_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def _dimension_job(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     job = next(j for j in loading.dimension_jobs() if j.table_name == name)
     root = scratch_folder(spark, name)
+    sources = _sources(spark, source_dir, builds.DIMENSION_SOURCES[name])
     run = loading.execute_table_job(
-        spark, job, _sources(spark, source_dir), Warehouse(spark, f"{root}/warehouse"), f"{root}/staging"
+        spark, job, sources, Warehouse(spark, f"{root}/warehouse"), f"{root}/staging"
     )
     return run.rows
 
@@ -263,8 +264,7 @@ def _built_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     keyed = builds.with_date_keys(
         builds.fact_rows(s["rental"], s["inventory"], s["payment"]), tables["dim_date"]
     )
-    stage = f"{scratch_folder(spark, 'fact_order')}"
-    tables["fact_rental"] = builds.number_facts(keyed, stage)
+    tables["fact_rental"] = builds.number_facts(keyed, scratch_folder(spark, "fact_order"))
     return tables
 
 
@@ -288,9 +288,11 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Built strings over their character limits."""
-    s = _sources(spark, source_dir)
-    return checks.check_lengths(builds.build_dimensions(s))
+    """Built strings over their character limits (the dimensions with text limits)."""
+    limited = ("dim_film", "dim_store", "dim_client")
+    tables = sorted({t for d in limited for t in builds.DIMENSION_SOURCES[d]})
+    s = _sources(spark, source_dir, tuple(tables))
+    return checks.check_lengths(builds.build_dimensions(s, limited))
 
 
 # Loads -----------------------------------------------------------------------
@@ -310,11 +312,9 @@ def build_star(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def full_refresh_star(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reset and reload a warehouse that already held a load."""
+    """Reset the warehouse tables, then load the star from the sources."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    sources = _sources(spark, source_dir)
-    loading.build_star(spark, sources, warehouse)
-    return loading.full_refresh_star(spark, sources, warehouse)
+    return loading.full_refresh_star(spark, _sources(spark, source_dir), warehouse)
 
 
 def resume_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
