@@ -227,6 +227,36 @@ class IncrementalFactLoad:
             ],
         )
 
+    # Upkeep ----------------------------------------------------------------
+
+    def compact(self) -> dict[str, int]:
+        """Fold each state table's batches into one, keeping only what reads use.
+
+        Version logs keep the latest version per key, fact entries the latest
+        entry per payment, and the change tables their sums per key; every
+        read gives the same answer before and after.
+        """
+        def summed(keys, cols):
+            def reduce(df):
+                grouped = df.groupBy(*keys) if keys else df
+                return grouped.agg(*[F.sum(c).alias(c) for c in cols])
+
+            return reduce
+
+        reducers = {
+            "rental_versions": lambda df: latest_versions(df, "rental_id", "last_update"),
+            "payments": lambda df: latest_versions(df, "payment_id", "last_update"),
+            "fact_entries": lambda df: latest_versions(df, "payment_id", "load_seq"),
+            "rental_days": lambda df: df.distinct(),
+            "daily_changes": summed(["full_date"], ["revenue", "amounts", "rentals"]),
+            "total_changes": summed([], ["revenue", "amounts", "rentals"]),
+            **{
+                f"{kind}_key_changes": lambda df: summed(["key"], ["rows"])(df).where("rows <> 0")
+                for kind in KINDS
+            },
+        }
+        return {table: self.tables.compact(table, reduce) for table, reduce in reducers.items()}
+
     # Loading ---------------------------------------------------------------
 
     def run(

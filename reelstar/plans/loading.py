@@ -502,6 +502,12 @@ class RentalSnapshot:
     def read(self) -> DataFrame:
         return latest_versions(self.store.read(self.TABLE), "rental_id", "last_update")
 
+    def compact(self) -> int:
+        """Fold the merged batches into one holding the latest version of each rental."""
+        return self.store.compact(
+            self.TABLE, lambda df: latest_versions(df, "rental_id", "last_update")
+        )
+
     def merge(self, changes: DataFrame, batch_id: str | None = None) -> int:
         """Upsert ``changes``; a batch id that was already merged is skipped."""
         state = self.store.state()

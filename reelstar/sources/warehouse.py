@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -115,6 +115,13 @@ def replay(entries: list) -> LogState:
                 state.pending.append(e.load_id)
         elif e.event == "written":
             state.written[(e.load_id, e.table_name)] = (e.path, int(e.rows or 0))
+        elif e.event == "compacted":
+            # One batch now stands for the listed loads' batches of this table.
+            for load in json.loads(e.info or "[]"):
+                state.written.pop((load, e.table_name), None)
+            state.written[(e.load_id, e.table_name)] = (e.path, int(e.rows or 0))
+            if e.load_id not in state.committed:
+                state.committed.append(e.load_id)
         elif e.event == "committed":
             if e.load_id in state.pending:
                 state.pending.remove(e.load_id)
@@ -196,6 +203,37 @@ class BatchTables:
             [{"event": "committed", "load_id": load_id, "info": json.dumps(info or {})}]
         )
 
+    def compact(
+        self, table: str, reduce: Callable[[DataFrame], DataFrame] | None = None
+    ) -> int:
+        """Rewrite a table's committed batches as one batch; returns its rows.
+
+        ``reduce`` may shrink the rows on the way (for example keep the latest
+        version of each key) as long as every reader gets the same answer from
+        the reduced rows. Readers switch to the new batch when its log entry
+        lands; the old folders stay on disk but are no longer read.
+        """
+        state = self.state()
+        loads = [load for load in state.committed if (load, table) in state.written]
+        if len(loads) < 2:
+            return state.rows(table)
+        rows_in = self.read(table, state)
+        load_id = new_load_id(f"compact-{table}")
+        path, rows = self.stage(load_id, table, reduce(rows_in) if reduce else rows_in)
+        self.log.append(
+            [
+                {
+                    "event": "compacted",
+                    "load_id": load_id,
+                    "table_name": table,
+                    "path": path,
+                    "rows": rows,
+                    "info": json.dumps(loads),
+                }
+            ]
+        )
+        return rows
+
     def reset(self) -> None:
         """Empty every table; earlier batches stay on disk but are no longer read."""
         self.log.append([{"event": "reset"}])

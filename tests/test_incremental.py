@@ -56,6 +56,23 @@ def test_runs_in_slices_equal_the_full_build(spark, scratch):
     assert same(load.kpis(), reports.kpis(builds.star_for_reports(src)))
 
 
+def test_compaction_changes_no_answer(spark, scratch):
+    src = staggered(spark)
+    load = IncrementalFactLoad(spark, scratch)
+    for up_to in ["2007-01-02", "2007-01-04"]:
+        load.run(src["rental"], src["payment"], src["inventory"], up_to)
+    load.compact()
+    for up_to in ["2007-02-01 12:00:00", None]:
+        load.run(src["rental"], src["payment"], src["inventory"], up_to)
+    load.compact()
+    state = load.tables.state()
+    assert all(len(state.paths(t)) == 1 for t in ("payments", "fact_entries", "rental_versions"))
+    star = builds.star_for_reports(src)
+    assert same(load.fact().select(*COLS), batch_fact(src))
+    assert same(load.revenue_by_day(), reports.revenue_by_day(star))
+    assert same(load.kpis(), reports.kpis(star))
+
+
 def test_a_run_stopped_before_commit_loads_nothing_twice(spark, scratch, monkeypatch):
     src = staggered(spark)
     load = IncrementalFactLoad(spark, scratch)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 import rental_fixture
@@ -145,3 +146,9 @@ def test_rental_snapshot_merges(spark, scratch):
     assert snap.merge(src["rental"], "b2") == 0
     assert snap.merge(src["rental"], "b1") == 0
     assert snap.read().count() == 6
+    changed = src["rental"].where("rental_id = 2").withColumn("customer_id", F.lit(None).cast("long"))
+    snap.merge(changed.withColumn("last_update", F.col("last_update") + F.expr("INTERVAL 1 DAY")), "b3")
+    before = sorted(tuple(r) for r in snap.read().collect())
+    assert snap.compact() == 6
+    assert sorted(tuple(r) for r in snap.read().collect()) == before
+    assert len(snap.store.state().paths(snap.TABLE)) == 1
