@@ -212,7 +212,7 @@ def build_star(
 
 @dataclass
 class FactLoad:
-    """Outcome of a fact load: the staged fact rows, the row audit and the verdict."""
+    """Outcome of a fact load: the staged fact rows, the row audit and whether it loaded."""
 
     rows: DataFrame
     audit: dict[str, int]

@@ -32,22 +32,22 @@ def contents(warehouse):
 
 
 @pytest.fixture(scope="module")
-def reference(spark, tmp_path_factory):
+def uninterrupted(spark, tmp_path_factory):
     from reelstar.session import scratch_folder
 
-    warehouse = Warehouse(spark, scratch_folder(spark, "reference"))
+    warehouse = Warehouse(spark, scratch_folder(spark, "uninterrupted"))
     loading.build_star(spark, rental_fixture.sources(spark), warehouse)
     return contents(warehouse)
 
 
-def test_uninterrupted_load_writes_everything(reference):
-    assert {k: len(v) for k, v in reference.items()} == {
+def test_uninterrupted_load_writes_everything(uninterrupted):
+    assert {k: len(v) for k, v in uninterrupted.items()} == {
         "dim_date": 4, "dim_film": 3, "dim_store": 2, "dim_client": 3, "fact_rental": 5,
     }
 
 
 @pytest.mark.parametrize("stopped_after", [1, 3, 5])
-def test_resume_after_a_stop_ends_as_one_run(spark, scratch, reference, stopped_after):
+def test_resume_after_a_stop_ends_as_one_run(spark, scratch, uninterrupted, stopped_after):
     src = rental_fixture.sources(spark)
     warehouse = Warehouse(spark, scratch)
     with pytest.raises(Stop):
@@ -55,24 +55,24 @@ def test_resume_after_a_stop_ends_as_one_run(spark, scratch, reference, stopped_
     # Nothing of the stopped load is visible before it is finished.
     assert set(warehouse.row_counts().values()) == {0}
     loading.resume_star_build(spark, src, warehouse)
-    assert contents(warehouse) == reference
+    assert contents(warehouse) == uninterrupted
     again = loading.resume_star_build(spark, src, warehouse).collect()
-    assert contents(warehouse) == reference
-    assert {r.table_name: r.rows for r in again} == {k: len(v) for k, v in reference.items()}
+    assert contents(warehouse) == uninterrupted
+    assert {r.table_name: r.rows for r in again} == {k: len(v) for k, v in uninterrupted.items()}
 
 
-def test_resume_of_an_empty_warehouse_is_a_full_load(spark, scratch, reference):
+def test_resume_of_an_empty_warehouse_is_a_full_load(spark, scratch, uninterrupted):
     warehouse = Warehouse(spark, scratch)
     loading.resume_star_build(spark, rental_fixture.sources(spark), warehouse)
-    assert contents(warehouse) == reference
+    assert contents(warehouse) == uninterrupted
 
 
-def test_full_refresh_replaces_earlier_rows(spark, scratch, reference):
+def test_full_refresh_replaces_earlier_rows(spark, scratch, uninterrupted):
     src = rental_fixture.sources(spark)
     warehouse = Warehouse(spark, scratch)
     loading.build_star(spark, src, warehouse)
     rows = loading.full_refresh_star(spark, src, warehouse).collect()
-    assert contents(warehouse) == reference
+    assert contents(warehouse) == uninterrupted
     assert [r.table_name for r in rows] == list(WAREHOUSE_TABLES)
 
 
