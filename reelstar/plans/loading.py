@@ -140,10 +140,12 @@ def build_staged_star(
         tables[name], rows[name] = _stage(typed, path)
         paths[name] = path
 
-    run_concurrently({name: (lambda n=name, d=df: stage_table(n, d)) for name, df in built.items()})
-    extract, audit = stage_fact_extract(
+    # The fact's extract needs no dimension, so it is staged alongside them.
+    tasks = {name: (lambda n=name, d=df: stage_table(n, d)) for name, df in built.items()}
+    tasks["extract"] = lambda: stage_fact_extract(
         raw["rental"], raw["inventory"], raw["payment"], f"{staging}/fact_extract"
     )
+    extract, audit = run_concurrently(tasks)["extract"]
     keyed = with_date_keys(kept_fact_rows(extract), tables["dim_date"])
     n = partitions or partitions_for(spark, audit["rows_kept"])
     stage_table("fact_rental", number_facts(keyed, f"{staging}/fact_order", n))
