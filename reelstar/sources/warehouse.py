@@ -13,10 +13,12 @@ reading it on the driver is cheap at any data size.
 from __future__ import annotations
 
 import json
+import os
 import time
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -72,7 +74,16 @@ class CommitLog:
                 "append"
             ).json(self.path)
 
+    def _missing_locally(self) -> bool:
+        """True when the log is on the local file system and not there yet."""
+        parsed = urlparse(self.path)
+        if parsed.scheme not in ("", "file"):
+            return False
+        return not os.path.exists(parsed.path if parsed.scheme else self.path)
+
     def entries(self) -> list:
+        if self._missing_locally():
+            return []
         try:
             df = self.spark.read.schema(LOG_SCHEMA).json(self.path)
             return sorted(df.collect(), key=lambda r: r.seq)
