@@ -247,23 +247,27 @@ FROM top20 WHERE rk <= 10 GROUP BY title
 """
 
 CUSTOMER_ANALYSIS = STAR_CTES + """
-SELECT * FROM cust ORDER BY customer_revenue DESC NULLS LAST, city, state, country
+SELECT * FROM cust ORDER BY customer_revenue DESC NULLS LAST, city NULLS FIRST, state NULLS FIRST,
+         country NULLS FIRST
 """
 
 CUSTOMERS_IN_COUNTRY = CUSTOMER_ANALYSIS
 
 TOP10_CUSTOMER_CITIES = STAR_CTES + """
-SELECT * FROM cust ORDER BY customer_revenue DESC NULLS LAST, city, state, country LIMIT 10
+SELECT * FROM cust ORDER BY customer_revenue DESC NULLS LAST, city NULLS FIRST, state NULLS FIRST,
+         country NULLS FIRST LIMIT 10
 """
 
 CUSTOMER_SEGMENT_POINTS = STAR_CTES + """
 SELECT city, customer_count, customer_revenue, avg_customer_value
-FROM cust ORDER BY customer_revenue DESC NULLS LAST, city, state, country
+FROM cust ORDER BY customer_revenue DESC NULLS LAST, city NULLS FIRST, state NULLS FIRST,
+         country NULLS FIRST
 """
 
 TOP_CUSTOMER_VALUE_BY_CITY = STAR_CTES + """
 SELECT city, sum(avg_customer_value) AS avg_customer_value FROM (
-    SELECT * FROM cust ORDER BY customer_revenue DESC NULLS LAST, city, state, country LIMIT 10
+    SELECT * FROM cust ORDER BY customer_revenue DESC NULLS LAST, city NULLS FIRST, state NULLS FIRST,
+         country NULLS FIRST LIMIT 10
 ) GROUP BY city
 """
 
