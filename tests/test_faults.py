@@ -130,3 +130,16 @@ def test_category_filter_runs_after_the_global_cut(spark):
     assert "Drama" in [r.category for r in reports.category_performance(star).collect()]
     assert dashboard.top20_films(star).count() == 20
     assert dashboard.top10_films(star).count() == 10
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_every_payment_is_either_a_fact_or_quarantined(spark, data_dir, scale):
+    from reelstar.sources import read_sources
+
+    s = read_sources(spark, str(data_dir / scale), builds.FACT_SOURCES)
+    kept = builds.fact_rows(s["rental"], s["inventory"], s["payment"]).select("payment_id")
+    dropped = checks.dropped_fact_rows(s["rental"], s["inventory"], s["payment"]).select("payment_id")
+    both = kept.unionByName(dropped)
+    assert both.count() == s["payment"].count()
+    assert both.distinct().count() == s["payment"].select("payment_id").distinct().count()
+    assert kept.join(dropped, "payment_id").isEmpty()
