@@ -113,12 +113,18 @@ class Watermarks:
 
 
 class IncrementalFactLoad:
-    """State and steps of an incrementally loaded rental fact under ``root``."""
+    """State and steps of an incrementally loaded rental fact under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Every ``compact_every`` committed loads (None: never) the state tables are
+    compacted, so frequent small loads such as stream micro-batches do not
+    leave readers with thousands of batch folders.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compact_every: int | None = 50):
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables = BatchTables(spark, self.root, STATE_TABLES)
+        self.compact_every = compact_every
 
     # Reading ---------------------------------------------------------------
 
@@ -401,4 +407,6 @@ class IncrementalFactLoad:
         )
         marks.seq = seq
         t.commit_batches(load_id, staged, {"watermarks": marks.to_json()})
+        if self.compact_every and seq % self.compact_every == 0:
+            self.compact()
         return {"load_id": load_id, "entries": staged["fact_entries"][1], "skipped": False}

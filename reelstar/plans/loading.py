@@ -493,13 +493,15 @@ class RentalSnapshot:
     holds (new rental ids, or a later last_update); reading resolves the latest
     version per rental_id. So an older or repeated version never overwrites a
     newer one, merging a batch twice changes nothing, and no merge rewrites
-    the whole table.
+    the whole table. Once ``compact_every`` batches have piled up they are
+    folded into one holding the latest version of each rental.
     """
 
     TABLE = "rental_snapshot"
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int | None = 50):
         self.store = BatchTables(spark, root, {self.TABLE: SOURCE_SCHEMAS["rental"]})
+        self.compact_every = compact_every
 
     def read(self) -> DataFrame:
         return latest_versions(self.store.read(self.TABLE), "rental_id", "last_update")
@@ -527,6 +529,9 @@ class RentalSnapshot:
         )
         path, rows = self.store.stage(load_id, self.TABLE, newer.select(*RENTAL_COLUMNS))
         self.store.commit_batches(load_id, {self.TABLE: (path, rows)})
+        batches = len(state.paths(self.TABLE)) + 1
+        if self.compact_every and batches >= self.compact_every:
+            self.compact()
         return rows
 
 

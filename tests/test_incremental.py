@@ -56,6 +56,16 @@ def test_runs_in_slices_equal_the_full_build(spark, scratch):
     assert same(load.kpis(), reports.kpis(builds.star_for_reports(src)))
 
 
+def test_scheduled_compaction_changes_no_answer(spark, scratch):
+    src = staggered(spark)
+    load = IncrementalFactLoad(spark, scratch, compact_every=2)
+    for up_to in ["2007-01-02", "2007-01-03 12:00:00", "2007-01-05", None]:
+        load.run(src["rental"], src["payment"], src["inventory"], up_to)
+    assert len(load.tables.state().paths("fact_entries")) <= 2
+    assert same(load.fact().select(*COLS), batch_fact(src))
+    assert same(load.kpis(), reports.kpis(builds.star_for_reports(src)))
+
+
 def test_compaction_changes_no_answer(spark, scratch):
     src = staggered(spark)
     load = IncrementalFactLoad(spark, scratch)
