@@ -53,11 +53,14 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def splitter():
     """Function from a text to its words."""
-    odd = "".join(
-        c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("Nl", "No") or "\x1c" <= c <= "\x1f"
-    )
-    has_odd, plain, full = re.compile(f"[{re.escape(odd)}]").search, re.compile(PLAIN_SPLIT).findall, regex.compile(SPLIT).findall
-    return lambda text: full(text) if not text.isascii() and has_odd(text) or any(c in text for c in "\x1c\x1d\x1e\x1f") else plain(text)
+    odd = {c for c in map(chr, range(128, sys.maxunicode + 1)) if unicodedata.category(c) in ("Nl", "No")}
+    plain, full = re.compile(PLAIN_SPLIT).findall, regex.compile(SPLIT).findall
+
+    def split(text: str) -> list[str]:
+        differs = any(c in text for c in "\x1c\x1d\x1e\x1f") or not (text.isascii() or odd.isdisjoint(text))
+        return full(text) if differs else plain(text)
+
+    return split
 
 
 def expand(keys: np.ndarray, values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
