@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_SOURCES = 100_000
-ROWS_PER_BUCKET = 20_000
+ROWS_PER_BUCKET = 2_000
 
 
 @dataclass(frozen=True)
@@ -74,8 +74,10 @@ def mix_sources(
 
     Rows that tie on ``draw`` and ``size`` are interchangeable. An empty
     table gives an empty result; a null source is a source of its own.
+    Input columns named like an added one are replaced.
     """
     spark = documents.sparkSession
+    documents = documents.drop("source_size", "target", "taken", "positions")
     buckets = max(1, documents.count() // rows_per_bucket)
     # A source may hold a third of all rows. Its order is therefore cut into
     # buckets: sums for each bucket give where it begins, and only the rows of

@@ -79,8 +79,8 @@ def labelled_strings(documents: DataFrame, text: str = "text") -> DataFrame:
         F.explode(F.regexp_extract_all("_t", F.lit(r"[A-Za-z0-9+/_=-]{6,}"), F.lit(0))).alias("string")
     )
     known = F.col("string").rlike(r"^(AKIA[A-Z0-9]{12,}|[0-9a-fA-F]{32,})$")
-    digest = F.sha2("string", 256)
-    made = [digest, F.upper(digest), F.base64(F.unhex(digest)), F.base64(F.unhex(F.sha2(F.reverse("string"), 256)))]
+    digest = lambda salt: F.sha2(F.concat("string", F.lit(salt)), 256)
+    made = [digest(""), F.upper(digest("")), *(F.base64(F.unhex(digest(salt))) for salt in "abcdef")]
     return strings.select(
         F.explode(
             F.when(known, F.array(F.struct("string", F.lit(True).alias("is_random")))).otherwise(

@@ -121,8 +121,8 @@ def shard_rows(rows: DataFrame, shards: int) -> DataFrame:
     Slots follow ``group`` and then the other columns, so repeated rows are
     interchangeable. An empty table gives an empty result.
     """
-    groups = rows.groupBy("group").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n"))
-    shard_of = balance_groups(groups.select("group", "bytes"), shards)
+    rows = rows.drop("shard", "slot")
+    shard_of = balance_groups(rows.groupBy("group").agg(F.sum("size").alias("bytes")), shards)
     placed = rows.join(shard_of, "group")
     order = [F.col(c) for c in ("shard", "group", *(c for c in rows.columns if c != "group"))]
     numbered = number_large(

@@ -91,7 +91,7 @@ def nearest(
     """
     rows = usable(vectors, id, vector)
     chosen = rows.orderBy(F.xxhash64("id"), "id").limit(pivots).collect()
-    sample = np.array([r["vector"] for r in chosen]).reshape(len(chosen), -1)
+    sample = np.array([r["vector"] for r in chosen]) if chosen else np.empty((0, 1))
     sample = sample / np.maximum(np.linalg.norm(sample, axis=1, keepdims=True), 1e-300)
     queries = rows.where(is_query(F.col("id")))
     row_blocks = -(-vectors.count() // ROWS_PER_BLOCK) or 1
