@@ -210,7 +210,7 @@ def _verify(pairs: DataFrame, bags: DataFrame, similarity: float, path: str) ->
 
 
 def find_classes(
-    documents: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = 0.8, bands: int = BANDS, rows: int = ROWS, reach: int = 3
+    documents: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = 0.8, bands: int = BANDS, rows: int = ROWS, reach: int = 2
 ) -> DataFrame:
     """``id`` and ``class_id`` of every row: the smallest id in its class.
 
@@ -239,7 +239,7 @@ def find_classes(
     # In a large group, a document's few close relatives may stand further off
     # in every band. Those left outside look once more, and further.
     again = nodes.join(bags.select("node"), "node").join(tops, "node", "left").withColumn("top", F.coalesce("top", "node"))
-    pairs = _candidates(again, bands, 4 * reach, f"{root}/pairs-2").join(pairs, ["a", "b"], "left_anti")
+    pairs = _candidates(again, bands, 6 * reach, f"{root}/pairs-2").join(pairs, ["a", "b"], "left_anti")
     more = _verify(pairs, bags, similarity, f"{root}/links-2")
     tops = components(links.union(more), f"{root}/classes-2")
 
