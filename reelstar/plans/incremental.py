@@ -280,16 +280,26 @@ class IncrementalFactLoad:
         state = self.tables.state()
         marks = self.watermarks(state)
 
-        def window(df: DataFrame, mark: str | None) -> DataFrame:
+        def window(df: DataFrame, mark: str | None, table: str, key: str) -> DataFrame:
             cond = F.col("last_update").isNotNull()
-            if mark is not None:
-                cond = cond & (F.col("last_update") > F.lit(mark).cast("timestamp_ntz"))
             if up_to is not None:
                 cond = cond & (F.col("last_update") <= F.lit(up_to).cast("timestamp_ntz"))
-            return df.where(cond)
+            if mark is None:
+                return df.where(cond)
+            # Rows that share the watermark's time may arrive in a later run, so
+            # read from it inclusive and leave out those already held at that time.
+            at = F.lit(mark).cast("timestamp_ntz")
+            held = self.tables.read(table, state).where(F.col("last_update") == at)
+            return df.where(cond & (F.col("last_update") >= at)).join(
+                held.select(key, "last_update"), [key, "last_update"], "left_anti"
+            )
 
-        new_rentals = window(rental.select(*RENTAL_COLUMNS), marks.rental)
-        new_payments = window(payment.select(*PAYMENT_COLUMNS), marks.payment)
+        new_rentals = window(
+            rental.select(*RENTAL_COLUMNS), marks.rental, "rental_versions", "rental_id"
+        )
+        new_payments = window(
+            payment.select(*PAYMENT_COLUMNS), marks.payment, "payments", "payment_id"
+        )
         reach_r = new_rentals.agg(F.max("last_update")).first()[0]
         reach_p = new_payments.agg(F.max("last_update")).first()[0]
         next_marks = Watermarks(
@@ -340,7 +350,9 @@ class IncrementalFactLoad:
         copies = inventory.select("inventory_id", "film_id", "store_id", F.lit(True).alias("_copy"))
         resolved = (
             affected.drop("last_update")
-            .join(current, "rental_id")
+            # A payment without a known rental gets an absent entry, which takes
+            # an earlier one off if the payment was moved.
+            .join(current, "rental_id", "left")
             .join(copies, "inventory_id", "left")
         )
         present = F.coalesce(F.col("_copy"), F.lit(False)) & keep_condition()

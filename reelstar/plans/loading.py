@@ -18,6 +18,7 @@ rebuilding and recording only the tables it had not recorded yet.
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping
@@ -205,7 +206,9 @@ def build_star(
     state = warehouse.state()
     loaded = _passes(star_problems(star, warehouse.tables(state)))
     if loaded:
-        warehouse.start(load_id)
+        # With the batches' places in the log, a stopped load can be finished as
+        # it was checked, whatever has happened to the sources since.
+        warehouse.start(load_id, {"paths": star.paths, "rows": star.rows})
         _record(warehouse, star, on_written=on_written)
     return spark.createDataFrame(
         [(name, star.rows[name], loaded) for name in WAREHOUSE_TABLES], LOAD_RESULT
@@ -289,18 +292,23 @@ def resume_star_build(
 ) -> DataFrame:
     """Finish a stopped star load so the warehouse ends as one whole run leaves it.
 
-    A pending load (started, not committed) is rebuilt under the same load id
-    and only its unrecorded tables are recorded; a committed star is left as
-    it is; an empty warehouse gets a full load. Running it again changes nothing.
+    A pending load (started, not committed) was staged and checked before it
+    started: its batches are recorded and committed as they are, unless another
+    load has put the same keys in meanwhile. A committed star is left as it is;
+    an empty warehouse gets a full load. Running it again changes nothing.
     """
     state = warehouse.state()
     if state.pending:
         load_id = state.pending[-1]
-        star = build_staged_star(spark, sources, warehouse, load_id, partitions)
-        committed = warehouse.tables(state)
-        if _passes(star_problems(star, committed)):
-            done = {table for (load, table) in state.written if load == load_id}
-            _record(warehouse, star, skip=done, on_written=on_written)
+        staged = json.loads(state.started[load_id])
+        built = {name: warehouse.read_batch(name, path) for name, path in staged["paths"].items()}
+        if _passes({"primary_keys": checks.check_primary_keys(built, warehouse.tables(state))}):
+            for name, path in staged["paths"].items():
+                if (load_id, name) not in state.written:
+                    warehouse.record(load_id, name, path, staged["rows"][name])
+                    if on_written is not None:
+                        on_written(name)
+            warehouse.commit(load_id, {"rows": staged["rows"]})
     elif not state.committed:
         build_star(spark, sources, warehouse, on_written=on_written, partitions=partitions)
     return _table_rows(spark, warehouse)

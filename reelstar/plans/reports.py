@@ -131,10 +131,13 @@ def revenue_by_film_keyed(star: Star) -> DataFrame:
     return (
         _per_key(star.fact, "film_key")
         .join(star.dim_film, "film_key")
-        .groupBy("film_key", "title", "category", "length")
-        .agg(
-            F.sum("_revenue").cast(REVENUE).alias("film_revenue"),
-            F.sum("_rows").alias("rental_count"),
+        .select(
+            "film_key",
+            "title",
+            "category",
+            "length",
+            F.col("_revenue").cast(REVENUE).alias("film_revenue"),
+            F.col("_rows").alias("rental_count"),
         )
         .orderBy(F.col("film_revenue").desc_nulls_last(), "film_key", "category")
     )
@@ -175,9 +178,14 @@ def customer_analysis(star: Star) -> DataFrame:
     return _customer_locations(star, F.count_distinct)
 
 
-def approx_customer_analysis(star: Star, rsd: float = 0.01) -> DataFrame:
-    """As :func:`customer_analysis`, with an estimated customer count per location."""
-    return _customer_locations(star, lambda c: F.approx_count_distinct(c, rsd))
+def approx_customer_analysis(star: Star, lg_registers: int = 14) -> DataFrame:
+    """As :func:`customer_analysis`, with an estimated customer count per location.
+
+    The sketch counts small locations exactly and large ones within about 1%.
+    """
+    return _customer_locations(
+        star, lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_registers))
+    )
 
 
 def category_performance(star: Star) -> DataFrame:

@@ -87,7 +87,11 @@ class CommitLog:
         try:
             df = self.spark.read.schema(LOG_SCHEMA).json(self.path)
             return sorted(df.collect(), key=lambda r: r.seq)
-        except AnalysisException:
+        except AnalysisException as error:
+            # Only a log that does not exist yet is empty; one that cannot be
+            # read must not make a loaded warehouse look empty.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
 
 
@@ -99,6 +103,7 @@ class LogState:
     pending: list[str] = field(default_factory=list)
     written: dict[tuple[str, str], tuple[str, int]] = field(default_factory=dict)
     info: dict[str, str] = field(default_factory=dict)
+    started: dict[str, str] = field(default_factory=dict)
 
     def paths(self, table: str) -> list[str]:
         return [
@@ -124,6 +129,7 @@ def replay(entries: list) -> LogState:
         elif e.event == "started":
             if e.load_id not in state.pending and e.load_id not in state.committed:
                 state.pending.append(e.load_id)
+                state.started[e.load_id] = e.info or "{}"
         elif e.event == "written":
             state.written[(e.load_id, e.table_name)] = (e.path, int(e.rows or 0))
         elif e.event == "compacted":
