@@ -128,3 +128,25 @@ def test_streams_end_equal_to_the_batch(spark, scratch):
     snapshot = stream_rental_snapshot(spark, rentals, f"{scratch}/snap")
     current = builds.current_rentals(src["rental"]).select(*SOURCE_SCHEMAS["rental"].fieldNames())
     assert same(snapshot, current)
+
+
+def test_payments_tied_with_the_watermark_may_arrive_later(spark, scratch):
+    src = rental_fixture.sources(spark)  # every row carries the same last_update
+    load = IncrementalFactLoad(spark, scratch)
+    load.run(src["rental"], src["payment"].where("payment_id <= 2"), src["inventory"])
+    load.run(src["rental"], src["payment"], src["inventory"])
+    assert same(load.fact().select(*COLS), batch_fact(src))
+
+
+def test_a_payment_moved_to_no_rental_leaves_the_fact(spark, scratch):
+    src = rental_fixture.sources(spark)
+    load = IncrementalFactLoad(spark, scratch)
+    load.run(src["rental"], src["payment"], src["inventory"])
+    first = F.col("payment_id") == 1
+    later = F.when(first, F.lit("2007-02-01").cast("timestamp_ntz")).otherwise(F.col("last_update"))
+    moved = src["payment"].withColumn("last_update", later).withColumn(
+        "rental_id", F.when(~first, F.col("rental_id"))
+    )
+    load.run(src["rental"], moved.where(first), src["inventory"])
+    full = batch_fact({**src, "payment": src["payment"].where(~first)})
+    assert load.fact().count() == full.count()

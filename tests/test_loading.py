@@ -152,3 +152,13 @@ def test_rental_snapshot_merges(spark, scratch):
     assert snap.compact() == 6
     assert sorted(tuple(r) for r in snap.read().collect()) == before
     assert len(snap.store.state().paths(snap.TABLE)) == 1
+
+
+def test_resume_commits_what_was_checked_though_the_sources_moved_on(spark, scratch, uninterrupted):
+    warehouse = Warehouse(spark, scratch)
+    with pytest.raises(Stop):
+        loading.build_star(spark, rental_fixture.sources(spark), warehouse, on_written=stop_after(4))
+    rows = rental_fixture.rows()["rental"]
+    earlier = [(rows[0][0], rental_fixture.ts("2001-01-01"), *rows[0][2:]), *rows[1:]]
+    loading.resume_star_build(spark, rental_fixture.sources(spark, {"rental": earlier}), warehouse)
+    assert contents(warehouse) == uninterrupted

@@ -171,3 +171,14 @@ def test_dropped_rows_account_for_every_payment(src):
     kept = builds.fact_rows(src["rental"], src["inventory"], src["payment"]).select("payment_id")
     assert kept.count() + dropped.count() == src["payment"].count()
     assert kept.join(dropped, "payment_id").count() == 0
+
+
+def test_a_film_in_two_categories_of_one_name_keeps_two_rows(spark):
+    tables = rental_fixture.rows()
+    src = rental_fixture.sources(
+        spark,
+        {"category": [*tables["category"], (3, "Action")], "film_category": [*tables["film_category"], (1, 3)]},
+    )
+    plain = reports.revenue_by_film(builds.star_for_reports(rental_fixture.sources(spark))).collect()
+    doubled = reports.revenue_by_film(builds.star_for_reports(src)).collect()
+    assert len(doubled) == len(plain) + 1 and set(doubled) == set(plain)
