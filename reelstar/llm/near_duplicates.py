@@ -23,6 +23,7 @@ from reelstar.session import scratch_folder
 
 SHINGLE = 5
 BANDS, ROWS = 24, 5
+SPARE = 60  # entries beyond the bands, for a closer estimate of the similarity
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -107,37 +108,43 @@ def _sign(bands: int, rows: int):
             for part in slices(batch, "_text"):
                 nodes, shingles, counts = zip(*_bags(part, known), strict=True)
                 owner = np.repeat(np.arange(len(nodes)), [len(s) for s in shingles])
-                signature = bag_minhash(np.concatenate(shingles), np.concatenate(counts), owner, len(nodes), bands * rows)
+                signature = bag_minhash(np.concatenate(shingles), np.concatenate(counts), owner, len(nodes), bands * rows + SPARE)
                 keys = np.zeros((len(nodes), bands), np.uint64)
                 for i in range(rows):
-                    keys = mix(keys + signature[:, i::rows])
+                    keys = mix(keys + signature[:, i : bands * rows : rows])
                 keys += np.arange(bands, dtype=np.uint64)
                 offsets = pa.array(np.arange(len(nodes) + 1) * bands, pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("_id"), pa.array(nodes, pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64).ravel()))],
-                    names=["id", "node", "keys"],
+                    [
+                        part.column("_id"), pa.array(nodes, pa.int64()), pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64).ravel())),
+                        pa.array([row.tobytes() for row in signature.astype(np.uint8)], pa.binary()),
+                    ],
+                    names=["id", "node", "keys", "sketch"],
                 )
 
     return run
 
 
-def _neighbours(reach: int):
+def _neighbours(reach: int, agreement: float):
     """Pairs of rows with one key, not yet in one class, at most ``reach``
-    places apart. Rows arrive sorted by key and then by the key of the next
-    band, so that the most alike stand together."""
+    places apart, whose sketches agree in that share of their bytes (empty ones
+    always do). Rows arrive sorted by key and then by the key of the next band,
+    so that the most alike stand together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.empty((0, 3), np.int64)
+        last, last_sketches = np.empty((0, 3), np.int64), []
         for batch in batches:
             rows = np.concatenate([last, np.stack([batch.column(c).to_numpy() for c in ("key", "top", "node")], 1)])
+            held = last_sketches + batch.column("sketch").to_pylist()
+            sketches = np.frombuffer(b"".join(held), np.uint8).reshape(len(held), len(held[0]) if held else 0)
             pairs = [np.empty((0, 2), np.int64)]
             for gap in range(1, min(reach, len(rows) - 1) + 1):
-                one, other = rows[:-gap], rows[gap:]
-                found = (one[:, 0] == other[:, 0]) & (one[:, 1] != other[:, 1])
-                pairs.append(np.stack([one[found, 2], other[found, 2]], 1))
+                one = np.flatnonzero((rows[:-gap, 0] == rows[gap:, 0]) & (rows[:-gap, 1] != rows[gap:, 1]))
+                one = one[(sketches[one] == sketches[one + gap]).sum(1) >= agreement * sketches.shape[1]]
+                pairs.append(np.stack([rows[one, 2], rows[one + gap, 2]], 1))
             ends = np.sort(np.concatenate(pairs), 1)
             yield pa.RecordBatch.from_pydict({"a": ends[:, 0], "b": ends[:, 1]})
-            last = rows[-reach:]
+            last, last_sketches = rows[-reach:], held[-reach:]
 
     return run
 
@@ -188,16 +195,17 @@ def components(links: DataFrame, root: str) -> DataFrame:
     return tops
 
 
-def _candidates(nodes: DataFrame, bands: int, reach: int, path: str) -> DataFrame:
-    """Distinct pairs (a, b) of nodes of different classes that agree on a band."""
+def _candidates(nodes: DataFrame, bands: int, reach: int, agreement: float, path: str) -> DataFrame:
+    """Distinct pairs (a, b) of nodes of different classes that agree on a band
+    and in that share of their sketches."""
     spark = nodes.sparkSession
-    banded = nodes.select("node", "top", "keys", F.posexplode("keys").alias("band", "key")).select(
-        "key", F.get("keys", (F.col("band") + 1) % bands).alias("next"), "node", "top"
+    banded = nodes.select("node", "top", "sketch", "keys", F.posexplode("keys").alias("band", "key")).select(
+        "key", F.get("keys", (F.col("band") + 1) % bands).alias("next"), "node", "top", "sketch"
     )
     # Ranges over both keys split a band that very many documents share.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     near = banded.repartitionByRange(parts, "key", "next", "node").sortWithinPartitions("key", "next", "node")
-    near.drop("next").mapInArrow(_neighbours(reach), "a long, b long").distinct().write.parquet(path)
+    near.drop("next").mapInArrow(_neighbours(reach, agreement), "a long, b long").distinct().write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -210,7 +218,7 @@ def _verify(pairs: DataFrame, bags: DataFrame, similarity: float, path: str) ->
 
 
 def find_classes(
-    documents: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = 0.8, bands: int = BANDS, rows: int = ROWS, reach: int = 3
+    documents: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = 0.8, bands: int = BANDS, rows: int = ROWS, reach: int = 30
 ) -> DataFrame:
     """``id`` and ``class_id`` of every row: the smallest id in its class.
 
@@ -222,12 +230,14 @@ def find_classes(
     root = scratch_folder(spark, "near")
     read = documents.select(F.col(id).alias("_id"), F.col(text).alias("_text"))
     kind = documents.schema[id].dataType.simpleString()
-    read.mapInArrow(_sign(bands, rows), f"id {kind}, node long, keys array<long>").write.parquet(f"{root}/signed")
+    read.mapInArrow(_sign(bands, rows), f"id {kind}, node long, keys array<long>, sketch binary").write.parquet(f"{root}/signed")
     signed = spark.read.parquet(f"{root}/signed")
 
     # Copies share a node, so that the largest group of them is one row here.
-    nodes = signed.where("node IS NOT NULL").groupBy("node").agg(F.first("keys").alias("keys"))
-    pairs = _candidates(nodes.withColumn("top", F.col("node")), bands, reach, f"{root}/pairs-1")
+    nodes = signed.where("node IS NOT NULL").groupBy("node").agg(F.first("keys").alias("keys"), F.first("sketch").alias("sketch"))
+    # First the next neighbour in each band, which settles most of a group.
+    unread = nodes.withColumns({"top": F.col("node"), "sketch": F.lit(b"")})
+    pairs = _candidates(unread, bands, 1, 0, f"{root}/pairs-1")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     read.mapInArrow(_contents, "node long, bag array<int>").join(wanted, "node", "left_semi").groupBy("node").agg(
         F.first("bag").alias("bag")
@@ -237,9 +247,12 @@ def find_classes(
     tops = components(links, f"{root}/classes-1")
 
     # In a large group, a document's few close relatives may stand further off
-    # in every band. Those left outside look once more, and further.
+    # in every band. So all look again, ``reach`` places far, at documents of
+    # other classes, past those whose signatures differ by over 3.5 standard
+    # deviations too much (one similar pair in some thousands).
+    agreement = similarity - 3.5 * (similarity * (1 - similarity) / (bands * rows + SPARE)) ** 0.5
     again = nodes.join(bags.select("node"), "node").join(tops, "node", "left").withColumn("top", F.coalesce("top", "node"))
-    pairs = _candidates(again, bands, 10 * reach, f"{root}/pairs-2").join(pairs, ["a", "b"], "left_anti")
+    pairs = _candidates(again, bands, reach, agreement, f"{root}/pairs-2").join(pairs, ["a", "b"], "left_anti")
     more = _verify(pairs, bags, similarity, f"{root}/links-2")
     tops = components(links.union(more), f"{root}/classes-2")
 
