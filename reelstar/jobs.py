@@ -97,6 +97,19 @@ def category_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.category_share(_star(spark, source_dir, "dim_film"))
 
 
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returning customers by month of first rental and month of activity."""
+    return reports.customer_retention(_fact_only_star(spark, source_dir))
+
+
+def run_warehouse_sql(
+    spark: SparkSession, source_dir: str, statement: str = reports.CATEGORIES_BY_COUNTRY
+) -> DataFrame:
+    """A SQL query over the five warehouse tables by name; by default, what
+    each film category earns in each store country."""
+    return reports.run_warehouse_sql(_built_tables(spark, source_dir), statement)
+
+
 def store_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and rentals per store and rental day."""
     return reports.store_daily_revenue(_star(spark, source_dir, "dim_store"))

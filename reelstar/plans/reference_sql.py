@@ -401,6 +401,31 @@ GROUP BY ds.store_key, ds.city, ds.country, dd.full_date
 ORDER BY dd.full_date, ds.store_key
 """
 
+CUSTOMER_RETENTION = STAR_CTES + """,
+visits AS (
+    SELECT f.customer_key, f.amount, CAST(date_trunc('month', dd.full_date) AS DATE) AS active_month
+    FROM fact f JOIN dim_date dd ON f.date_key = dd.date_key
+),
+firsts AS (SELECT customer_key, min(active_month) AS cohort_month FROM visits GROUP BY customer_key),
+sizes AS (SELECT cohort_month, count(*) AS cohort_customers FROM firsts GROUP BY cohort_month)
+SELECT cohort_month, active_month, cohort_customers,
+       count(DISTINCT customer_key) AS active_customers,
+       CAST(sum(amount) AS DECIMAL(22,2)) AS revenue,
+       count(DISTINCT customer_key) / cohort_customers AS retention
+FROM visits JOIN firsts USING (customer_key) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, active_month, cohort_customers
+"""
+
+CATEGORIES_BY_COUNTRY = STAR_CTES + """
+SELECT ds.country, df.category, count(*) AS rentals,
+       CAST(sum(f.amount) AS DECIMAL(22,2)) AS revenue,
+       count(DISTINCT f.customer_key) AS customers
+FROM fact f
+JOIN dim_store ds ON f.store_key = ds.store_key
+JOIN dim_film df ON f.film_key = df.film_key
+GROUP BY ds.country, df.category
+"""
+
 CUSTOMER_LIFETIME_VALUE = STAR_CTES + """
 SELECT dc.customer_key, dc.full_name, dc.city, dc.country,
        CAST(count(*) AS BIGINT) AS payments,
@@ -460,5 +485,7 @@ QUERIES: dict[str, str] = {
     "stream_revenue_by_day": REVENUE_BY_DAY,
     "stream_kpis": KPIS,
     "store_daily_revenue": STORE_DAILY_REVENUE,
+    "customer_retention": CUSTOMER_RETENTION,
+    "run_warehouse_sql": CATEGORIES_BY_COUNTRY,
     "customer_lifetime_value": CUSTOMER_LIFETIME_VALUE,
 }

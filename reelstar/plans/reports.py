@@ -14,6 +14,8 @@ key, so every cut below is deterministic.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -277,6 +279,62 @@ def customer_lifetime_value(star: Star) -> DataFrame:
     )
 
 
+def customer_retention(star: Star) -> DataFrame:
+    """Customers who rent again, by month of their first rental and month of activity.
+
+    A customer's cohort is the month of their earliest fact row. Only the rows
+    per customer and month are regrouped by customer, never the fact itself.
+    """
+    months = star.dim_date.select("date_key", F.trunc("full_date", "month").alias("active_month"))
+    active = (
+        star.fact.join(months, "date_key")
+        .groupBy("customer_key", "active_month")
+        .agg(F.sum("amount").alias("_revenue"))
+        .withColumn("cohort_month", F.min("active_month").over(Window.partitionBy("customer_key")))
+    )
+    # In its first month every customer of a cohort is active.
+    cohort = F.max(F.when(F.col("active_month") == F.col("cohort_month"), F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month")
+    )
+    return (
+        active.groupBy("cohort_month", "active_month")
+        .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("_revenue").cast(REVENUE).alias("revenue"))
+        .withColumn("cohort_customers", cohort)
+        .select(
+            "cohort_month",
+            "active_month",
+            "cohort_customers",
+            "active_customers",
+            "revenue",
+            (F.col("active_customers") / F.col("cohort_customers")).alias("retention"),
+        )
+    )
+
+
+CATEGORIES_BY_COUNTRY = """
+SELECT s.country, f.category, count(*) AS rentals,
+       CAST(sum(r.amount) AS DECIMAL(22,2)) AS revenue,
+       count(DISTINCT r.customer_key) AS customers
+FROM fact_rental r
+JOIN dim_store s ON r.store_key = s.store_key
+JOIN dim_film f ON r.film_key = f.film_key
+GROUP BY s.country, f.category
+"""
+
+
+def run_warehouse_sql(tables: Mapping[str, DataFrame], statement: str = CATEGORIES_BY_COUNTRY) -> DataFrame:
+    """The result of a SQL query that may name any of ``tables``.
+
+    They become temporary views of their session, in place of views that had
+    the same names. By default: rentals, revenue and customers of each film
+    category in each store country.
+    """
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+        spark = table.sparkSession
+    return spark.sql(statement)
+
+
 REPORTS_WITH_REVENUE = {
     "revenue_by_day": (revenue_by_day, "monthly_revenue"),
     "revenue_by_store": (revenue_by_store, "store_revenue"),

@@ -7,6 +7,8 @@ from decimal import Decimal as D
 
 import pytest
 
+from pyspark.errors import AnalysisException
+
 import rental_fixture
 from reelstar.plans import dashboard, reports
 from reelstar.plans import star as builds
@@ -182,3 +184,26 @@ def test_a_film_in_two_categories_of_one_name_keeps_two_rows(spark):
     plain = reports.revenue_by_film(builds.star_for_reports(rental_fixture.sources(spark))).collect()
     doubled = reports.revenue_by_film(builds.star_for_reports(src)).collect()
     assert len(doubled) == len(plain) + 1 and set(doubled) == set(plain)
+
+
+def test_customer_retention(star):
+    january, may, later = d(2005, 1, 1), d(2005, 5, 1), d(2006, 5, 1)
+    # Customer 1 rents in May 2005 and May 2006, customer 3 in May 2005 only
+    # (the July rental is unpaid), customer 2 in January.
+    assert sorted(values(reports.customer_retention(star))) == [
+        (january, january, 1, 1, D("4.00"), 1.0),
+        (may, may, 2, 2, D("5.00"), 1.0),
+        (may, later, 2, 1, D("1.00"), 0.5),
+    ]
+
+
+def test_warehouse_sql(star):
+    assert sorted(values(reports.run_warehouse_sql(star.tables()))) == [
+        ("Northland", "Action", 2, D("5.00"), 1),
+        ("Southland", "Action", 2, D("5.00"), 2),
+        ("Southland", "Drama", 1, D("0.00"), 1),
+    ]
+    own = "SELECT c.full_name, d.full_date FROM fact_rental f JOIN dim_client c USING (customer_key) JOIN dim_date d USING (date_key) WHERE amount = 4"
+    assert [r[1] for r in values(reports.run_warehouse_sql(star.tables(), own))] == [d(2005, 1, 1)]
+    with pytest.raises(AnalysisException):
+        reports.run_warehouse_sql(star.tables(), "SELECT no_such_column FROM dim_date")
