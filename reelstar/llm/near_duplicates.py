@@ -23,7 +23,7 @@ from reelstar.session import scratch_folder
 
 SHINGLE = 5
 BANDS, ROWS = 24, 5
-SPARE = 60  # entries beyond the bands, for a closer estimate of the similarity
+SPARE = 180  # entries beyond the bands, for a closer estimate of the similarity
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
