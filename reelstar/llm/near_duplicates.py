@@ -234,11 +234,14 @@ def find_classes(
     signed = spark.read.parquet(f"{root}/signed")
 
     # Copies share a node, so that the largest group of them is one row here.
-    nodes = signed.where("node IS NOT NULL").groupBy("node").agg(F.first("keys").alias("keys"), F.first("sketch").alias("sketch"))
+    distinct_nodes = lambda rows: rows.where("node IS NOT NULL").groupBy("node").agg(F.first("keys").alias("keys"), F.first("sketch").alias("sketch"))
     # First the next neighbour in each band, which settles most of a group.
-    unread = nodes.withColumns({"top": F.col("node"), "sketch": F.lit(b"")})
+    unread = distinct_nodes(signed).withColumns({"top": F.col("node"), "sketch": F.lit(b"")})
     pairs = _candidates(unread, bands, 1, 0, f"{root}/pairs-1")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    # Written, so that Spark knows its size before it reads the texts: while it
+    # is small it is broadcast, and only the bags it names are shuffled.
+    pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().write.parquet(f"{root}/wanted")
+    wanted = spark.read.parquet(f"{root}/wanted")
     read.mapInArrow(_contents, "node long, bag array<int>").join(wanted, "node", "left_semi").groupBy("node").agg(
         F.first("bag").alias("bag")
     ).write.parquet(f"{root}/bags")
@@ -251,7 +254,7 @@ def find_classes(
     # other classes, past those whose signatures differ by over 3.5 standard
     # deviations too much (one similar pair in some thousands).
     agreement = similarity - 3.5 * (similarity * (1 - similarity) / (bands * rows + SPARE)) ** 0.5
-    again = nodes.join(bags.select("node"), "node").join(tops, "node", "left").withColumn("top", F.coalesce("top", "node"))
+    again = distinct_nodes(signed.join(wanted, "node", "left_semi")).join(tops, "node", "left").withColumn("top", F.coalesce("top", "node"))
     pairs = _candidates(again, bands, reach, agreement, f"{root}/pairs-2").join(pairs, ["a", "b"], "left_anti")
     more = _verify(pairs, bags, similarity, f"{root}/links-2")
     tops = components(links.union(more), f"{root}/classes-2")
