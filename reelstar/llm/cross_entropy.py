@@ -1,143 +1,229 @@
 """Scoring documents by cross-entropy difference.
 
 Two bigram models of the same form, one of target documents and one of the
-whole corpus, share one vocabulary. A document's score is its loss per word
-under the target model less its loss under the corpus model: the lower, the
-more it reads like the target and unlike the rest.
-
-The vocabulary comes from counting every word of the corpus. The most frequent
-words are classes of their own; all others share a class with words of the same
-ending. Both models therefore have a fixed size at any corpus size.
+whole corpus, share one vocabulary: every word of either. A document's score is
+its loss per word under the target model less its loss under the corpus model:
+the lower, the more it reads like the target and unlike the rest.
+
+Both models are counts of words and word pairs, which grow with the corpus and
+so stay spread over the cluster. Documents are scored in blocks. A block asks
+once for the counts of each distinct word and pair it holds, so even the most
+frequent pair is asked for once a block, not once an occurrence.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
+import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstar.llm.near_duplicates import mix
 from reelstar.llm.text import slices, with_columns
+from reelstar.session import scratch_folder
 
-OWN, SHARED = 512, 512
-
+BLOCK_CHARS = 20_000_000
+BUCKETS = 256
+ADDED = {"n_words": "long", "target_loss": "double", "background_loss": "double", "score": "double"}
+_PRIME = np.uint64(0x9E3779B97F4A7C15)
+_ONE = np.uint64(1)
 
-class Classes(dict):
-    """Word -> class: its own if it has one, else that of its last letters."""
 
-    def __init__(self, words: list[bytes], shared: int, limit: int = 500_000):
-        super().__init__()
-        self.words, self.shared, self.limit = {w: i for i, w in enumerate(words)}, shared, limit
+class Numbers(dict):
+    """Word -> its number in order of first appearance."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        own = self.words.get(word)
-        self[word] = value = zlib.crc32(word[-3:]) % self.shared + len(self.words) if own is None else own
+        self[word] = value = len(self)
         return value
 
     def of(self, text: str | None) -> np.ndarray:
         words = text.lower().encode().split() if text else []
         return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
 
+    def hashes(self) -> np.ndarray:
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, self), np.uint64, len(self))
 
-def count_words(documents: DataFrame, text: str = "text", limit: int = 500_000) -> DataFrame:
-    """``word`` and ``n`` over all texts, lower-cased."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-        out = lambda: pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.binary()), "n": pa.array(counts.values(), pa.int64())})
-        for batch in batches:
-            for value in batch.column(0).to_pylist():
-                counts.update(value.lower().encode().split() if value else ())
-                if len(counts) >= limit:
-                    yield out()
-                    counts.clear()
-        yield out()
 
-    return documents.select(text).mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def _ends(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """First and second word of every pair of neighbours."""
+    none = np.empty(0, np.int32)
+    return np.concatenate([none, *(t[:-1] for t in texts)]), np.concatenate([none, *(t[1:] for t in texts)])
 
 
-def count_pairs(documents: DataFrame, words: list[bytes], shared: int, text: str = "text") -> np.ndarray:
-    """How often each class follows each other one, over all texts. Tasks add
-    up a table of fixed size; its rows are then summed across tasks."""
-    size = len(words) + shared
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, counts = Classes(words, shared), np.zeros(size * size, np.int64)
-        for batch in batches:
-            for part in slices(batch, text):
-                found = [classes.of(t) for t in part.column(0).to_pylist()]
-                pairs = np.concatenate([np.empty(0, np.int64), *(c[:-1].astype(np.int64) * size + c[1:] for c in found)])
-                counts += np.bincount(pairs, minlength=size * size)
-        used = np.flatnonzero(counts.reshape(size, size).any(1))
-        rows = [counts[i * size : (i + 1) * size] for i in used]
-        yield pa.RecordBatch.from_pydict({"class": pa.array(used, pa.int32()), "counts": pa.array(rows, pa.list_(pa.int64()))})
-
-    def add(key: tuple, table: pa.Table) -> pa.Table:
-        total = sum(x.values.to_numpy() for x in table.column("counts"))
-        return pa.table({"class": pa.array([key[0].as_py()], pa.int32()), "counts": pa.array([total], pa.list_(pa.int64()))})
+def _pair_keys(hashes: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix(hashes[first] * _PRIME + hashes[second]) & ~_ONE
 
-    schema = "class int, counts array<long>"
-    result = np.zeros((size, size), np.int64)
-    for row in documents.select(text).mapInArrow(run, schema).groupBy("class").applyInArrow(add, schema).toLocalIterator():
-        result[row["class"]] = row["counts"]
-    return result
 
+def _word_keys(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of words as the first and as the second of a pair. Only the latter
+    are odd, so they count the vocabulary."""
+    return mix(hashes + _ONE) & ~_ONE, mix(hashes + _PRIME) | _ONE
 
-def losses(counts: np.ndarray, weight: float = 200.0) -> np.ndarray:
-    """-log P(next class | class): bigram counts, drawn towards the single
-    counts by ``weight`` occurrences."""
-    single = (counts.sum(0) + 1) / (counts.sum() + len(counts))
-    return -np.log((counts + weight * single) / (counts.sum(1, keepdims=True) + weight)).astype(np.float32)
 
+def _number_words(names: list[str]):
+    """Texts as word numbers, in blocks; each block's last row holds the hashes
+    of its words."""
 
-@dataclass
-class Models:
-    words: list[bytes]
-    shared: int
-    target: np.ndarray
-    background: np.ndarray
-
-
-def train(documents: DataFrame, target: DataFrame, text: str = "text", own: int = OWN, shared: int = SHARED) -> Models:
-    """Both models; every word of ``documents`` and ``target`` counts. Where
-    either is empty its model is uniform."""
-    top = count_words(documents, text).orderBy(F.desc("n"), "word").limit(own).collect()
-    words = [bytes(r["word"]) for r in top]
-    return Models(words, shared, *(losses(count_pairs(d, words, shared, text)) for d in (target, documents)))
-
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, rows, texts, chars, blocks = Numbers(), [], [], 0, 0
+
+        def block() -> pa.RecordBatch:
+            table = pa.Table.from_batches(rows).combine_chunks()
+            at = (TaskContext.get().partitionId() << 24) + blocks
+            columns = [
+                *(c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in table.columns),
+                pa.array([at] * len(texts), pa.int64()), pa.array(texts, pa.binary()),
+                pa.array([*[None] * (len(texts) - 1), numbers.hashes().tobytes()], pa.binary()),
+            ]
+            return pa.RecordBatch.from_arrays(columns, names=[*names, "_block", "_words", "_hashes"])
 
-def score(documents: DataFrame, models: Models, text: str = "text") -> DataFrame:
+        for batch in batches:
+            for part in slices(batch, "_text"):
+                for value in part.column("_text").to_pylist():
+                    texts.append(numbers.of(value).tobytes())
+                    chars += len(value or "")
+                rows.append(part.select(names))
+                if chars >= BLOCK_CHARS:
+                    yield block()
+                    numbers, rows, texts, chars, blocks = Numbers(), [], [], 0, blocks + 1
+        if texts:
+            yield block()
+
+    return run
+
+
+def _store(documents: DataFrame, names: list[str], target: Column, background: Column, text: str) -> DataFrame:
+    """Blocks of ``documents`` as word numbers, with the models each row counts for."""
+    spark = documents.sparkSession
+    read = documents.select(*names, target.alias("_target"), background.alias("_background"), F.col(text).alias("_text"))
+    schema = with_columns(read.drop("_text").schema, {"_block": "long", "_words": "binary", "_hashes": "binary"})
+    # Stored in buckets by block, so that a block's documents are together
+    # whenever they are read, and only keys and counts are shuffled.
+    table, path = f"numbered_{uuid.uuid4().hex}", scratch_folder(spark, "entropy")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    numbered = read.mapInArrow(_number_words([*names, "_target", "_background"]), schema)
+    numbered.write.bucketBy(parts, "_block").option("path", path).option("compression", "zstd").saveAsTable(table)
+    return spark.table(table)
+
+
+def _open(documents: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """A block's texts as word numbers, and the hashes of its words."""
+    hashes = next(x for x in documents.column("_hashes").to_pylist() if x is not None)
+    return [np.frombuffer(x, np.int32) for x in documents.column("_words").to_pylist()], np.frombuffer(hashes, np.uint64)
+
+
+def _count_block(documents: pa.Table) -> pa.Table:
+    """The keys of a block's words and pairs in order, cut into equal ranges,
+    with how often each occurs in the rows that count for either model."""
+    texts, hashes = _open(documents)
+    first, second = _ends(texts)
+    pairs, place = np.unique(_pair_keys(hashes, first, second), return_inverse=True)
+    keys = np.concatenate([pairs, *_word_keys(hashes)])
+    order = np.argsort(keys, kind="stable")
+    keys, lengths = keys[order], [max(len(t) - 1, 0) for t in texts]
+    starts = np.arange(BUCKETS, dtype=np.uint64) * np.uint64(2**64 // BUCKETS)
+    cuts = np.append(np.searchsorted(keys, starts), len(keys))
+    cut = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
+    lists = {"keys": cut(keys)}
+    for name in ("target", "background"):
+        used = np.repeat(np.array(documents.column(f"_{name}").to_pylist(), bool), lengths)
+        counted = [np.bincount(x[used], minlength=n) for x, n in ((place, len(pairs)), (first, len(hashes)), (second, len(hashes)))]
+        lists[name] = cut(np.concatenate(counted)[order].astype(np.int32))
+    block = documents.column("_block")[0].as_py()
+    return pa.table({"block": pa.array([block] * BUCKETS, pa.int64()), "bucket": pa.array(range(BUCKETS), pa.int32()), **lists})
+
+
+def _count(stored: DataFrame) -> DataFrame:
+    return stored.select("_block", "_words", "_hashes", "_target", "_background").groupBy("_block").applyInArrow(
+        _count_block, "block long, bucket int, keys binary, target binary, background binary"
+    )
+
+
+def _add_up(lists: pa.Table) -> pa.Table:
+    """Counts of a range of keys over all blocks, for each block in the order of
+    its keys, with the range's share of the vocabulary and of either model's pairs."""
+    keys = [np.frombuffer(x, np.uint64) for x in lists.column("keys").to_pylist()]
+    known, place = np.unique(np.concatenate(keys), return_inverse=True)
+    ends = np.cumsum([0, *map(len, keys)])
+    asked = [i for i, block in enumerate(lists.column("block").to_pylist()) if block is not None]
+    totals, found = [], {}
+    for name in ("target", "background"):
+        counts = np.frombuffer(b"".join(lists.column(name).to_pylist()), np.int32)
+        totals.append(np.bincount(place, counts, len(known)).astype(np.int64))
+        found[name] = pa.array([totals[-1][place[ends[i] : ends[i + 1]]].tobytes() for i in asked], pa.binary())
+    seconds = np.array(totals)[:, (known & _ONE) == 1]
+    sizes = [int(seconds.any(0).sum()), *map(int, seconds.sum(1))]
+    kept = lists.take(pa.array(asked, pa.int64()))
+    return pa.table({"_block": kept.column("block"), "bucket": kept.column("bucket"), **found, "sizes": pa.array([sizes] * len(asked), pa.list_(pa.int64()))})
+
+
+def _losses(pair: np.ndarray, first: np.ndarray, second: np.ndarray, total: int, words: int, weight: float = 200.0) -> np.ndarray:
+    """-log P(second | first): pair counts, drawn towards the single counts by
+    ``weight`` occurrences. Words that never follow another share one place."""
+    single = (second + 1) / (total + words + 1)
+    return -np.log((pair + weight * single) / (first + weight))
+
+
+def _score_block(names: list[str]):
+    def run(documents: pa.Table, counts: pa.Table) -> pa.Table:
+        texts, hashes = _open(documents)
+        first, second = _ends(texts)
+        pairs, place = np.unique(_pair_keys(hashes, first, second), return_inverse=True)
+        order = np.argsort(np.concatenate([pairs, *_word_keys(hashes)]), kind="stable")
+        counts = counts.sort_by("bucket")
+        words, *totals = np.sum(counts.column("sizes").to_pylist(), 0)
+        ends = np.cumsum([0, *(max(len(t) - 1, 0) for t in texts)])
+        means = []
+        for name, total in zip(("target", "background"), totals, strict=True):
+            n = np.empty(len(order), np.int64)
+            n[order] = np.frombuffer(b"".join(counts.column(name).to_pylist()), np.int64)
+            pair, one, two = np.split(n, [len(pairs), len(pairs) + len(hashes)])
+            loss = _losses(pair[place], one[first], two[second], total, words)
+            means.append([float(loss[a:b].mean()) if b > a else None for a, b in zip(ends, ends[1:])])
+        score = [None if a is None else a - b for a, b in zip(*means, strict=True)]
+        result = documents.select(names)
+        for name, values in zip(ADDED, ([len(t) for t in texts], *means, score), strict=True):
+            result = result.append_column(name, pa.array(values, pa.int64() if name == "n_words" else pa.float64()))
+        return result
+
+    return run
+
+
+def _score(documents: DataFrame, target: Column, background: Column, text: str, models: DataFrame | None = None) -> DataFrame:
+    names = [c for c in documents.columns if c not in (text, *ADDED)]
+    stored = _store(documents, names, target, background, text)
+    lists = _count(stored)
+    found = (lists.union(models) if models else lists).groupBy("bucket").applyInArrow(
+        _add_up, "_block long, bucket int, target binary, background binary, sizes array<long>"
+    )
+    return stored.groupBy("_block").cogroup(found.groupBy("_block")).applyInArrow(
+        _score_block(names), with_columns(documents.select(names).schema, ADDED)
+    )
+
+
+def train(documents: DataFrame, target: DataFrame, text: str = "text") -> DataFrame:
+    """Both models, as counts of all words and pairs of ``documents`` and
+    ``target``. Where either is empty its model is uniform."""
+    both = documents.select(text, F.lit(False).alias("_t")).union(target.select(text, F.lit(True)))
+    return _count(_store(both, [], F.col("_t"), ~F.col("_t"), text)).withColumn("block", F.lit(None).cast("long"))
+
+
+def score(documents: DataFrame, models: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` without the text, with ``n_words``, the mean losses
     ``target_loss`` and ``background_loss``, and their difference ``score``.
 
     Losses are null for texts of fewer than two words, null texts included.
     Rows are kept one for one; input columns named like an added one are replaced.
     """
-    added = {"n_words": "long", "target_loss": "double", "background_loss": "double", "score": "double"}
-    names = [c for c in documents.columns if c not in (text, *added)]
-    kept = documents.select(*names, F.col(text).alias("_text"))
-    shared = documents.sparkSession.sparkContext.broadcast(models)  # two tables of (own + shared) squared losses
+    return _score(documents, F.lit(False), F.lit(False), text, models)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = shared.value
-        classes = Classes(models.words, models.shared)
-        for batch in batches:
-            rows = []
-            for value in batch.column("_text").to_pylist():
-                c = classes.of(value)
-                if len(c) > 1:
-                    a, b = (float(m[c[:-1], c[1:]].mean(dtype=np.float64)) for m in (models.target, models.background))
-                    rows.append((len(c), a, b, a - b))
-                else:
-                    rows.append((len(c), None, None, None))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), *[pa.float64()] * 3), strict=True)] if rows else [pa.array([], t) for t in (pa.int64(), *[pa.float64()] * 3)]
-            yield pa.RecordBatch.from_arrays([*batch.select(names).columns, *columns], names=[*names, *added])
-
-    return kept.mapInArrow(run, with_columns(kept.drop("_text").schema, added))
+
+def score_corpus(documents: DataFrame, target: Column, text: str = "text") -> DataFrame:
+    """``score`` of the very documents that the models are trained on, those
+    where ``target`` holds being the target; reads and sends everything once."""
+    return _score(documents, F.coalesce(target, F.lit(False)), F.lit(True), text)

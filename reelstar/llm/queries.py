@@ -120,13 +120,8 @@ def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.nearest(_read(spark, folder, "embeddings"), lambda id: id % 20 == 0)
 
 
-def score_language_models(spark: SparkSession, folder: str, max_target: int = 20_000) -> DataFrame:
-    """How much every document reads like those labelled good, against the whole corpus.
-
-    The target model is fitted on at most ``max_target`` labelled documents.
-    """
+def score_language_models(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document reads like those labelled good, against the whole corpus."""
     documents = _read(spark, folder, "documents").select("doc_id", "text")
-    good = _read(spark, folder, "labels").where("quality = 1 AND toxic = 0").select("doc_id").distinct()
-    good = good.orderBy(F.xxhash64("doc_id")).limit(max_target)
-    target = documents.join(F.broadcast(good), "doc_id")  # max_target ids
-    return cross_entropy.score(documents, cross_entropy.train(documents, target))
+    good = _read(spark, folder, "labels").where("quality = 1 AND toxic = 0").select("doc_id", F.lit(True).alias("good")).distinct()
+    return cross_entropy.score_corpus(documents.join(good, "doc_id", "left"), F.col("good")).drop("good")

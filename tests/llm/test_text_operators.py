@@ -156,9 +156,31 @@ def test_cross_entropy_difference_prefers_the_target(spark, odd):
     good = [(i, prose(i)) for i in range(40)]
     bad = [(i, "buy now click here free offer " * 20) for i in range(100, 140)]
     corpus, target = (spark.createDataFrame(x, "id long, text string") for x in (good + bad, good[:20]))
-    models = cross_entropy.train(corpus, target, own=50, shared=20)
+    models = cross_entropy.train(corpus, target)
     scores = {r["id"]: r["score"] for r in cross_entropy.score(corpus, models).collect()}
     assert max(scores[i] for i in range(20, 40)) < min(scores[i] for i in range(100, 140))
     rows = cross_entropy.score(odd, models).collect()
     assert len(rows) == odd.count() and [r for r in rows if r["doc_id"] == 0][0]["score"] is None
     assert cross_entropy.score(odd, cross_entropy.train(odd.limit(0), odd.limit(0))).count() == odd.count()
+
+
+def test_cross_entropy_counts_every_word_and_pair(spark):
+    common = " ".join(f"common{i}" for i in range(600))
+    texts = [(i, f"{common} {'salt' if i % 2 else 'malt'} stone{i % 2}ridge") for i in range(20)]
+    corpus = spark.createDataFrame(texts, "id long, text string").repartition(3)
+    rows = {r["id"]: r for r in cross_entropy.score(corpus, cross_entropy.train(corpus, corpus.where("id % 2 = 1"))).collect()}
+    assert rows == {r["id"]: r for r in cross_entropy.score_corpus(corpus, F.col("id") % 2 == 1).collect()}
+    # Rare words that end alike still tell the documents apart.
+    assert max(rows[i]["score"] for i in range(1, 20, 2)) < min(rows[i]["score"] for i in range(0, 20, 2)) - 1e-6
+
+    words = {i: t.split() for i, t in texts}
+    for name, chosen in (("target_loss", range(1, 20, 2)), ("background_loss", range(20))):
+        pairs = Counter(p for i in chosen for p in zip(words[i], words[i][1:]))
+        first, second = Counter(), Counter()
+        for (a, b), n in pairs.items():
+            first[a] += n
+            second[b] += n
+        size = sum(pairs.values()) + len({w for x in words.values() for w in x[1:]}) + 1
+        for i in (0, 1):
+            chance = [(pairs[a, b] + 200 * (second[b] + 1) / size) / (first[a] + 200) for a, b in zip(words[i], words[i][1:])]
+            assert rows[i][name] == pytest.approx(-np.log(chance).mean())
