@@ -90,11 +90,24 @@ SITE_RULES = [
     url_rules.Rule("allow", "com/fr/"),
     url_rules.Rule("block", "com/de/"),
 ]
+#: Hosts and paths that hold junk on any site: names that start or end with a
+#: telling word, and folders named by one.
+JUNK_RULES = [
+    url_rules.Rule("block", pattern)
+    for words, patterns in (
+        ("ads adserver adult-x casino porn spam xxx", ("{}-*", "{}.*")),
+        ("bets casino pills porn xxx", ("*-{}.*",)),
+        ("bets casino pills porn xxx", ("*/{}/", "*/*/{}/")),
+    )
+    for word in words.split()
+    for pattern in (p.format(word) for p in patterns)
+]
 
 
 def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdict of the site rules on every page's URL; a URL that no rule fits is allowed."""
-    judged = url_rules.judge_urls(_read(spark, folder, "pages").select("page_id", "url"), SITE_RULES)
+    """Verdict of the site rules on every page's URL. One that no site rule fits
+    is blocked if it looks like junk, and allowed otherwise."""
+    judged = url_rules.judge_urls(_read(spark, folder, "pages").select("page_id", "url"), SITE_RULES, general=JUNK_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

@@ -11,7 +11,7 @@ under them, and only those run their expressions.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -95,18 +95,22 @@ def index_rules(rules: list[Rule], counts: dict[str, int]) -> dict[str, list[Rul
     return index
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], default: str = "allow", url: str = "url") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[Rule], default: str = "allow", url: str = "url", general: Sequence[Rule] = ()) -> DataFrame:
     """``pages`` with host, path, rule (the pattern that decided, or null) and
     verdict (the rule's, or ``default``). Of several fitting rules the longest
     pattern decides; of equally long ones, ``block`` and then the first by text.
 
+    Where none of ``rules`` fits, the ``general`` ones set the verdict in the
+    same way, and ``rule`` stays null.
+
     A null URL or one without ``://`` has an empty host and path. Rows are kept
     one for one, repeated ones too; input columns named like an added one are
     replaced.
     """
     added = {"host": "string", "path": "string", "rule": "string", "verdict": "string"}
     pages = pages.drop(*(c for c in added if c != url))
-    index = index_rules(rules, token_counts(pages, set().union(*(r.tokens() for r in rules)), url))
+    own, every = set(rules), list(dict.fromkeys([*rules, *general]))
+    index = index_rules(every, token_counts(pages, set().union(*(r.tokens() for r in every)), url))
     schema = with_columns(pages.schema, added)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,8 +125,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], default: str = "allow", url:
                     for rule in index.get(token, ())
                     if compiled[rule].match(f"{host}\n{path}")
                 ]
-                best = min(fits, key=lambda r: (-len(r.pattern), r.verdict != "block", r.pattern), default=None)
-                rows.append((host, path, best and best.pattern, best.verdict if best else default))
+                best = min(fits, key=lambda r: (r not in own, -len(r.pattern), r.verdict != "block", r.pattern), default=None)
+                rows.append((host, path, best.pattern if best in own else None, best.verdict if best else default))
             columns = zip(*rows, strict=True) if rows else ([] for _ in added)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, *(pa.array(list(c), pa.string()) for c in columns)],

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstar.llm import curriculum, shards, url_rules, vector_search
-from reelstar.llm.queries import SITE_RULES, source_schedules
+from reelstar.llm.queries import SITE_RULES, filter_urls, source_schedules
 
 
 def test_url_rules(spark):
@@ -31,6 +31,20 @@ def test_url_rules(spark):
     assert url_rules.judge_urls(frame.limit(0), rules).count() == 0
 
 
+def test_junk_is_blocked_where_no_site_rule_fits(spark, scratch):
+    # Made-up URLs.
+    cases = {
+        "http://m.casino-win.example.com/en/1": (None, "block"), "https://free-bets.example.com/en/5#top": (None, "block"),
+        "http://www.cheap-pills.example.com": (None, "block"), "http://blog.adult-x.example.net/en/2": (None, "block"),
+        "http://a.example.net/x/casino/7": (None, "block"), "http://a.example.net/casinos/7": (None, "allow"),
+        "http://alphabets.example.net/en/1": (None, "allow"), "http://casino-win.example.org/en/2": ("org/", "allow"),
+        "http://free-bets.example.com/de/3": ("com/de/", "block"), None: (None, "allow"),
+    }
+    spark.createDataFrame(list(enumerate(cases)), "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
+    rows = filter_urls(spark, scratch).collect()
+    assert {r["page_id"]: (r["rule"], r["verdict"]) for r in rows} == dict(enumerate(cases.values()))
+
+
 def test_rules_are_filed_under_their_rarest_token():
     rule = url_rules.Rule("block", "*.shop.example/sale/old*")
     assert rule.tokens() == {"shop", "example", "sale"}
