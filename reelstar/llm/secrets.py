@@ -27,6 +27,7 @@ SHAPES = {
 HINTS = {"assign": SHAPES["assign"][0], "access": r"AKIA[A-Z0-9]{12}", "hex": r"[0-9a-f]{32}"}
 RANDOM = "random"
 KINDS = [*SHAPES, RANDOM]
+DRAWN = 20
 STRING = r"[A-Za-z0-9+/_=-]{20,}"
 #: Characters of such strings lie between "+" and "z".
 FIRST, WIDTH = ord("+"), ord("z") - ord("+") + 1
@@ -68,26 +69,28 @@ def _codes(string: Column) -> Column:
 def labelled_strings(documents: DataFrame, text: str = "text") -> DataFrame:
     """Samples to train on: ``string`` and ``is_random``.
 
-    Ordinary identifiers are the strings of 6 characters or more around known
-    secrets, in the very documents where telling them apart matters. Random
-    strings are those secrets, and digests of the ordinary strings written in
-    hex, upper-case hex and base64. Documents without a known secret give none.
+    Ordinary identifiers are strings of 6 characters or more: all those around
+    known secrets, where telling them apart matters most, and up to ``DRAWN``
+    in a row from a place drawn in every other document. Random strings are the
+    known secrets, and digests written in hex, upper-case hex and base64: of
+    every string around known secrets, and of one from every other document.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    marked = documents.select(body.alias("_t")).where(reduce(lambda a, b: a | b, (F.col("_t").rlike(h) for h in HINTS.values())))
-    strings = marked.select(
-        F.explode(F.regexp_extract_all("_t", F.lit(r"[A-Za-z0-9+/_=-]{6,}"), F.lit(0))).alias("string")
+    marked = reduce(lambda a, b: a | b, (F.col("_t").rlike(h) for h in HINTS.values()))
+    texts = documents.select(body.alias("_t")).select(
+        marked.alias("marked"), F.regexp_extract_all("_t", F.lit(r"[A-Za-z0-9+/_=-]{6,}"), F.lit(0)).alias("all")
     )
+    place = F.pmod(F.xxhash64("all"), F.greatest(F.size("all") - DRAWN + 1, F.lit(1))).cast("int") + 1
+    strings = texts.select("marked", F.posexplode(F.when(F.col("marked"), F.col("all")).otherwise(F.slice("all", place, DRAWN))).alias("at", "string"))
     known = F.col("string").rlike(r"^(AKIA[A-Z0-9]{12,}|[0-9a-fA-F]{32,})$")
     digest = lambda salt: F.sha2(F.concat("string", F.lit(salt)), 256)
     made = [digest(""), F.upper(digest("")), *(F.base64(F.unhex(digest(salt))) for salt in "abcdef")]
+    ordinary = F.struct("string", F.lit(False).alias("is_random"))
     return strings.select(
         F.explode(
             F.when(known, F.array(F.struct("string", F.lit(True).alias("is_random")))).otherwise(
-                F.array(
-                    F.struct("string", F.lit(False).alias("is_random")),
-                    *(F.struct(m.alias("string"), F.lit(True).alias("is_random")) for m in made),
-                )
+                F.when(F.col("marked") | (F.col("at") == 0), F.array(ordinary, *(F.struct(m.alias("string"), F.lit(True).alias("is_random")) for m in made)))
+                .otherwise(F.array(ordinary))
             )
         ).alias("s")
     ).select("s.*")
@@ -122,19 +125,33 @@ def log_ratio(string: Column, ratios: list[float]) -> Column:
     return F.aggregate(_codes(string), start, step, lambda done: done["sum"])
 
 
+def blank(text: Column, spans: Column) -> Column:
+    """The text with blanks in the place of all sorted spans, at equal length."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+
+    def step(done: Column, span: Column) -> Column:
+        gap = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
+        hidden = F.repeat(F.lit(" "), F.greatest(span["end"] - F.greatest(done["at"], span["start"]), F.lit(0)))
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["out"], F.array(gap, hidden)).alias("out"))
+
+    rest = lambda done: F.concat(F.array_join(done["out"], ""), F.substring(text, done["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, step, rest))
+
+
 def find_secrets(documents: DataFrame, ratios: list[float], text: str = "text", margin: float = 5.0) -> DataFrame:
     """``documents`` with ``found``: all spans, an array of (start, kind_no,
     end) sorted in this order. Positions count code points from 0, ends are
     exclusive, ``kind_no`` is a position in ``KINDS``.
 
-    A long string is reported as random if its log-likelihood ratio exceeds
-    ``margin`` and it overlaps no span found by shape. A null text has none.
+    Spans found by shape are cut out first. A long string that is left is
+    reported as random if its log-likelihood ratio exceeds ``margin``. A null
+    text has none.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     known = documents.withColumn("_base", F.concat(*(base_spans(body, kind) for kind in SHAPES)))
-    random = _spans(body, STRING, STRING, RANDOM, lambda hit: log_ratio(hit, ratios) > margin)
-    fresh = F.filter(random, lambda r: ~F.exists("_base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
-    return known.withColumn("found", F.array_sort(F.concat("_base", fresh))).drop("_base")
+    known = known.withColumn("_rest", blank(body, F.array_sort("_base")))
+    random = _spans(F.col("_rest"), STRING, STRING, RANDOM, lambda hit: log_ratio(hit, ratios) > margin)
+    return known.withColumn("found", F.array_sort(F.concat("_base", random))).drop("_base", "_rest")
 
 
 def describe(spans: Column) -> Column:

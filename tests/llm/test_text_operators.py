@@ -73,6 +73,19 @@ def test_random_strings_stand_out_from_identifiers(spark):
     assert found == "random:4:26"
 
 
+def test_random_strings_beside_known_secrets_are_found(spark):
+    # Training texts without any secret of known shape; the keys are made up.
+    texts = [(prose(i, 200) + " configurationManagerSettings internationalization",) for i in range(60)]
+    ratios = secrets.train(secrets.labelled_strings(spark.createDataFrame(texts, "text string")))
+    assert any(ratios)
+    access, key = "AKIA" + "QZXJKVWPLMNBTRGH", "wJ7lrXUtnFE9Mk3dQbPx8RfiCYz2Kq5Vh6TgNs4A"
+    sample = f"é {access}/{key} and {key} configurationManagerSettings"
+    found = secrets.find_secrets(spark.createDataFrame([(sample,)], "text string"), ratios)
+    row = found.select(secrets.describe(F.col("found")), secrets.redact(F.col("text"), F.col("found"))).first()
+    assert row[0] == "access:2:22,random:22:63,random:68:108"
+    assert row[1] == "é [secret][secret] and [secret] configurationManagerSettings"
+
+
 def test_encoding_equals_the_tokenizer_and_decodes_back(odd):
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     whole = tiktoken.Encoding("whole", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
