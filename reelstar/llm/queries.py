@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstar.llm import byte_bpe, cross_entropy, curriculum, language, near_duplicates, quality, secrets, shards, url_rules, vector_search
+from reelstar.llm import (
+    byte_bpe, cross_entropy, curriculum, language, near_duplicates, packing, quality, secrets, shards, url_rules, vector_search, whitening,
+)
 from reelstar.llm.text import count_words
+from reelstar.llm.vectors import fixed_point
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -138,3 +141,36 @@ def score_language_models(spark: SparkSession, folder: str) -> DataFrame:
     documents = _read(spark, folder, "documents").select("doc_id", "text")
     good = _read(spark, folder, "labels").where("quality = 1 AND toxic = 0").select("doc_id", F.lit(True).alias("good")).distinct()
     return cross_entropy.score_corpus(documents.join(good, "doc_id", "left"), F.col("good")).drop("good")
+
+
+def pack_documents(spark: SparkSession, folder: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Where every document's token ids go in training sequences of 1024.
+
+    ``vocabulary_path`` defaults to the 50k byte-level vocabulary in the folder
+    that the environment variable TOKENIZER_DIR names.
+    """
+    with open(vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    pieces = packing.cut_documents(_read(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    # The ids stay behind: only their places are asked for here.
+    return packing.pack(pieces.drop("ids")).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def whiten_embeddings(spark: SparkSession, folder: str, components: int = 4) -> DataFrame:
+    """Every embedding's place along the leading components of all, in units of their deviation."""
+    vectors = _read(spark, folder, "embeddings").select("vec_id", fixed_point(F.col("embedding")).alias("x")).where("x IS NOT NULL")
+    fitted = whitening.fit(vectors, "x")
+    if fitted is None:
+        return spark.createDataFrame(
+            [], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        )
+    number = lambda value: F.nanvl(F.lit(float(value)), F.lit(None).cast("double"))
+    shares = F.array(*(number(share) for share in fitted.explained()[:components]))
+    return (
+        whitening.transform(vectors, fitted, "x", components)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.rows).cast("long").alias("n"), "deviation", "whitened",
+            F.get(shares, "place").alias("explained"), number(fitted.identity_error(components)).alias("identity_error"),
+        )
+    )
