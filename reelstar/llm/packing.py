@@ -17,9 +17,11 @@ number says which repeat of which pattern it belongs to.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from reelstar.llm.byte_bpe import Numbers, expand, splitter
 from reelstar.llm.text import slices, with_columns
 from reelstar.operators import number_large
 from reelstar.session import scratch_folder
@@ -47,21 +50,51 @@ def parts(text: str, chars: int = PART_CHARS) -> list[str]:
     return [*found, text[start:]]
 
 
+class WordIds:
+    """Token ids of texts, by words: each word a task meets is encoded once.
+
+    Holds about ``limit`` words and then starts afresh, so a task's memory stays
+    bounded however many words it reads.
+    """
+
+    def __init__(self, vocabulary: str, limit: int = 1_000_000):
+        # Spark keeps every core busy with a task; more threads would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer.encode_special_tokens = True  # their spelling in a text is ordinary text
+        self.split, self.limit = splitter(), limit
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers = Numbers()
+        self.ids, self.lengths = np.empty(0, "<u4"), np.empty(0, np.int64)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self.numbers) > self.limit:
+            self.forget()
+        number = self.numbers.__getitem__
+        found = []
+        for text in texts:
+            words = (self.split(part) for part in parts(text))
+            found.append(np.concatenate([np.fromiter(map(number, x), np.int32, len(x)) for x in words]))
+        added = list(islice(self.numbers, len(self.lengths), None))
+        encoded = [x.ids for x in self.tokenizer.encode_batch_fast(added, add_special_tokens=False)]
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), "<u4")])
+        self.lengths = np.concatenate([self.lengths, np.fromiter(map(len, encoded), np.int64, len(encoded))])
+        starts = np.cumsum(self.lengths) - self.lengths
+        return [expand(x, self.ids, starts, self.lengths) for x in found]
+
+
 def _cut(vocabulary: str, names: list[str], capacity: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(vocabulary)
-        tokenizer.encode_special_tokens = True  # their spelling in a text is ordinary text
+        words, last = WordIds(vocabulary), np.array([end], "<u4")
         for batch in batches:
-            # An encoding takes far more memory than its text, so few are held at once.
-            for rows in slices(batch, "_text", PART_CHARS):
-                texts = [parts(x or "") for x in rows.column("_text").to_pylist()]
-                encoded = (tokenizer.encode(part, add_special_tokens=False).ids for text in texts for part in text)
+            for rows in slices(batch, "_text"):
                 row, piece, start, length, checksum, ids = [], [], [], [], [], []
-                for i, text in enumerate(texts):
-                    tokens = np.concatenate([*(np.array(next(encoded), "<u4") for _ in text), np.array([end], "<u4")])
-                    first = len(tokens) % capacity or capacity
-                    cuts = [0, *range(first, len(tokens) + 1, capacity)]
-                    for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+                for i, tokens in enumerate(words.encode([x or "" for x in rows.column("_text").to_pylist()])):
+                    tokens = np.concatenate([tokens, last])
+                    cuts = [0, *range(len(tokens) % capacity or capacity, len(tokens) + 1, capacity)]
+                    for k, (a, b) in enumerate(pairwise(cuts)):
                         row.append(i), piece.append(k), start.append(a), length.append(b - a)
                         ids.append(tokens[a:b])
                         checksum.append(zlib.crc32(tokens[a:b].tobytes()))
