@@ -21,6 +21,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, islice, pairwise
 
 import numpy as np
@@ -51,10 +52,10 @@ def parts(text: str, chars: int = PART_CHARS) -> list[str]:
 
 
 class WordIds:
-    """Token ids of texts, by words: each word a task meets is encoded once.
+    """Token ids of texts, by words: each word is encoded once.
 
-    Holds about ``limit`` words and then starts afresh, so a task's memory stays
-    bounded however many words it reads.
+    Holds about ``limit`` words and then starts afresh, so memory stays bounded
+    however many words it reads.
     """
 
     def __init__(self, vocabulary: str, limit: int = 1_000_000):
@@ -85,9 +86,15 @@ class WordIds:
         return [expand(x, self.ids, starts, self.lengths) for x in found]
 
 
+@lru_cache(maxsize=1)
+def known_words(vocabulary: str) -> WordIds:
+    """The words that this process has met; Spark gives it one task after another."""
+    return WordIds(vocabulary)
+
+
 def _cut(vocabulary: str, names: list[str], capacity: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, last = WordIds(vocabulary), np.array([end], "<u4")
+        words, last = known_words(vocabulary), np.array([end], "<u4")
         for batch in batches:
             for rows in slices(batch, "_text"):
                 row, piece, start, length, checksum, ids = [], [], [], [], [], []
