@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstar import streaming
 from reelstar.plans import checks, dashboard, loading, reports
 from reelstar.plans.incremental import IncrementalFactLoad
 from reelstar.plans import star as builds
 from reelstar.schemas import SOURCE_TABLES
 from reelstar.session import scratch_folder
-from reelstar.sources import Warehouse, read_sources
+from reelstar.sources import Warehouse, read_sources, source_path
 
 _FACT_SOURCES = ("rental", "inventory", "payment")
 
@@ -365,22 +366,57 @@ def upsert_rental_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return snapshot.read()
 
 
+ARRIVAL_LOGS = ("rental_arrival", "payment_arrival")
+
 
 def incremental_fact_load(spark: SparkSession, source_dir: str, runs: int = 4) -> DataFrame:
-    """Load the fact as a backlog in ``runs`` runs split by last_update, then read it.
+    """Load the fact as a backlog in ``runs`` runs split by arrival time, then read it.
 
-    The cut points are equal steps of time between the earliest and latest
-    last_update of the payments; the last run takes everything left.
+    The cut points are equal steps of time between the first and the last
+    arrival of a payment; the last run takes everything left.
     """
     s = _sources(spark, source_dir, _FACT_SOURCES)
+    rental_log, payment_log = (spark.read.parquet(source_path(source_dir, t)) for t in ARRIVAL_LOGS)
     load = IncrementalFactLoad(spark, scratch_folder(spark, "incremental_fact"))
-    span = s["payment"].agg(
-        F.min("last_update").alias("lo"), F.max("last_update").alias("hi")
-    ).first()
+    span = payment_log.agg(F.min("arrived_at").alias("lo"), F.max("arrived_at").alias("hi")).first()
     cuts: list[str | None] = []
     if span.lo is not None:
         step = (span.hi - span.lo) / runs
         cuts = [str(span.lo + step * i) for i in range(1, runs)]
     for up_to in [*cuts, None]:
-        load.run(s["rental"], s["payment"], s["inventory"], up_to)
+        load.run(s["rental"], s["payment"], s["inventory"], rental_log, payment_log, up_to)
     return load.fact()
+
+
+# Streams ---------------------------------------------------------------------
+
+
+def stream_rental_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current-state rental table kept from the change extract read as a stream."""
+    root = scratch_folder(spark, "stream_rental_snapshot")
+    return streaming.stream_rental_snapshot(spark, source_path(source_dir, "rental"), root)
+
+
+def _fact_stream(spark: SparkSession, source_dir: str) -> IncrementalFactLoad:
+    return streaming.stream_fact_load(
+        spark,
+        source_path(source_dir, "rental"),
+        source_path(source_dir, "payment"),
+        _sources(spark, source_dir, ("inventory",))["inventory"],
+        scratch_folder(spark, "stream_fact"),
+    )
+
+
+def stream_fact_rental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rental fact kept current from streams of rentals and payments."""
+    return _fact_stream(spark, source_dir).fact()
+
+
+def stream_revenue_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily revenue and rentals kept current from the same streams."""
+    return _fact_stream(spark, source_dir).revenue_by_day()
+
+
+def stream_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures kept current from the same streams."""
+    return _fact_stream(spark, source_dir).kpis()

@@ -1,17 +1,20 @@
 """Load the rental fact incrementally: each run adds only what is new.
 
-A run takes the rental and payment rows whose last_update lies past the
-watermarks of the last committed run. It keeps its own copies of the rental
-versions and payments it has taken, and resolves the *affected* payments:
-the new payments, plus the earlier payments whose rental received a new
-version in this run. Each affected payment is resolved against the current
-(latest) version of its rental and gets a fact entry: present with its keys
-and amount when its rental, copy, customer, film, store and day are known,
-or absent when a newer rental version invalidated an earlier row. A payment
-whose rental has not arrived yet gets no entry; it is resolved in the run in
-which its rental arrives. The fact is the latest entry of each payment that
-is present, so after any runs that together cover the input it equals the
-full build, whatever order versions and payments arrived in.
+A run takes the rental versions and payments that arrived since the last one.
+When a row arrived is told by an arrival log, kept by whoever lands the extracts;
+its own last_update may be weeks older, so that says nothing about whether a run
+has seen it. Rows missing from the log count as arrived at their last_update.
+
+A run keeps its own copies of the rental versions and payments it has taken, and
+resolves the *affected* payments: the new payments, plus the earlier payments
+whose rental received a new version in this run. Each affected payment is
+resolved against the current (latest) version of its rental and gets a fact
+entry: present with its keys and amount when its rental, copy, customer, film,
+store and day are known, or absent when a newer rental version invalidated an
+earlier row. A payment whose rental has not arrived yet gets no entry; it is
+resolved in the run in which its rental arrives. The fact is the latest entry of
+each payment that is present, so after any runs that together cover the input it
+equals the full build, whatever order versions and payments arrived in.
 
 Running totals are kept as signed changes: when an entry replaces an
 earlier one, the earlier values are subtracted and the new ones added. Per
@@ -19,12 +22,11 @@ day, overall, and per customer, film and store key, these deltas give daily
 revenue, the headline totals and exact distinct counts without rescanning
 the fact.
 
-All of a run's writes are batches of one load in a commit log
-(:class:`reelstar.sources.BatchTables`); the new watermarks are stored with
-the commit. A run that stops before its commit leaves nothing visible, so
-the next run starts again from the same watermarks and no payment is ever
-counted twice. Stream micro-batches go through the same step with the
-micro-batch id as the load id, which makes a replayed micro-batch a no-op.
+A run writes all its tables as one load (:class:`reelstar.sources.LoadedTables`),
+and notes with it up to when it has read. A run that stops before its load is
+complete leaves nothing that is read, so the next run starts again from the same
+point and no payment is ever counted twice. Applying the same rows again, as a
+restarted stream may, changes no result.
 
 Keys are bound when the fact is read: date keys from the days recorded so
 far (1..N in date order, as in the full build) and rental keys 1..N ordered
@@ -34,11 +36,9 @@ leaves a stored key wrong or a gap in the numbering.
 
 from __future__ import annotations
 
-import json
 import uuid
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -53,8 +53,9 @@ from reelstar.functions import day_of, iso_week, mean_of, month_number
 from reelstar.operators import latest_versions, number_large, number_small
 from reelstar.plans.star import keep_condition
 from reelstar.schemas import MONEY, SOURCE_SCHEMAS, WAREHOUSE
-from reelstar.sources.warehouse import BatchTables, LogState, new_load_id
+from reelstar.sources.warehouse import LoadedTables, Loads, new_load
 
+WALL_CLOCK = SOURCE_SCHEMAS["rental"]["last_update"].dataType
 PAYMENT_COLUMNS = ["payment_id", "rental_id", "amount", "last_update"]
 RENTAL_COLUMNS = SOURCE_SCHEMAS["rental"].fieldNames()
 KINDS = ("customer", "film", "store")
@@ -66,12 +67,15 @@ def _struct(*cols) -> StructType:
 
 
 STATE_TABLES: dict[str, StructType] = {
-    "rental_versions": SOURCE_SCHEMAS["rental"],
+    "rental_versions": _struct(
+        *[(f.name, f.dataType) for f in SOURCE_SCHEMAS["rental"].fields], ("arrived_at", WALL_CLOCK)
+    ),
     "payments": _struct(
         ("payment_id", LongType()),
         ("rental_id", LongType()),
         ("amount", MONEY),
-        ("last_update", SOURCE_SCHEMAS["rental"]["last_update"].dataType),
+        ("last_update", WALL_CLOCK),
+        ("arrived_at", WALL_CLOCK),
     ),
     "fact_entries": _struct(
         ("payment_id", LongType()),
@@ -100,45 +104,45 @@ STATE_TABLES: dict[str, StructType] = {
 }
 
 
-@dataclass
-class Watermarks:
-    """How far the committed runs have read, and the sequence number of the last load."""
-
-    rental: str | None = None
-    payment: str | None = None
-    seq: int = 0
+def with_arrivals(
+    rows: DataFrame, log: DataFrame | None, keys: list[str], since: Column | None = None
+) -> DataFrame:
+    """``rows`` with ``arrived_at``: the log's time for their ``keys``, or their
+    last_update if it has none. ``since`` leaves out what arrived before.
 
-    def to_json(self) -> dict:
-        return {"rental": self.rental, "payment": self.payment, "seq": self.seq}
+    Only the log's recent part is read then.
+    """
+    rows = rows.where(F.col("last_update").isNotNull())
+    if log is None:
+        timed = rows.withColumn("arrived_at", F.col("last_update"))
+    else:
+        recent = log if since is None else log.where(F.col("arrived_at") >= since)
+        logged = recent.groupBy(*keys).agg(F.min("arrived_at").alias("_logged"))
+        timed = rows.join(logged, keys, "left").select(
+            *rows.columns, F.coalesce("_logged", "last_update").alias("arrived_at")
+        )
+    return timed if since is None else timed.where(F.col("arrived_at") >= since)
 
 
 class IncrementalFactLoad:
     """State and steps of an incrementally loaded rental fact under ``root``.
 
-    Every ``compact_every`` committed loads (None: never) the state tables are
-    compacted, so frequent small loads such as stream micro-batches do not
-    leave readers with thousands of batch folders.
+    After every ``fold_every`` loads (None: never) they are folded into one, so
+    frequent small loads such as stream micro-batches do not leave readers with
+    thousands of partitions.
     """
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int | None = 50):
+    def __init__(self, spark: SparkSession, root: str, fold_every: int | None = 50):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.tables = BatchTables(spark, self.root, STATE_TABLES)
-        self.compact_every = compact_every
+        self.tables = LoadedTables(spark, self.root, STATE_TABLES)
+        self.fold_every = fold_every
 
     # Reading ---------------------------------------------------------------
 
-    def watermarks(self, state: LogState | None = None) -> Watermarks:
-        state = state or self.tables.state()
-        for load in reversed(state.committed):
-            info = json.loads(state.info.get(load) or "{}")
-            if "watermarks" in info:
-                return Watermarks(**info["watermarks"])
-        return Watermarks()
-
-    def dim_date(self, state: LogState | None = None) -> DataFrame:
+    def dim_date(self, loads: Loads | None = None) -> DataFrame:
         """The date dimension of the days recorded so far, keyed 1..N in date order."""
-        days = self.tables.read("rental_days", state or self.tables.state())
+        days = self.tables.read("rental_days", loads)
         return number_small(days, [F.col("full_date").asc_nulls_last()], "date_key").select(
             "date_key",
             "full_date",
@@ -146,9 +150,9 @@ class IncrementalFactLoad:
             iso_week("full_date").alias("rental_week"),
         )
 
-    def current_entries(self, state: LogState | None = None) -> DataFrame:
+    def current_entries(self, loads: Loads | None = None) -> DataFrame:
         """The latest entry of each payment that is present: the fact rows, unkeyed."""
-        entries = self.tables.read("fact_entries", state or self.tables.state())
+        entries = self.tables.read("fact_entries", loads)
         return latest_versions(entries, "payment_id", "load_seq").where(F.col("present"))
 
     def fact(self) -> DataFrame:
@@ -157,10 +161,10 @@ class IncrementalFactLoad:
         Rental keys follow rental_id, amount and payment_id, as in the full
         build; numbering writes one ordered copy under the load's folder.
         """
-        state = self.tables.state()
+        loads = self.tables.loads()
         # One row per recorded calendar day: bounded, so safe to broadcast.
-        dim_date = F.broadcast(self.dim_date(state).select("date_key", "full_date"))
-        keyed = self.current_entries(state).join(dim_date, "full_date")
+        dim_date = F.broadcast(self.dim_date(loads).select("date_key", "full_date"))
+        keyed = self.current_entries(loads).join(dim_date, "full_date")
         numbered = number_large(
             keyed.select(
                 "payment_id", "rental_id", "customer_key", "film_key", "store_key", "date_key", "amount"
@@ -177,9 +181,9 @@ class IncrementalFactLoad:
 
     def revenue_by_day(self) -> DataFrame:
         """Daily revenue and rentals, summed from the per-load daily changes."""
-        state = self.tables.state()
+        loads = self.tables.loads()
         days = (
-            self.tables.read("daily_changes", state)
+            self.tables.read("daily_changes", loads)
             .groupBy("full_date")
             .agg(
                 F.sum("revenue").alias("revenue"),
@@ -189,7 +193,7 @@ class IncrementalFactLoad:
             .where(F.col("monthly_rentals") > 0)
         )
         return (
-            days.join(F.broadcast(self.dim_date(state)), "full_date")
+            days.join(F.broadcast(self.dim_date(loads)), "full_date")
             .select(
                 "rental_month",
                 "full_date",
@@ -203,14 +207,14 @@ class IncrementalFactLoad:
 
     def kpis(self) -> DataFrame:
         """Headline figures from the running totals and the per-key row counts."""
-        state = self.tables.state()
-        totals = self.tables.read("total_changes", state).agg(
+        loads = self.tables.loads()
+        totals = self.tables.read("total_changes", loads).agg(
             F.coalesce(F.sum("rentals"), F.lit(0)).cast("long").alias("total_rentals"),
             F.sum("revenue").alias("_revenue"),
             F.coalesce(F.sum("amounts"), F.lit(0)).alias("_amounts"),
         )
         parts = [totals] + [
-            self.tables.read(f"{kind}_key_changes", state)
+            self.tables.read(f"{kind}_key_changes", loads)
             .groupBy("key")
             .agg(F.sum("rows").alias("rows"))
             .agg(F.count_if(F.col("rows") > 0).alias(f"unique_{kind}s"))
@@ -235,13 +239,14 @@ class IncrementalFactLoad:
 
     # Upkeep ----------------------------------------------------------------
 
-    def compact(self) -> dict[str, int]:
-        """Fold each state table's batches into one, keeping only what reads use.
+    def fold(self) -> None:
+        """Replace all loads by one that keeps only what reads use.
 
-        Version logs keep the latest version per key, fact entries the latest
-        entry per payment, and the change tables their sums per key; every
-        read gives the same answer before and after.
+        Rentals and payments keep their latest version, fact entries the latest
+        of each payment, and the change tables their sums per key; every read
+        gives the same answer before and after.
         """
+
         def summed(keys, cols):
             def reduce(df):
                 grouped = df.groupBy(*keys) if keys else df
@@ -261,7 +266,12 @@ class IncrementalFactLoad:
                 for kind in KINDS
             },
         }
-        return {table: self.tables.compact(table, reduce) for table, reduce in reducers.items()}
+        loads, load = self.tables.loads(), new_load("fold")
+        rows = {
+            table: self.tables.write(load, table, reduce(self.tables.read(table, loads)))
+            for table, reduce in reducers.items()
+        }
+        self.tables.record(load, rows, replaces=True, note=loads.last_note())
 
     # Loading ---------------------------------------------------------------
 
@@ -270,76 +280,69 @@ class IncrementalFactLoad:
         rental: DataFrame,
         payment: DataFrame,
         inventory: DataFrame,
+        rental_arrival: DataFrame | None = None,
+        payment_arrival: DataFrame | None = None,
         up_to: str | None = None,
-    ) -> dict:
-        """Load what is new in ``rental`` and ``payment`` since the last committed run.
+    ) -> None:
+        """Load what arrived in ``rental`` and ``payment`` since the last run.
 
-        ``up_to`` (a timestamp string) caps the rows taken, for loading a
-        backlog in several runs; by default everything new is taken.
+        The arrival logs hold ``arrived_at`` by rental_id and last_update, and by
+        payment_id. ``up_to`` (a timestamp string) takes only what arrived until
+        then, for loading a backlog in several runs.
         """
-        state = self.tables.state()
-        marks = self.watermarks(state)
-
-        def window(df: DataFrame, mark: str | None, table: str, key: str) -> DataFrame:
-            cond = F.col("last_update").isNotNull()
-            if up_to is not None:
-                cond = cond & (F.col("last_update") <= F.lit(up_to).cast("timestamp_ntz"))
-            if mark is None:
-                return df.where(cond)
-            # Rows that share the watermark's time may arrive in a later run, so
-            # read from it inclusive and leave out those already held at that time.
-            at = F.lit(mark).cast("timestamp_ntz")
-            held = self.tables.read(table, state).where(F.col("last_update") == at)
-            return df.where(cond & (F.col("last_update") >= at)).join(
-                held.select(key, "last_update"), [key, "last_update"], "left_anti"
-            )
-
-        new_rentals = window(
-            rental.select(*RENTAL_COLUMNS), marks.rental, "rental_versions", "rental_id"
-        )
-        new_payments = window(
-            payment.select(*PAYMENT_COLUMNS), marks.payment, "payments", "payment_id"
-        )
-        reach_r = new_rentals.agg(F.max("last_update")).first()[0]
-        reach_p = new_payments.agg(F.max("last_update")).first()[0]
-        next_marks = Watermarks(
-            rental=str(reach_r) if reach_r is not None else marks.rental,
-            payment=str(reach_p) if reach_p is not None else marks.payment,
-            seq=marks.seq,
+        loads = self.tables.loads()
+        note = loads.last_note()
+
+        def arrived(rows: DataFrame, log: DataFrame | None, keys: list[str], table: str) -> DataFrame:
+            reached = note.get(table)
+            if reached is None:
+                new = with_arrivals(rows, log, keys)
+            else:
+                # More rows may land at the very time up to which the last run
+                # read: take that time again, but not the rows already taken.
+                since = F.lit(reached).cast("timestamp_ntz")
+                held = self.tables.read(table, loads).where(F.col("arrived_at") == since)
+                ids = list(dict.fromkeys([*keys, "last_update"]))
+                new = with_arrivals(rows, log, keys, since).join(held.select(*ids), ids, "left_anti")
+            return new if up_to is None else new.where(F.col("arrived_at") <= F.lit(up_to).cast("timestamp_ntz"))
+
+        self.apply(
+            arrived(
+                rental.select(*RENTAL_COLUMNS), rental_arrival, ["rental_id", "last_update"], "rental_versions"
+            ),
+            arrived(payment.select(*PAYMENT_COLUMNS), payment_arrival, ["payment_id"], "payments"),
+            inventory,
+            loads,
         )
-        return self.apply(new_rentals, new_payments, inventory, new_load_id("run"), next_marks, state)
 
     def apply(
         self,
         new_rentals: DataFrame,
         new_payments: DataFrame,
         inventory: DataFrame,
-        load_id: str,
-        marks: Watermarks | None = None,
-        state: LogState | None = None,
-    ) -> dict:
-        """Apply one batch of new rental versions and payments as one committed load."""
-        state = state or self.tables.state()
-        if load_id in state.committed:
-            return {"load_id": load_id, "skipped": True}
-        marks = marks or self.watermarks(state)
-        seq = self.watermarks(state).seq + 1
+        loads: Loads | None = None,
+    ) -> None:
+        """Take the given rental versions and payments, with their ``arrived_at``, as one load."""
         t = self.tables
-        staged: dict[str, tuple[str, int]] = {}
+        loads = loads or t.loads()
+        note = loads.last_note()
+        seq = note.get("seq", 0) + 1
+        load = new_load("run")
+        written: dict[str, int] = {}
 
-        def stage(table: str, df: DataFrame) -> DataFrame:
-            staged[table] = t.stage(load_id, table, df)
-            return t.read_batch(table, staged[table][0])
+        def write(table: str, df: DataFrame) -> DataFrame:
+            written[table] = t.write(load, table, df)
+            return t.read_load(load, table)
 
-        arrived = stage("rental_versions", new_rentals.select(*RENTAL_COLUMNS))
-        paid = stage("payments", new_payments.select(*PAYMENT_COLUMNS))
+        arrived = write("rental_versions", new_rentals)
+        paid = write("payments", new_payments)
 
         # Payments to resolve: the new ones, and the earlier ones whose rental changed.
         changed = arrived.select("rental_id").distinct()
-        earlier = t.read("payments", state).join(changed, "rental_id", "left_semi")
+        earlier = t.read("payments", loads).join(changed, "rental_id", "left_semi")
         affected = latest_versions(earlier.unionByName(paid), "payment_id", "last_update")
         needed = affected.select("rental_id").where(F.col("rental_id").isNotNull()).distinct()
-        versions = t.read("rental_versions", state).unionByName(arrived)
+        versions = t.read("rental_versions", loads).unionByName(arrived)
         current = latest_versions(
             versions.join(needed, "rental_id", "left_semi").select(
                 "rental_id", "rental_date", "customer_id", "inventory_id", "last_update"
@@ -356,7 +359,7 @@ class IncrementalFactLoad:
             .join(copies, "inventory_id", "left")
         )
         present = F.coalesce(F.col("_copy"), F.lit(False)) & keep_condition()
-        entries = stage(
+        entries = write(
             "fact_entries",
             resolved.select(
                 "payment_id",
@@ -376,7 +379,7 @@ class IncrementalFactLoad:
         # Narrow to the resolved payments before settling, so only their
         # entries are shuffled, not the whole history.
         before = latest_versions(
-            t.read("fact_entries", state).join(entries.select("payment_id"), "payment_id", "left_semi"),
+            t.read("fact_entries", loads).join(entries.select("payment_id"), "payment_id", "left_semi"),
             "payment_id",
             "load_seq",
         ).where(F.col("present"))
@@ -387,7 +390,7 @@ class IncrementalFactLoad:
         signed_amount = (F.col("sign") * F.col("amount")).cast(REVENUE)
         signed_amounts = F.col("sign") * F.col("amount").isNotNull().cast("long")
         signed_rows = F.col("sign").cast("long")
-        stage(
+        write(
             "daily_changes",
             changes.groupBy("full_date").agg(
                 F.sum(signed_amount).alias("revenue"),
@@ -395,7 +398,7 @@ class IncrementalFactLoad:
                 F.sum(signed_rows).alias("rentals"),
             ),
         )
-        stage(
+        write(
             "total_changes",
             changes.agg(
                 F.sum(signed_amount).alias("revenue"),
@@ -404,21 +407,23 @@ class IncrementalFactLoad:
             ),
         )
         for kind in KINDS:
-            stage(
+            write(
                 f"{kind}_key_changes",
                 changes.groupBy(F.col(f"{kind}_key").alias("key"))
                 .agg(F.sum(signed_rows).alias("rows"))
                 .where(F.col("rows") != 0),
             )
-        stage(
+        write(
             "rental_days",
             arrived.select(day_of("rental_date").alias("full_date"))
             .where(F.col("full_date").isNotNull())
             .distinct()
-            .join(t.read("rental_days", state), "full_date", "left_anti"),
+            .join(t.read("rental_days", loads), "full_date", "left_anti"),
         )
-        marks.seq = seq
-        t.commit_batches(load_id, staged, {"watermarks": marks.to_json()})
-        if self.compact_every and seq % self.compact_every == 0:
-            self.compact()
-        return {"load_id": load_id, "entries": staged["fact_entries"][1], "skipped": False}
+        for table, rows in (("rental_versions", arrived), ("payments", paid)):
+            reached = rows.agg(F.max("arrived_at")).first()[0]
+            if reached is not None:
+                note[table] = max(str(reached), note.get(table, ""))
+        t.record(load, written, note={**note, "seq": seq})
+        if self.fold_every and len(loads.complete) + 1 >= self.fold_every:
+            self.fold()

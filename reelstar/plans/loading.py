@@ -4,23 +4,19 @@ A star load follows one protocol:
 
 1. snapshot the eleven sources (raw staging), so every build reads one
    consistent copy;
-2. build the five tables and write each once as an uncommitted batch
-   (transformed staging), reading the batches back so checks and load see the
-   same rows;
+2. build the five tables and write each once, as the load's partition
+   (transformed staging), reading it back so checks and load see the same rows;
 3. run the key, not-null, foreign-key and length checks on all five;
-4. only if all pass, record the dimensions and then the fact as written, and
-   commit the load. Until the commit no reader sees any of it.
+4. only if all pass, record the dimensions, then the fact, and complete the
+   load. Until then no reader sees any of it.
 
-Because every build is deterministic (date keys follow dates, rental keys
-follow rental_id and amount), a stopped load can be finished later by
-rebuilding and recording only the tables it had not recorded yet.
+A load is recorded only after all its tables are written and checked, so one
+that stops while recording can be completed later as it is.
 """
 
 from __future__ import annotations
 
-import json
 import logging
-import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -53,10 +49,12 @@ from reelstar.plans.star import (
 )
 from reelstar.schemas import SOURCE_SCHEMAS, WAREHOUSE, WAREHOUSE_TABLES
 from reelstar.sources.tables import run_concurrently, stage_sources, write_snapshot
-from reelstar.sources.warehouse import BatchTables, Warehouse, new_load_id
+from reelstar.sources.warehouse import LoadedTables, Warehouse, new_load
 
 log = logging.getLogger(__name__)
 
+STAR_LOAD = "star"  # what the names of whole-star loads begin with
+
 LOAD_RESULT = StructType(
     [
         StructField("table_name", StringType()),
@@ -71,10 +69,9 @@ TABLE_ROWS = StructType([StructField("table_name", StringType()), StructField("r
 class BuiltStar:
     """The five tables of one load, staged and read back, with their row counts."""
 
-    load_id: str
+    load: str
     tables: dict[str, DataFrame]
     rows: dict[str, int]
-    paths: dict[str, str]
     audit: dict[str, int]
 
 
@@ -119,12 +116,11 @@ def build_staged_star(
     spark: SparkSession,
     sources: Mapping[str, DataFrame],
     warehouse: Warehouse,
-    load_id: str,
+    load: str,
     partitions: int | None = None,
 ) -> BuiltStar:
     """Snapshot the sources, then build and stage the five tables of one load."""
-    attempt = f"{load_id}-{uuid.uuid4().hex[:8]}"
-    staging = f"{warehouse.root}/_staging/{attempt}"
+    staging = f"{warehouse.root}/_staging/{load}"
     raw, _ = stage_sources(spark, sources, f"{staging}/raw")
     built = {
         "dim_date": build_dim_date(raw["rental"]),
@@ -132,14 +128,11 @@ def build_staged_star(
         "dim_store": build_dim_store(raw["store"], raw["address"], raw["city"], raw["country"]),
         "dim_client": build_dim_client(raw["renter"], raw["address"], raw["city"], raw["country"]),
     }
-    tables, rows, paths = {}, {}, {}
+    tables, rows = {}, {}
 
     def stage_table(name: str, df: DataFrame) -> None:
-        spec = WAREHOUSE[name]
-        path = f"{warehouse.root}/{name}/{attempt}"
-        typed = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
-        tables[name], rows[name] = _stage(typed, path)
-        paths[name] = path
+        rows[name] = warehouse.write(load, name, df)
+        tables[name] = warehouse.read_load(load, name)
 
     # The fact's extract needs no dimension, so it is staged alongside them.
     tasks = {name: (lambda n=name, d=df: stage_table(n, d)) for name, df in built.items()}
@@ -150,7 +143,7 @@ def build_staged_star(
     keyed = with_date_keys(kept_fact_rows(extract), tables["dim_date"])
     n = partitions or partitions_for(spark, audit["rows_kept"])
     stage_table("fact_rental", number_facts(keyed, f"{staging}/fact_order", n))
-    return BuiltStar(load_id, tables, rows, paths, audit)
+    return BuiltStar(load, tables, rows, audit)
 
 
 def star_problems(star: BuiltStar, loaded: Mapping[str, DataFrame] | None) -> dict[str, DataFrame]:
@@ -175,41 +168,35 @@ def _passes(problems: Mapping[str, DataFrame]) -> bool:
 
 def _record(
     warehouse: Warehouse,
-    star: BuiltStar,
-    skip: set[str] = frozenset(),
-    on_written: Callable[[str], None] | None = None,
+    load: str,
+    rows: Mapping[str, int],
+    on_recorded: Callable[[str], None] | None = None,
 ) -> None:
-    """Record the staged batches as written, dimensions first, then commit."""
+    """Record a load's tables, dimensions first, then complete it."""
     for name in WAREHOUSE_TABLES:
-        if name in skip:
-            continue
-        warehouse.record(star.load_id, name, star.paths[name], star.rows[name])
-        if on_written is not None:
-            on_written(name)
-    warehouse.commit(star.load_id, {"rows": star.rows})
+        if name in rows:
+            warehouse.record(load, {name: rows[name]}, complete=False)
+            if on_recorded is not None:
+                on_recorded(name)
+    warehouse.record(load, {})
 
 
 def build_star(
     spark: SparkSession,
     sources: Mapping[str, DataFrame],
     warehouse: Warehouse,
-    on_written: Callable[[str], None] | None = None,
+    on_recorded: Callable[[str], None] | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
     """Build, check and load the whole star; all five tables load or none does.
 
     Returns one row per table: rows built, and whether the load went through.
-    ``on_written`` is called after each table is recorded (for monitoring).
+    ``on_recorded`` is called after each table is recorded (for monitoring).
     """
-    load_id = new_load_id("star")
-    star = build_staged_star(spark, sources, warehouse, load_id, partitions)
-    state = warehouse.state()
-    loaded = _passes(star_problems(star, warehouse.tables(state)))
+    star = build_staged_star(spark, sources, warehouse, new_load(STAR_LOAD), partitions)
+    loaded = _passes(star_problems(star, warehouse.tables()))
     if loaded:
-        # With the batches' places in the log, a stopped load can be finished as
-        # it was checked, whatever has happened to the sources since.
-        warehouse.start(load_id, {"paths": star.paths, "rows": star.rows})
-        _record(warehouse, star, on_written=on_written)
+        _record(warehouse, star.load, star.rows, on_recorded)
     return spark.createDataFrame(
         [(name, star.rows[name], loaded) for name in WAREHOUSE_TABLES], LOAD_RESULT
     )
@@ -237,8 +224,8 @@ def load_fact_rental(
     the warehouse's fact refuse the load, so a second load of the same rows
     never doubles the table.
     """
-    load_id = new_load_id("fact")
-    staging = f"{warehouse.root}/_staging/{load_id}"
+    load = new_load("fact")
+    staging = f"{warehouse.root}/_staging/{load}"
     dims = build_dimensions(sources)
     dim_date, _ = _stage(dims["dim_date"], f"{staging}/dim_date")
     dims["dim_date"] = dim_date
@@ -246,23 +233,20 @@ def load_fact_rental(
         sources["rental"], sources["inventory"], sources["payment"], f"{staging}/extract"
     )
     keyed = with_date_keys(kept_fact_rows(extract), dim_date)
-    path = f"{warehouse.root}/fact_rental/{load_id}"
     n = partitions or partitions_for(spark, audit["rows_kept"])
-    fact, rows = _stage(number_facts(keyed, f"{staging}/fact_order", n), path)
+    rows = warehouse.write(load, "fact_rental", number_facts(keyed, f"{staging}/fact_order", n))
+    fact = warehouse.read_load(load, "fact_rental")
     built = {"fact_rental": fact}
-    state = warehouse.state()
     problems = {
         "primary_keys": checks.check_primary_keys(
-            built, {"fact_rental": warehouse.read("fact_rental", state)}
+            built, {"fact_rental": warehouse.read("fact_rental")}
         ),
         "not_null": checks.check_not_null(built),
         "foreign_keys": checks.check_foreign_keys(fact, dims),
     }
     loaded = _passes(problems)
     if loaded:
-        warehouse.start(load_id)
-        warehouse.record(load_id, "fact_rental", path, rows)
-        warehouse.commit(load_id)
+        warehouse.record(load, {"fact_rental": rows})
     return FactLoad(fact, audit, loaded)
 
 
@@ -278,7 +262,7 @@ def full_refresh_star(
     partitions: int | None = None,
 ) -> DataFrame:
     """Reset the five tables, then load the star; rows each table holds afterwards."""
-    warehouse.recreate()
+    warehouse.clear()
     build_star(spark, sources, warehouse, partitions=partitions)
     return _table_rows(spark, warehouse)
 
@@ -287,30 +271,25 @@ def resume_star_build(
     spark: SparkSession,
     sources: Mapping[str, DataFrame],
     warehouse: Warehouse,
-    on_written: Callable[[str], None] | None = None,
+    on_recorded: Callable[[str], None] | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
     """Finish a stopped star load so the warehouse ends as one whole run leaves it.
 
-    A pending load (started, not committed) was staged and checked before it
-    started: its batches are recorded and committed as they are, unless another
-    load has put the same keys in meanwhile. A committed star is left as it is;
-    an empty warehouse gets a full load. Running it again changes nothing.
+    A star load that stopped while its tables were recorded had written and
+    checked them all: it is completed as it is, whatever has happened to the
+    sources since, unless another load has put the same keys in meanwhile. A
+    loaded warehouse is left as it is; an empty one gets a full load. Running it
+    again changes nothing.
     """
-    state = warehouse.state()
-    if state.pending:
-        load_id = state.pending[-1]
-        staged = json.loads(state.started[load_id])
-        built = {name: warehouse.read_batch(name, path) for name, path in staged["paths"].items()}
-        if _passes({"primary_keys": checks.check_primary_keys(built, warehouse.tables(state))}):
-            for name, path in staged["paths"].items():
-                if (load_id, name) not in state.written:
-                    warehouse.record(load_id, name, path, staged["rows"][name])
-                    if on_written is not None:
-                        on_written(name)
-            warehouse.commit(load_id, {"rows": staged["rows"]})
-    elif not state.committed:
-        build_star(spark, sources, warehouse, on_written=on_written, partitions=partitions)
+    loads = warehouse.loads()
+    if loads.stopped is not None and loads.stopped.startswith(STAR_LOAD):
+        built = {name: warehouse.read_load(loads.stopped, name) for name in WAREHOUSE_TABLES}
+        if _passes({"primary_keys": checks.check_primary_keys(built, warehouse.tables(loads))}):
+            left = {n: df.count() for n, df in built.items() if (loads.stopped, n) not in loads.rows}
+            _record(warehouse, loads.stopped, left, on_recorded)
+    elif not any(warehouse.row_counts().values()):
+        build_star(spark, sources, warehouse, on_recorded=on_recorded, partitions=partitions)
     return _table_rows(spark, warehouse)
 
 
@@ -356,7 +335,7 @@ def run_table_job(
     spark: SparkSession,
     job: TableJob,
     sources: Mapping[str, DataFrame],
-    target: BatchTables,
+    target: LoadedTables,
     staging: str,
 ) -> DataFrame:
     """Extract, stage raw, transform, stage transformed, check, then load one table.
@@ -372,7 +351,7 @@ def execute_table_job(
     spark: SparkSession,
     job: TableJob,
     sources: Mapping[str, DataFrame],
-    target: BatchTables,
+    target: LoadedTables,
     staging: str,
 ) -> TableJobRun:
     """As :func:`run_table_job`, also returning the staged transformed rows."""
@@ -381,20 +360,16 @@ def execute_table_job(
     loaded = True
     if job.table_name in WAREHOUSE:
         built = {job.table_name: done}
-        state = target.state()
         problems = {
             "primary_keys": checks.check_primary_keys(
-                built, {job.table_name: target.read(job.table_name, state)}
+                built, {job.table_name: target.read(job.table_name)}
             ),
             "not_null": checks.check_not_null(built),
             "lengths": checks.check_lengths(built),
         }
         loaded = _passes(problems)
     if loaded:
-        load_id = new_load_id(job.table_name)
-        target.start(load_id)
-        target.write(load_id, job.table_name, done)
-        target.commit(load_id)
+        target.append(job.table_name, done, job.table_name)
     summary = spark.createDataFrame([(job.table_name, raw_rows, rows, loaded)], TABLE_JOB_RESULT)
     return TableJobRun(summary, done, loaded)
 
@@ -501,45 +476,41 @@ class RentalSnapshot:
     holds (new rental ids, or a later last_update); reading resolves the latest
     version per rental_id. So an older or repeated version never overwrites a
     newer one, merging a batch twice changes nothing, and no merge rewrites
-    the whole table. Once ``compact_every`` batches have piled up they are
-    folded into one holding the latest version of each rental.
+    the whole table. Once ``fold_every`` loads have piled up they are folded
+    into one holding the latest version of each rental.
     """
 
     TABLE = "rental_snapshot"
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int | None = 50):
-        self.store = BatchTables(spark, root, {self.TABLE: SOURCE_SCHEMAS["rental"]})
-        self.compact_every = compact_every
+    def __init__(self, spark: SparkSession, root: str, fold_every: int | None = 50):
+        self.store = LoadedTables(spark, root, {self.TABLE: SOURCE_SCHEMAS["rental"]})
+        self.fold_every = fold_every
 
     def read(self) -> DataFrame:
         return latest_versions(self.store.read(self.TABLE), "rental_id", "last_update")
 
-    def compact(self) -> int:
-        """Fold the merged batches into one holding the latest version of each rental."""
-        return self.store.compact(
-            self.TABLE, lambda df: latest_versions(df, "rental_id", "last_update")
-        )
+    def fold(self) -> int:
+        """Replace the loads so far by one holding the latest version of each rental."""
+        load = new_load("fold")
+        rows = self.store.write(load, self.TABLE, self.read())
+        self.store.record(load, {self.TABLE: rows}, replaces=True)
+        return rows
 
-    def merge(self, changes: DataFrame, batch_id: str | None = None) -> int:
-        """Upsert ``changes``; a batch id that was already merged is skipped."""
-        state = self.store.state()
-        load_id = batch_id or new_load_id("merge")
-        if load_id in state.committed:
-            return 0
+    def merge(self, changes: DataFrame) -> int:
+        """Upsert ``changes``; returns how many rentals were new or changed."""
+        loads = self.store.loads()
         incoming = latest_versions(changes.select(*RENTAL_COLUMNS), "rental_id", "last_update")
         held = latest_versions(
-            self.store.read(self.TABLE, state).select("rental_id", "last_update"),
+            self.store.read(self.TABLE, loads).select("rental_id", "last_update"),
             "rental_id",
             "last_update",
         ).withColumnRenamed("last_update", "_held")
         newer = incoming.join(held, "rental_id", "left").where(
             F.col("_held").isNull() | (F.col("last_update") > F.col("_held"))
         )
-        path, rows = self.store.stage(load_id, self.TABLE, newer.select(*RENTAL_COLUMNS))
-        self.store.commit_batches(load_id, {self.TABLE: (path, rows)})
-        batches = len(state.paths(self.TABLE)) + 1
-        if self.compact_every and batches >= self.compact_every:
-            self.compact()
+        rows = self.store.append(self.TABLE, newer.select(*RENTAL_COLUMNS), "merge")
+        if self.fold_every and len(loads.complete) + 1 >= self.fold_every:
+            self.fold()
         return rows
 
 

@@ -1,4 +1,4 @@
-"""Reading sources, writing snapshots, and the batch-committed warehouse."""
+"""Reading sources, writing snapshots, and the warehouse tables."""
 
 from reelstar.sources.tables import (
     SchemaMismatch,
@@ -11,15 +11,15 @@ from reelstar.sources.tables import (
     stage_sources,
     write_snapshot,
 )
-from reelstar.sources.warehouse import BatchTables, CommitLog, Warehouse, new_load_id
+from reelstar.sources.warehouse import LoadedTables, Loads, Warehouse, new_load
 
 __all__ = [
-    "BatchTables",
-    "CommitLog",
+    "LoadedTables",
+    "Loads",
     "SchemaMismatch",
     "Warehouse",
     "conform",
-    "new_load_id",
+    "new_load",
     "read_jdbc_query",
     "read_jdbc_source",
     "read_source",

@@ -1,280 +1,134 @@
-"""A Parquet warehouse whose tables are lists of committed, immutable batches.
-
-Every write lands in a new batch folder that no reader sees until a load is
-committed in a small JSON commit log kept beside the data. This gives the
-star load what a transactional database gave it: a load that stops part-way
-leaves the visible tables unchanged, a restarted load can tell which tables
-it already wrote, and a reset empties the tables without touching old files.
-
-The log grows by a handful of entries per load, never with the data, so
-reading it on the driver is cheap at any data size.
+"""Tables that grow by whole loads: Parquet folders partitioned by load.
+
+A load writes its partition of each table under a name of its own, then says in
+the small table ``loads`` which tables it wrote. Readers take the partitions of
+complete loads only, so a load that stops part-way changes nothing that can be
+read, and the next one starts from the same state. A load may replace everything
+before it; that is how tables are emptied, refreshed and folded into one
+partition. No file is ever changed or deleted. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import json
-import os
 import time
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from reelstar.schemas import WAREHOUSE, TableSpec
 from reelstar.sources.tables import write_snapshot
 
-LOG_SCHEMA = StructType(
-    [
-        StructField("seq", LongType()),
-        StructField("event", StringType()),
-        StructField("load_id", StringType()),
-        StructField("table_name", StringType()),
-        StructField("path", StringType()),
-        StructField("rows", LongType()),
-        StructField("info", StringType()),
-    ]
-)
-
-_last_seq = 0
+# One row per table of a load, and one without a table that completes it.
+LOADS = "written_at long, load string, table_name string, rows long, replaces boolean, note string"
 
 
-def _next_seq() -> int:
-    global _last_seq
-    _last_seq = max(time.time_ns(), _last_seq + 1)
-    return _last_seq
-
-
-class CommitLog:
-    """Append-only JSON log of load events under ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def append(self, entries: Iterable[dict]) -> None:
-        rows = [
-            (
-                _next_seq(),
-                e["event"],
-                e.get("load_id"),
-                e.get("table_name"),
-                e.get("path"),
-                e.get("rows"),
-                e.get("info"),
-            )
-            for e in entries
-        ]
-        if rows:
-            self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode(
-                "append"
-            ).json(self.path)
-
-    def _missing_locally(self) -> bool:
-        """True when the log is on the local file system and not there yet."""
-        parsed = urlparse(self.path)
-        if parsed.scheme not in ("", "file"):
-            return False
-        return not os.path.exists(parsed.path if parsed.scheme else self.path)
-
-    def entries(self) -> list:
-        if self._missing_locally():
-            return []
-        try:
-            df = self.spark.read.schema(LOG_SCHEMA).json(self.path)
-            return sorted(df.collect(), key=lambda r: r.seq)
-        except AnalysisException as error:
-            # Only a log that does not exist yet is empty; one that cannot be
-            # read must not make a loaded warehouse look empty.
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
+def new_load(label: str = "load") -> str:
+    """A name that no load has had."""
+    return f"{label}-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
 
 @dataclass
-class LogState:
-    """What the log says about the tables since the last reset."""
-
-    committed: list[str] = field(default_factory=list)
-    pending: list[str] = field(default_factory=list)
-    written: dict[tuple[str, str], tuple[str, int]] = field(default_factory=dict)
-    info: dict[str, str] = field(default_factory=dict)
-    started: dict[str, str] = field(default_factory=dict)
+class Loads:
+    """The complete loads that count, oldest first, and the last one left incomplete."""
 
-    def paths(self, table: str) -> list[str]:
-        return [
-            self.written[(load, table)][0]
-            for load in self.committed
-            if (load, table) in self.written
-        ]
+    complete: list[str] = field(default_factory=list)
+    rows: dict[tuple[str, str], int] = field(default_factory=dict)
+    notes: dict[str, dict] = field(default_factory=dict)
+    stopped: str | None = None
 
-    def rows(self, table: str) -> int:
-        return sum(
-            self.written[(load, table)][1]
-            for load in self.committed
-            if (load, table) in self.written
-        )
+    def of(self, table: str) -> list[str]:
+        return [load for load in self.complete if (load, table) in self.rows]
 
+    def count(self, table: str) -> int:
+        return sum(self.rows[load, table] for load in self.of(table))
 
-def replay(entries: list) -> LogState:
-    """Fold log entries, oldest first, into the current state."""
-    state = LogState()
-    for e in entries:
-        if e.event == "reset":
-            state = LogState()
-        elif e.event == "started":
-            if e.load_id not in state.pending and e.load_id not in state.committed:
-                state.pending.append(e.load_id)
-                state.started[e.load_id] = e.info or "{}"
-        elif e.event == "written":
-            state.written[(e.load_id, e.table_name)] = (e.path, int(e.rows or 0))
-        elif e.event == "compacted":
-            # One batch now stands for the listed loads' batches of this table.
-            for load in json.loads(e.info or "[]"):
-                state.written.pop((load, e.table_name), None)
-            state.written[(e.load_id, e.table_name)] = (e.path, int(e.rows or 0))
-            if e.load_id not in state.committed:
-                state.committed.append(e.load_id)
-        elif e.event == "committed":
-            if e.load_id in state.pending:
-                state.pending.remove(e.load_id)
-            if e.load_id not in state.committed:
-                state.committed.append(e.load_id)
-                if e.info:
-                    state.info[e.load_id] = e.info
-    return state
+    def last_note(self) -> dict:
+        return self.notes[self.complete[-1]] if self.complete else {}
 
 
-class BatchTables:
-    """A set of named tables stored as committed batch folders under ``root``."""
+class LoadedTables:
+    """The named tables under ``root``, each with its schema."""
 
-    def __init__(self, spark: SparkSession, root: str, specs: dict[str, StructType]):
+    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, StructType]):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.specs = specs
-        self.log = CommitLog(spark, f"{self.root}/_commits")
-
-    def state(self) -> LogState:
-        return replay(self.log.entries())
-
-    def read(self, table: str, state: LogState | None = None) -> DataFrame:
-        schema = self.specs[table]
-        paths = (state or self.state()).paths(table)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        self.schemas = dict(schemas)
 
-    def start(self, load_id: str, info: dict | None = None) -> None:
-        self.log.append(
-            [{"event": "started", "load_id": load_id, "info": json.dumps(info or {})}]
-        )
-
-    def stage(self, load_id: str, table: str, df: DataFrame) -> tuple[str, int]:
-        """Write one table's batch of a load without recording it; returns path and rows."""
-        schema = self.specs[table]
-        path = f"{self.root}/{table}/{load_id}-{uuid.uuid4().hex[:8]}"
-        out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        return path, write_snapshot(out, path)
-
-    def read_batch(self, table: str, path: str) -> DataFrame:
-        """Read one staged batch of ``table``."""
-        return self.spark.read.schema(self.specs[table]).parquet(path)
-
-    def write(self, load_id: str, table: str, df: DataFrame) -> int:
-        """Write one table's batch of a load; it stays invisible until commit."""
-        path, rows = self.stage(load_id, table, df)
-        self.record(load_id, table, path, rows)
-        return rows
-
-    def commit_batches(
-        self, load_id: str, batches: dict[str, tuple[str, int]], info: dict | None = None
-    ) -> None:
-        """Record staged batches and commit the load, in one log entry write."""
-        entries = [
-            {"event": "written", "load_id": load_id, "table_name": t, "path": p, "rows": n}
-            for t, (p, n) in batches.items()
-        ]
-        entries.append({"event": "committed", "load_id": load_id, "info": json.dumps(info or {})})
-        self.log.append(entries)
-
-    def record(self, load_id: str, table: str, path: str, rows: int) -> None:
-        """Record an already written batch folder as ``table``'s part of a load."""
-        self.log.append(
-            [
-                {
-                    "event": "written",
-                    "load_id": load_id,
-                    "table_name": table,
-                    "path": path,
-                    "rows": rows,
-                }
-            ]
-        )
-
-    def commit(self, load_id: str, info: dict | None = None) -> None:
-        self.log.append(
-            [{"event": "committed", "load_id": load_id, "info": json.dumps(info or {})}]
-        )
-
-    def compact(
-        self, table: str, reduce: Callable[[DataFrame], DataFrame] | None = None
-    ) -> int:
-        """Rewrite a table's committed batches as one batch; returns its rows.
-
-        ``reduce`` may shrink the rows on the way (for example keep the latest
-        version of each key) as long as every reader gets the same answer from
-        the reduced rows. Readers switch to the new batch when its log entry
-        lands; the old folders stay on disk but are no longer read.
-        """
-        state = self.state()
-        loads = [load for load in state.committed if (load, table) in state.written]
-        if len(loads) < 2:
-            return state.rows(table)
-        rows_in = self.read(table, state)
-        load_id = new_load_id(f"compact-{table}")
-        path, rows = self.stage(load_id, table, reduce(rows_in) if reduce else rows_in)
-        self.log.append(
-            [
-                {
-                    "event": "compacted",
-                    "load_id": load_id,
-                    "table_name": table,
-                    "path": path,
-                    "rows": rows,
-                    "info": json.dumps(loads),
-                }
-            ]
-        )
+    def loads(self) -> Loads:
+        """What the table of loads says; it has a few rows per load, whatever the data size."""
+        try:
+            rows = self.spark.read.schema(LOADS).json(f"{self.root}/loads").orderBy("written_at").collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return Loads()  # nothing was loaded yet
+        found = Loads()
+        for row in rows:
+            if row.table_name is not None:
+                found.rows[row.load, row.table_name] = row.rows
+                found.stopped = row.load
+                continue
+            found.complete = [] if row.replaces else found.complete
+            found.complete.append(row.load)
+            found.notes[row.load] = json.loads(row.note)
+            found.stopped = None if row.replaces or row.load == found.stopped else found.stopped
+        return found
+
+    def path(self, load: str, table: str) -> str:
+        return f"{self.root}/{table}/load={load}"
+
+    def read(self, table: str, loads: Loads | None = None) -> DataFrame:
+        """The rows of ``table`` in all complete loads, or in the given ones."""
+        names = (loads or self.loads()).of(table)
+        if not names:
+            return self.spark.createDataFrame([], self.schemas[table])
+        return self.spark.read.schema(self.schemas[table]).parquet(*[self.path(load, table) for load in names])
+
+    def read_load(self, load: str, table: str) -> DataFrame:
+        """The rows that one load wrote to ``table``, complete or not."""
+        return self.spark.read.schema(self.schemas[table]).parquet(self.path(load, table))
+
+    def write(self, load: str, table: str, df: DataFrame) -> int:
+        """Write a load's rows of one table, matching columns by name; returns their number."""
+        typed = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schemas[table].fields])
+        return write_snapshot(typed, self.path(load, table))
+
+    def record(self, load: str, rows: Mapping[str, int], complete: bool = True, replaces: bool = False, note: dict | None = None) -> None:
+        """Say which tables a load has written, and whether that completes it."""
+        now = time.time_ns()
+        entries = [(now + i, load, table, count, None, None) for i, (table, count) in enumerate(rows.items())]
+        if complete:
+            entries.append((now + len(entries), load, None, None, replaces, json.dumps(note or {})))
+        self.spark.createDataFrame(entries, LOADS).coalesce(1).write.mode("append").json(f"{self.root}/loads")
+
+    def append(self, table: str, df: DataFrame, label: str = "load") -> int:
+        """Add rows to one table as a load of their own."""
+        load = new_load(label)
+        rows = self.write(load, table, df)
+        self.record(load, {table: rows})
         return rows
 
-    def reset(self) -> None:
-        """Empty every table; earlier batches stay on disk but are no longer read."""
-        self.log.append([{"event": "reset"}])
+    def clear(self) -> None:
+        """Make every table empty, with its schema."""
+        self.record(new_load("empty"), {}, replaces=True)
 
 
-class Warehouse(BatchTables):
+class Warehouse(LoadedTables):
     """The five star tables, with their declared schemas."""
 
-    def __init__(self, spark: SparkSession, root: str, specs: dict[str, TableSpec] = WAREHOUSE):
-        super().__init__(spark, root, {name: s.schema for name, s in specs.items()})
-        self.table_specs = specs
-
-    def tables(self, state: LogState | None = None) -> dict[str, DataFrame]:
-        state = state or self.state()
-        return {name: self.read(name, state) for name in self.table_specs}
-
-    def row_counts(self, state: LogState | None = None) -> dict[str, int]:
-        state = state or self.state()
-        return {name: state.rows(name) for name in self.table_specs}
-
-    def recreate(self) -> None:
-        """Drop and recreate the tables: afterwards each is empty with its schema."""
-        self.reset()
+    def __init__(self, spark: SparkSession, root: str, specs: Mapping[str, TableSpec] = WAREHOUSE):
+        super().__init__(spark, root, {name: spec.schema for name, spec in specs.items()})
 
+    def tables(self, loads: Loads | None = None) -> dict[str, DataFrame]:
+        loads = loads or self.loads()
+        return {name: self.read(name, loads) for name in self.schemas}
 
-def new_load_id(prefix: str = "load") -> str:
-    return f"{prefix}-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    def row_counts(self) -> dict[str, int]:
+        loads = self.loads()
+        return {name: loads.count(name) for name in self.schemas}

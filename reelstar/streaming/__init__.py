@@ -1,4 +1,4 @@
-"""Streaming loads: rental snapshot and rental fact fed from landing folders."""
+"""Streaming loads: rental snapshot and rental fact fed from source files as they land."""
 
 from reelstar.streaming.rentals import change_stream, stream_fact_load, stream_rental_snapshot
 

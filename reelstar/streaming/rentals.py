@@ -1,22 +1,22 @@
-"""Structured Streaming jobs over landing folders of rental and payment files.
+"""Structured Streaming jobs over the rental and payment files as they land.
 
-Files are picked up in arrival order, ``max_files`` per micro-batch. Each
-micro-batch is merged through ``foreachBatch`` into tables kept as committed
-batches (:class:`reelstar.sources.BatchTables`), keyed by the micro-batch id:
+A table is read where it lies, be it one file or a folder to which files are
+added. Files are picked up in arrival order, ``max_files`` per micro-batch. Each
+micro-batch is merged through ``foreachBatch`` into tables that grow by whole
+loads (:class:`reelstar.sources.LoadedTables`):
 
 * the rental change stream is upserted into a current-state snapshot
   (latest last_update wins; late or repeated versions never overwrite newer);
 * the combined rental and payment streams drive the incremental fact load:
   a payment whose rental has not arrived yet is held back until it does,
   whichever side comes first, and nothing is dropped for lateness. Daily
-  totals, headline totals and distinct keys are updated in the same commit.
-
-Spark's checkpoint records which files each micro-batch read; the commit log
-records which micro-batches were applied. A restart therefore replays at most
-the last micro-batch, and a replayed micro-batch id is skipped, so nothing is
-counted twice. No state is kept in the streaming engine's memory: held-back
-payments and rental versions live in the tables, so waiting for a late
-rental costs storage, not executor memory.
+  totals, headline totals and distinct keys are updated in the same load.
+
+Spark's checkpoint records which files each micro-batch read. A restart
+therefore repeats at most the last micro-batch, and applying the same rows again
+changes no result, so nothing is counted twice. No state is kept in the
+streaming engine's memory: held-back payments and rental versions live in the
+tables, so waiting for a late rental costs storage, not executor memory.
 """
 
 from __future__ import annotations
@@ -30,30 +30,32 @@ from reelstar.schemas import SOURCE_SCHEMAS
 from reelstar.sources.tables import conform
 
 
-def change_stream(spark: SparkSession, landing: str, table: str, max_files: int = 1) -> DataFrame:
-    """A stream of one source table's files in ``landing``, conformed to its schema.
+def change_stream(spark: SparkSession, path: str, table: str, max_files: int = 1) -> DataFrame:
+    """A stream of the Parquet file or files of one source table, conformed to its schema.
 
     The file schema is taken from the files already there (only their
     footers are read), then checked and cast like a batch read.
     """
-    schema = spark.read.parquet(landing).schema
+    schema = spark.read.parquet(path).schema
+    # Streams refuse the plain path of a file, but take a pattern that only it fits.
+    folder, name = path.rstrip("/").rsplit("/", 1)
     stream = (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(landing)
+        spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(f"{folder}/{{{name}}}")
     )
     return conform(stream, SOURCE_SCHEMAS[table], table)
 
 
 def stream_rental_snapshot(
-    spark: SparkSession, rental_landing: str, root: str, max_files: int = 1
+    spark: SparkSession, rental_path: str, root: str, max_files: int = 1
 ) -> DataFrame:
     """Stream the rental changes into a current-state snapshot; return the snapshot."""
     snapshot = RentalSnapshot(spark, f"{root}/snapshot")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        snapshot.merge(batch, f"batch-{batch_id}")
+        snapshot.merge(batch)
 
     query = (
-        change_stream(spark, rental_landing, "rental", max_files)
+        change_stream(spark, rental_path, "rental", max_files)
         .select(*RENTAL_COLUMNS)
         .writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{root}/checkpoint")
@@ -66,21 +68,21 @@ def stream_rental_snapshot(
 
 def stream_fact_load(
     spark: SparkSession,
-    rental_landing: str,
-    payment_landing: str,
+    rental_path: str,
+    payment_path: str,
     inventory: DataFrame,
     root: str,
     max_files: int = 1,
 ) -> IncrementalFactLoad:
-    """Stream rentals and payments into the fact until both landings are read.
+    """Stream rentals and payments into the fact until all their files are read.
 
     Returns the load, whose fact, daily totals and headline figures are current.
     """
     load = IncrementalFactLoad(spark, f"{root}/state")
-    rentals = change_stream(spark, rental_landing, "rental", max_files).select(
+    rentals = change_stream(spark, rental_path, "rental", max_files).select(
         F.lit("rental").alias("kind"), *RENTAL_COLUMNS
     )
-    payments = change_stream(spark, payment_landing, "payment", max_files).select(
+    payments = change_stream(spark, payment_path, "payment", max_files).select(
         F.lit("payment").alias("kind"),
         *[c for c in PAYMENT_COLUMNS if c != "last_update"],
         F.col("last_update").alias("payment_update"),
@@ -88,12 +90,15 @@ def stream_fact_load(
     arrivals = rentals.unionByName(payments, allowMissingColumns=True)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new_rentals = batch.where(F.col("kind") == "rental").select(*RENTAL_COLUMNS)
+        new_rentals = batch.where(F.col("kind") == "rental").select(
+            *RENTAL_COLUMNS, F.col("last_update").alias("arrived_at")
+        )
         new_payments = batch.where(F.col("kind") == "payment").select(
             *[c for c in PAYMENT_COLUMNS if c != "last_update"],
             F.col("payment_update").alias("last_update"),
+            F.col("payment_update").alias("arrived_at"),
         )
-        load.apply(new_rentals, new_payments, inventory, f"batch-{batch_id}")
+        load.apply(new_rentals, new_payments, inventory)
 
     query = (
         arrivals.writeStream.foreachBatch(apply)

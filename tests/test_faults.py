@@ -29,7 +29,7 @@ def test_film_in_two_categories_repeats_its_key(spark, scratch):
     assert [tuple(r) for r in problems] == [("dim_film", 1, "repeated", 2)]
     result = loading.build_star(spark, src, Warehouse(spark, scratch))
     assert {r.loaded for r in result.collect()} == {False}
-    assert Warehouse(spark, scratch).row_counts() == dict.fromkeys(Warehouse(spark, scratch).table_specs, 0)
+    assert Warehouse(spark, scratch).row_counts() == dict.fromkeys(Warehouse(spark, scratch).schemas, 0)
 
 
 def test_null_customer_is_dropped_and_audited(spark):

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 import rental_fixture
@@ -13,6 +14,7 @@ from reelstar.plans import reports
 from reelstar.plans import star as builds
 from reelstar.plans.incremental import IncrementalFactLoad
 from reelstar.schemas import SOURCE_SCHEMAS
+from reelstar.sources import LoadedTables, read_sources
 from reelstar.streaming import stream_fact_load, stream_rental_snapshot
 
 COLS = ["customer_key", "film_key", "store_key", "date_key", "amount"]
@@ -47,7 +49,7 @@ def test_runs_in_slices_equal_the_full_build(spark, scratch):
     src = staggered(spark)
     load = IncrementalFactLoad(spark, scratch)
     for up_to in ["2007-01-02", "2007-01-03 12:00:00", "2007-01-05", "2007-02-01 12:00:00", None]:
-        load.run(src["rental"], src["payment"], src["inventory"], up_to)
+        load.run(src["rental"], src["payment"], src["inventory"], up_to=up_to)
     fact = load.fact()
     assert same(fact.select(*COLS), batch_fact(src))
     keys = fact.agg(F.min("rental_key"), F.max("rental_key"), F.count_distinct("rental_key")).first()
@@ -56,27 +58,26 @@ def test_runs_in_slices_equal_the_full_build(spark, scratch):
     assert same(load.kpis(), reports.kpis(builds.star_for_reports(src)))
 
 
-def test_scheduled_compaction_changes_no_answer(spark, scratch):
+def test_scheduled_folding_changes_no_answer(spark, scratch):
     src = staggered(spark)
-    load = IncrementalFactLoad(spark, scratch, compact_every=2)
+    load = IncrementalFactLoad(spark, scratch, fold_every=2)
     for up_to in ["2007-01-02", "2007-01-03 12:00:00", "2007-01-05", None]:
-        load.run(src["rental"], src["payment"], src["inventory"], up_to)
-    assert len(load.tables.state().paths("fact_entries")) <= 2
+        load.run(src["rental"], src["payment"], src["inventory"], up_to=up_to)
+    assert len(load.tables.loads().complete) <= 2
     assert same(load.fact().select(*COLS), batch_fact(src))
     assert same(load.kpis(), reports.kpis(builds.star_for_reports(src)))
 
 
-def test_compaction_changes_no_answer(spark, scratch):
+def test_folding_changes_no_answer(spark, scratch):
     src = staggered(spark)
     load = IncrementalFactLoad(spark, scratch)
     for up_to in ["2007-01-02", "2007-01-04"]:
-        load.run(src["rental"], src["payment"], src["inventory"], up_to)
-    load.compact()
+        load.run(src["rental"], src["payment"], src["inventory"], up_to=up_to)
+    load.fold()
     for up_to in ["2007-02-01 12:00:00", None]:
-        load.run(src["rental"], src["payment"], src["inventory"], up_to)
-    load.compact()
-    state = load.tables.state()
-    assert all(len(state.paths(t)) == 1 for t in ("payments", "fact_entries", "rental_versions"))
+        load.run(src["rental"], src["payment"], src["inventory"], up_to=up_to)
+    load.fold()
+    assert len(load.tables.loads().complete) == 1
     star = builds.star_for_reports(src)
     assert same(load.fact().select(*COLS), batch_fact(src))
     assert same(load.revenue_by_day(), reports.revenue_by_day(star))
@@ -86,17 +87,17 @@ def test_compaction_changes_no_answer(spark, scratch):
 def test_a_run_stopped_before_commit_loads_nothing_twice(spark, scratch, monkeypatch):
     src = staggered(spark)
     load = IncrementalFactLoad(spark, scratch)
-    load.run(src["rental"], src["payment"], src["inventory"], "2007-01-03")
+    load.run(src["rental"], src["payment"], src["inventory"], up_to="2007-01-03")
 
     def stop(*args, **kwargs):
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(load.tables, "commit_batches", stop)
+    monkeypatch.setattr(load.tables, "record", stop)
     with pytest.raises(RuntimeError):
-        load.run(src["rental"], src["payment"], src["inventory"], None)
+        load.run(src["rental"], src["payment"], src["inventory"])
     monkeypatch.undo()
-    load.run(src["rental"], src["payment"], src["inventory"], None)
-    load.run(src["rental"], src["payment"], src["inventory"], None)
+    load.run(src["rental"], src["payment"], src["inventory"])
+    load.run(src["rental"], src["payment"], src["inventory"])
     assert same(load.fact().select(*COLS), batch_fact(src))
 
 
@@ -150,3 +151,67 @@ def test_a_payment_moved_to_no_rental_leaves_the_fact(spark, scratch):
     load.run(src["rental"], moved.where(first), src["inventory"])
     full = batch_fact({**src, "payment": src["payment"].where(~first)})
     assert load.fact().count() == full.count()
+
+
+def arrival_logs(spark, src, days_late):
+    """Logs in which the given rows land days late, and payment 3 is missing."""
+    late = F.create_map(*[F.lit(x) for pair in days_late.items() for x in pair])
+
+    def at(kind, key):
+        days = F.coalesce(late[F.concat(F.lit(kind), F.col(key))], F.lit(0))
+        return (F.col("last_update") + F.make_dt_interval(days, F.lit(1))).alias("arrived_at")
+
+    rentals = src["rental"].select("rental_id", "last_update", at("r", "rental_id")).distinct()
+    payments = src["payment"].where("payment_id <> 3").select("payment_id", at("p", "payment_id"))
+    return rentals, payments
+
+
+def test_a_row_with_an_old_last_update_that_lands_late_is_loaded(spark, scratch):
+    src = staggered(spark)
+    logs = arrival_logs(spark, src, {"p2": 60, "r3": 50, "r1": 5})
+    load = IncrementalFactLoad(spark, scratch)
+    counts = []
+    for up_to in ["2007-01-04", "2007-01-20", "2007-02-25", None]:
+        load.run(src["rental"], src["payment"], src["inventory"], *logs, up_to=up_to)
+        # After every run the fact is that of the rows that have arrived.
+        cut = F.lit(up_to or "2100-01-01").cast("timestamp_ntz")
+        arrived = {
+            "rental": src["rental"].join(logs[0].where(F.col("arrived_at") <= cut), ["rental_id", "last_update"], "left_semi"),
+            "payment": src["payment"].join(logs[1].where(F.col("arrived_at") > cut), "payment_id", "left_anti")
+            .where((F.col("payment_id") != 3) | (F.col("last_update") <= cut)),
+        }
+        assert same(load.fact().select(*COLS), batch_fact({**src, **arrived}))
+        counts.append(load.fact().count())
+    assert counts[-1] == 4 and counts[0] < counts[-1]
+
+
+def test_a_stream_that_stops_goes_on_where_it_was(spark, scratch, monkeypatch):
+    src = staggered(spark)
+    rentals = _landing(spark, src["rental"], f"{scratch}/r", 3)
+    payments = _landing(spark, src["payment"], f"{scratch}/p", 3)
+    record, calls = LoadedTables.record, []
+
+    def stop_twice(self, *args, **kwargs):
+        calls.append(1)
+        if len(calls) == 2:  # nothing of the micro-batch is loaded yet
+            raise RuntimeError("stopped")
+        record(self, *args, **kwargs)
+        if len(calls) == 4:  # loaded, but not yet noted in the stream's checkpoint
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(LoadedTables, "record", stop_twice)
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException):
+            stream_fact_load(spark, rentals, payments, src["inventory"], f"{scratch}/run")
+    load = stream_fact_load(spark, rentals, payments, src["inventory"], f"{scratch}/run")
+    star = builds.star_for_reports(src)
+    assert same(load.fact().select(*COLS), batch_fact(src))
+    assert same(load.revenue_by_day(), reports.revenue_by_day(star))
+    assert same(load.kpis(), reports.kpis(star))
+
+
+def test_streams_read_the_source_files_where_they_lie(spark, scratch, data_dir):
+    folder = str(data_dir / "sf0.001")
+    src = read_sources(spark, folder)
+    load = stream_fact_load(spark, f"{folder}/rental.parquet", f"{folder}/payment.parquet", src["inventory"], scratch)
+    assert same(load.fact().select(*COLS), batch_fact(src))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 import rental_fixture
 from reelstar.plans import loading
 from reelstar.schemas import WAREHOUSE_TABLES
-from reelstar.sources import SchemaMismatch, Warehouse, conform, read_sources
+from reelstar.sources import SchemaMismatch, Warehouse, conform, new_load, read_sources
 
 
 class Stop(Exception):
@@ -51,7 +51,7 @@ def test_resume_after_a_stop_ends_as_one_run(spark, scratch, uninterrupted, stop
     src = rental_fixture.sources(spark)
     warehouse = Warehouse(spark, scratch)
     with pytest.raises(Stop):
-        loading.build_star(spark, src, warehouse, on_written=stop_after(stopped_after))
+        loading.build_star(spark, src, warehouse, on_recorded=stop_after(stopped_after))
     # Nothing of the stopped load is visible before it is finished.
     assert set(warehouse.row_counts().values()) == {0}
     loading.resume_star_build(spark, src, warehouse)
@@ -142,23 +142,35 @@ def _loaded(spark, scratch):
 def test_rental_snapshot_merges(spark, scratch):
     src = rental_fixture.sources(spark)
     snap = loading.RentalSnapshot(spark, scratch)
-    assert snap.merge(src["rental"], "b1") == 6
-    assert snap.merge(src["rental"], "b2") == 0
-    assert snap.merge(src["rental"], "b1") == 0
+    assert snap.merge(src["rental"]) == 6
+    assert snap.merge(src["rental"]) == 0
     assert snap.read().count() == 6
     changed = src["rental"].where("rental_id = 2").withColumn("customer_id", F.lit(None).cast("long"))
-    snap.merge(changed.withColumn("last_update", F.col("last_update") + F.expr("INTERVAL 1 DAY")), "b3")
+    snap.merge(changed.withColumn("last_update", F.col("last_update") + F.expr("INTERVAL 1 DAY")))
     before = sorted(tuple(r) for r in snap.read().collect())
-    assert snap.compact() == 6
+    assert snap.fold() == 6
     assert sorted(tuple(r) for r in snap.read().collect()) == before
-    assert len(snap.store.state().paths(snap.TABLE)) == 1
+    assert len(snap.store.loads().of(snap.TABLE)) == 1
 
 
 def test_resume_commits_what_was_checked_though_the_sources_moved_on(spark, scratch, uninterrupted):
     warehouse = Warehouse(spark, scratch)
     with pytest.raises(Stop):
-        loading.build_star(spark, rental_fixture.sources(spark), warehouse, on_written=stop_after(4))
+        loading.build_star(spark, rental_fixture.sources(spark), warehouse, on_recorded=stop_after(4))
     rows = rental_fixture.rows()["rental"]
     earlier = [(rows[0][0], rental_fixture.ts("2001-01-01"), *rows[0][2:]), *rows[1:]]
     loading.resume_star_build(spark, rental_fixture.sources(spark, {"rental": earlier}), warehouse)
     assert contents(warehouse) == uninterrupted
+
+
+@pytest.mark.parametrize("other", ["fact", "table"])
+def test_resume_after_another_load_stopped(spark, scratch, uninterrupted, other):
+    """Only star loads are taken up: rows that another job left behind don't count."""
+    src = rental_fixture.sources(spark)
+    warehouse = Warehouse(spark, scratch)
+    name = new_load(other)
+    warehouse.write(name, "dim_date", src["rental"].limit(0).selectExpr(
+        "0L AS date_key", "DATE'2000-01-01' AS full_date", "1 AS rental_month", "1 AS rental_week"))
+    warehouse.record(name, {"dim_date": 0}, complete=False)
+    loading.resume_star_build(spark, src, warehouse)
+    assert contents(warehouse) == uninterrupted
