@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar import streaming
-from reelstar.plans import checks, dashboard, loading, reports
+from reelstar.plans import checks, clean, dashboard, dimensions, loading, reports
 from reelstar.plans.incremental import IncrementalFactLoad
 from reelstar.plans import star as builds
 from reelstar.schemas import SOURCE_TABLES
@@ -358,6 +358,29 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return loading.dashboard_refresh(spark, star, f"{root}/reports")
 
 
+def load_clean_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the valid rows of all five tables; the rows set aside, with the reason."""
+    root = scratch_folder(spark, "clean_star")
+    warehouse = Warehouse(spark, f"{root}/warehouse")
+    return clean.load_clean_star(spark, _sources(spark, source_dir), warehouse, f"{root}/set_aside")
+
+
+def incremental_dimension_load(spark: SparkSession, source_dir: str, runs: int = 3) -> DataFrame:
+    """Bring the dimensions up to date in ``runs`` runs; their rows afterwards.
+
+    Each run is handed the source rows last updated in one of as many equal
+    steps of time.
+    """
+    s = _sources(spark, source_dir, (*dimensions.KEYS, "rental"))
+    load = dimensions.IncrementalDimensions(spark, scratch_folder(spark, "incremental_dimensions"))
+    first, last = s["rental"].agg(F.min("last_update"), F.max("last_update")).first()
+    cuts = [first + (last - first) / runs * i for i in range(1, runs)] if first is not None else []
+    step = sum((F.coalesce(F.col("last_update") > F.lit(str(cut)).cast("timestamp_ntz"), F.lit(False)).cast("int") for cut in cuts), F.lit(0))
+    for i in range(len(cuts) + 1):
+        load.run({table: df.where(step == i) for table, df in s.items()})
+    return dimensions.list_dimension_rows(load.dimensions())
+
+
 def upsert_rental_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current-state rental table merged from the change extract."""
     rental = _sources(spark, source_dir, ("rental",))["rental"]

@@ -49,9 +49,9 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from reelstar.functions import day_of, iso_week, mean_of, month_number
-from reelstar.operators import latest_versions, number_large, number_small
-from reelstar.plans.star import keep_condition
+from reelstar.functions import day_of, mean_of
+from reelstar.operators import latest_versions, number_large
+from reelstar.plans.star import date_dimension, keep_condition
 from reelstar.schemas import MONEY, SOURCE_SCHEMAS, WAREHOUSE
 from reelstar.sources.warehouse import LoadedTables, Loads, new_load
 
@@ -142,13 +142,7 @@ class IncrementalFactLoad:
 
     def dim_date(self, loads: Loads | None = None) -> DataFrame:
         """The date dimension of the days recorded so far, keyed 1..N in date order."""
-        days = self.tables.read("rental_days", loads)
-        return number_small(days, [F.col("full_date").asc_nulls_last()], "date_key").select(
-            "date_key",
-            "full_date",
-            month_number("full_date").alias("rental_month"),
-            iso_week("full_date").alias("rental_week"),
-        )
+        return date_dimension(self.tables.read("rental_days", loads))
 
     def current_entries(self, loads: Loads | None = None) -> DataFrame:
         """The latest entry of each payment that is present: the fact rows, unkeyed."""

@@ -101,14 +101,13 @@ def rental_days(rental: DataFrame) -> DataFrame:
     return rental.select(day_of("rental_date").alias("full_date")).distinct()
 
 
-def build_dim_date(rental: DataFrame) -> DataFrame:
-    """One row per rental day, keyed 1..N in date order; a null day, if any, gets N+1.
+def date_dimension(days: DataFrame) -> DataFrame:
+    """Rows of the date dimension for distinct days, keyed 1..N in date order; a null day gets N+1.
 
     There is at most one row per calendar day, a bound that does not grow with
     the data, so the keys come from a single ordered window.
     """
-    days = number_small(rental_days(rental), [F.col("full_date").asc_nulls_last()], "date_key")
-    return days.select(
+    return number_small(days, [F.col("full_date").asc_nulls_last()], "date_key").select(
         "date_key",
         "full_date",
         month_number("full_date").alias("rental_month"),
@@ -116,6 +115,11 @@ def build_dim_date(rental: DataFrame) -> DataFrame:
     )
 
 
+def build_dim_date(rental: DataFrame) -> DataFrame:
+    """One row per rental day (see :func:`date_dimension`)."""
+    return date_dimension(rental_days(rental))
+
+
 def current_rentals(rental: DataFrame) -> DataFrame:
     """The latest version (greatest last_update) of each rental."""
     return latest_versions(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
@@ -80,6 +81,63 @@ OPTIONAL_SOURCE_COLUMNS: dict[str, dict[str, DataType]] = {
 }
 
 
+YEAR_OR_COUNT = IntegerType()
+UPDATED = ("last_update", WALL_CLOCK)
+
+# All columns of the source tables with their own types, for extracts that carry none.
+EXTRACT_COLUMNS: dict[str, StructType] = {
+    "country": _struct(("country_id", ID), ("country", TEXT), UPDATED),
+    "city": _struct(("city_id", ID), ("city", TEXT), ("country_id", ID), UPDATED),
+    "address": _struct(
+        ("address_id", ID),
+        ("address", TEXT),
+        ("address2", TEXT),
+        ("district", TEXT),
+        ("city_id", ID),
+        ("postal_code", TEXT),
+        ("phone", TEXT),
+        UPDATED,
+    ),
+    "store": _struct(("store_id", ID), ("address_id", ID), UPDATED),
+    "renter": _struct(
+        ("customer_id", ID),
+        ("store_id", ID),
+        ("first_name", TEXT),
+        ("last_name", TEXT),
+        ("email", TEXT),
+        ("address_id", ID),
+        ("active", BooleanType()),
+        ("create_date", WALL_CLOCK),
+        UPDATED,
+    ),
+    "film": _struct(
+        ("film_id", ID),
+        ("title", TEXT),
+        ("description", TEXT),
+        ("release_year", YEAR_OR_COUNT),
+        ("rental_duration", YEAR_OR_COUNT),
+        ("rental_rate", DecimalType(4, 2)),
+        ("length", YEAR_OR_COUNT),
+        ("replacement_cost", DecimalType(5, 2)),
+        ("rating", TEXT),
+        ("special_features", ArrayType(TEXT)),
+        UPDATED,
+    ),
+    "category": _struct(("category_id", ID), ("name", TEXT), UPDATED),
+    "film_category": _struct(("film_id", ID), ("category_id", ID), UPDATED),
+    "inventory": _struct(("inventory_id", ID), ("film_id", ID), ("store_id", ID), UPDATED),
+    "rental": SOURCE_SCHEMAS["rental"],
+    "payment": _struct(
+        ("payment_id", ID),
+        ("customer_id", ID),
+        ("rental_id", ID),
+        ("amount", DecimalType(5, 2)),
+        ("payment_date", WALL_CLOCK),
+        UPDATED,
+    ),
+}
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """Schema and integrity rules of one warehouse table."""

@@ -11,10 +11,12 @@ partition. No file is ever changed or deleted. One writer at a time is assumed.
 from __future__ import annotations
 
 import json
+import os
 import time
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +64,9 @@ class LoadedTables:
 
     def loads(self) -> Loads:
         """What the table of loads says; it has a few rows per load, whatever the data size."""
+        local = urlparse(self.root)
+        if local.scheme in ("", "file") and not os.path.exists(f"{local.path}/loads"):
+            return Loads()  # as below, but without Spark logging an error
         try:
             rows = self.spark.read.schema(LOADS).json(f"{self.root}/loads").orderBy("written_at").collect()
         except AnalysisException as error:
