@@ -15,9 +15,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -28,12 +31,25 @@ from reelstar.llm.text import slices, with_columns
 from reelstar.session import scratch_folder
 
 BLOCK_CHARS = 20_000_000
-BUCKETS = 256
+#: Words of the corpus for each range of keys, so that a range stays the same
+#: size, and in one task, however many words there are.
+WORDS_PER_RANGE = 500_000
 ADDED = {"n_words": "long", "target_loss": "double", "background_loss": "double", "score": "double"}
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _ONE = np.uint64(1)
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compressed bytes of an array; most counts are small, so this is a fraction of it."""
+    return numbers.nbytes.to_bytes(8, "little") + pa.Codec("zstd").compress(numbers.tobytes(), asbytes=True)
+
+
+def _unpack(data: list[bytes], kind: type) -> np.ndarray:
+    """The arrays packed in ``data``, one after another."""
+    unpack = pa.Codec("zstd").decompress
+    return np.frombuffer(b"".join(unpack(x[8:], int.from_bytes(x[:8], "little"), asbytes=True) for x in data), kind)
+
+
 class Numbers(dict):
     """Word -> its number in order of first appearance."""
 
@@ -97,16 +113,17 @@ def _number_words(names: list[str]):
     return run
 
 
-def _store(documents: DataFrame, names: list[str], target: Column, background: Column, text: str) -> DataFrame:
+def _store(documents: DataFrame, names: list[str], models: dict[str, Column], text: str) -> DataFrame:
     """Blocks of ``documents`` as word numbers, with the models each row counts for."""
     spark = documents.sparkSession
-    read = documents.select(*names, target.alias("_target"), background.alias("_background"), F.col(text).alias("_text"))
+    marks = [condition.alias(f"_{model}") for model, condition in models.items()]
+    read = documents.select(*names, *marks, F.col(text).alias("_text"))
     schema = with_columns(read.drop("_text").schema, {"_block": "long", "_words": "binary", "_hashes": "binary"})
     # Stored in buckets by block, so that a block's documents are together
     # whenever they are read, and only keys and counts are shuffled.
     table, path = f"numbered_{uuid.uuid4().hex}", scratch_folder(spark, "entropy")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = read.mapInArrow(_number_words([*names, "_target", "_background"]), schema)
+    numbered = read.mapInArrow(_number_words(read.drop("_text").columns), schema)
     numbered.write.bucketBy(parts, "_block").option("path", path).option("compression", "zstd").saveAsTable(table)
     return spark.table(table)
 
@@ -117,31 +134,57 @@ def _open(documents: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
     return [np.frombuffer(x, np.int32) for x in documents.column("_words").to_pylist()], np.frombuffer(hashes, np.uint64)
 
 
-def _count_block(documents: pa.Table) -> pa.Table:
+def _count_block(ranges: int):
     """The keys of a block's words and pairs in order, cut into equal ranges,
     with how often each occurs in the rows that count for either model."""
-    texts, hashes = _open(documents)
-    first, second = _ends(texts)
-    pairs, place = np.unique(_pair_keys(hashes, first, second), return_inverse=True)
-    keys = np.concatenate([pairs, *_word_keys(hashes)])
-    order = np.argsort(keys, kind="stable")
-    keys, lengths = keys[order], [max(len(t) - 1, 0) for t in texts]
-    starts = np.arange(BUCKETS, dtype=np.uint64) * np.uint64(2**64 // BUCKETS)
-    cuts = np.append(np.searchsorted(keys, starts), len(keys))
-    cut = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
-    lists = {"keys": cut(keys)}
-    for name in ("target", "background"):
-        used = np.repeat(np.array(documents.column(f"_{name}").to_pylist(), bool), lengths)
-        counted = [np.bincount(x[used], minlength=n) for x, n in ((place, len(pairs)), (first, len(hashes)), (second, len(hashes)))]
-        lists[name] = cut(np.concatenate(counted)[order].astype(np.int32))
-    block = documents.column("_block")[0].as_py()
-    return pa.table({"block": pa.array([block] * BUCKETS, pa.int64()), "bucket": pa.array(range(BUCKETS), pa.int32()), **lists})
 
+    def run(documents: pa.Table) -> pa.Table:
+        texts, hashes = _open(documents)
+        first, second = _ends(texts)
+        pairs, place = np.unique(_pair_keys(hashes, first, second), return_inverse=True)
+        keys = np.concatenate([pairs, *_word_keys(hashes)])
+        order = np.argsort(keys, kind="stable")
+        keys, lengths = keys[order], [max(len(t) - 1, 0) for t in texts]
+        starts = np.arange(ranges, dtype=np.uint64) * np.uint64(2**64 // ranges - (ranges == 1))
+        cuts = np.append(np.searchsorted(keys, starts), len(keys))
+        lists = {"keys": pa.array([keys[a:b].tobytes() for a, b in pairwise(cuts)], pa.binary())}
+        for name in ("target", "background"):
+            used = np.repeat(np.array(documents.column(f"_{name}").to_pylist(), bool), lengths)
+            counted = [np.bincount(x[used], minlength=n) for x, n in ((place, len(pairs)), (first, len(hashes)), (second, len(hashes)))]
+            counts = np.concatenate(counted)[order].astype(np.int32)
+            lists[name] = pa.array([_pack(counts[a:b]) for a, b in pairwise(cuts)], pa.binary())
+        block = documents.column("_block")[0].as_py()
+        return pa.table({"block": pa.array([block] * ranges, pa.int64()), "bucket": pa.array(range(ranges), pa.int32()), **lists})
 
-def _count(stored: DataFrame) -> DataFrame:
-    return stored.select("_block", "_words", "_hashes", "_target", "_background").groupBy("_block").applyInArrow(
-        _count_block, "block long, bucket int, keys binary, target binary, background binary"
-    )
+    return run
+
+
+def _mark_block(ranges: int, key: str):
+    """As ``_count_block``, for a block whose target rows are listed by ``key``."""
+    count = _count_block(ranges)
+
+    def run(documents: pa.Table, target: pa.Table) -> pa.Table:
+        marked = pc.is_in(documents.column(key), target.column(key).combine_chunks())
+        return count(documents.append_column("_target", marked))
+
+    return run
+
+
+def _count(stored: DataFrame, ranges: int, target: DataFrame | None = None) -> DataFrame:
+    """Lists of each block's keys and counts. ``target`` lists the target rows by
+    a column of theirs, if they aren't marked."""
+    schema = "block long, bucket int, keys binary, target binary, background binary"
+    columns = ["_block", "_words", "_hashes", "_background"]
+    if target is None:
+        return stored.select(*columns, "_target").groupBy("_block").applyInArrow(_count_block(ranges), schema)
+    (key,) = target.columns
+    marked = stored.select("_block", key).join(target.distinct(), key)
+    return stored.select(*columns, key).groupBy("_block").cogroup(marked.groupBy("_block")).applyInArrow(_mark_block(ranges, key), schema)
+
+
+def _ranges(stored: DataFrame) -> int:
+    words = stored.agg(F.sum(F.octet_length("_words"))).first()[0] or 0
+    return 1 + words // 4 // WORDS_PER_RANGE
 
 
 def _add_up(lists: pa.Table) -> pa.Table:
@@ -153,9 +196,9 @@ def _add_up(lists: pa.Table) -> pa.Table:
     asked = [i for i, block in enumerate(lists.column("block").to_pylist()) if block is not None]
     totals, found = [], {}
     for name in ("target", "background"):
-        counts = np.frombuffer(b"".join(lists.column(name).to_pylist()), np.int32)
+        counts = _unpack(lists.column(name).to_pylist(), np.int32)
         totals.append(np.bincount(place, counts, len(known)).astype(np.int64))
-        found[name] = pa.array([totals[-1][place[ends[i] : ends[i + 1]]].tobytes() for i in asked], pa.binary())
+        found[name] = pa.array([_pack(totals[-1][place[ends[i] : ends[i + 1]]]) for i in asked], pa.binary())
     seconds = np.array(totals)[:, (known & _ONE) == 1]
     sizes = [int(seconds.any(0).sum()), *map(int, seconds.sum(1))]
     kept = lists.take(pa.array(asked, pa.int64()))
@@ -181,7 +224,7 @@ def _score_block(names: list[str]):
         means = []
         for name, total in zip(("target", "background"), totals, strict=True):
             n = np.empty(len(order), np.int64)
-            n[order] = np.frombuffer(b"".join(counts.column(name).to_pylist()), np.int64)
+            n[order] = _unpack(counts.column(name).to_pylist(), np.int64)
             pair, one, two = np.split(n, [len(pairs), len(pairs) + len(hashes)])
             loss = _losses(pair[place], one[first], two[second], total, words)
             means.append([float(loss[a:b].mean()) if b > a else None for a, b in zip(ends, ends[1:])])
@@ -194,36 +237,60 @@ def _score_block(names: list[str]):
     return run
 
 
-def _score(documents: DataFrame, target: Column, background: Column, text: str, models: DataFrame | None = None) -> DataFrame:
-    names = [c for c in documents.columns if c not in (text, *ADDED)]
-    stored = _store(documents, names, target, background, text)
-    lists = _count(stored)
-    found = (lists.union(models) if models else lists).groupBy("bucket").applyInArrow(
+@dataclass
+class Models:
+    """Both models, as lists of keys and counts in ``ranges`` ranges of keys."""
+
+    lists: DataFrame
+    ranges: int
+
+
+def _score(stored: DataFrame, lists: DataFrame, names: list[str]) -> DataFrame:
+    found = lists.groupBy("bucket").applyInArrow(
         _add_up, "_block long, bucket int, target binary, background binary, sizes array<long>"
     )
     return stored.groupBy("_block").cogroup(found.groupBy("_block")).applyInArrow(
-        _score_block(names), with_columns(documents.select(names).schema, ADDED)
+        _score_block(names), with_columns(stored.select(names).schema, ADDED)
     )
 
 
-def train(documents: DataFrame, target: DataFrame, text: str = "text") -> DataFrame:
-    """Both models, as counts of all words and pairs of ``documents`` and
-    ``target``. Where either is empty its model is uniform."""
+def _kept(documents: DataFrame, text: str) -> list[str]:
+    return [c for c in documents.columns if c not in (text, *ADDED)]
+
+
+def train(documents: DataFrame, target: DataFrame, text: str = "text") -> Models:
+    """Both models, from all words and pairs of ``documents`` and ``target``.
+    Where either is empty its model is uniform."""
     both = documents.select(text, F.lit(False).alias("_t")).union(target.select(text, F.lit(True)))
-    return _count(_store(both, [], F.col("_t"), ~F.col("_t"), text)).withColumn("block", F.lit(None).cast("long"))
+    stored = _store(both, [], {"target": F.col("_t"), "background": ~F.col("_t")}, text)
+    ranges = _ranges(stored)
+    return Models(_count(stored, ranges).withColumn("block", F.lit(None).cast("long")), ranges)
 
 
-def score(documents: DataFrame, models: DataFrame, text: str = "text") -> DataFrame:
+def score(documents: DataFrame, models: Models, text: str = "text") -> DataFrame:
     """``documents`` without the text, with ``n_words``, the mean losses
     ``target_loss`` and ``background_loss``, and their difference ``score``.
 
     Losses are null for texts of fewer than two words, null texts included.
     Rows are kept one for one; input columns named like an added one are replaced.
     """
-    return _score(documents, F.lit(False), F.lit(False), text, models)
+    names = _kept(documents, text)
+    stored = _store(documents, names, {"target": F.lit(False), "background": F.lit(False)}, text)
+    return _score(stored, _count(stored, models.ranges).union(models.lists), names)
+
 
+def score_corpus(documents: DataFrame, target: Column | DataFrame, text: str = "text") -> DataFrame:
+    """``score`` of the very documents that the models are trained on; reads and
+    sends everything once.
 
-def score_corpus(documents: DataFrame, target: Column, text: str = "text") -> DataFrame:
-    """``score`` of the very documents that the models are trained on, those
-    where ``target`` holds being the target; reads and sends everything once."""
-    return _score(documents, F.coalesce(target, F.lit(False)), F.lit(True), text)
+    ``target`` tells which of them are the target: a condition, or a table with
+    one column of theirs that lists them. The table is joined to the documents'
+    ids alone, never to their texts.
+    """
+    names = _kept(documents, text)
+    if isinstance(target, Column):
+        marks, listed = {"target": F.coalesce(target, F.lit(False))}, None
+    else:
+        marks, listed = {}, target
+    stored = _store(documents, names, {**marks, "background": F.lit(True)}, text)
+    return _score(stored, _count(stored, _ranges(stored), listed), names)

@@ -139,8 +139,8 @@ def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def score_language_models(spark: SparkSession, folder: str) -> DataFrame:
     """How much every document reads like those labelled good, against the whole corpus."""
     documents = _read(spark, folder, "documents").select("doc_id", "text")
-    good = _read(spark, folder, "labels").where("quality = 1 AND toxic = 0").select("doc_id", F.lit(True).alias("good")).distinct()
-    return cross_entropy.score_corpus(documents.join(good, "doc_id", "left"), F.col("good")).drop("good")
+    good = _read(spark, folder, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
+    return cross_entropy.score_corpus(documents, good)
 
 
 def pack_documents(spark: SparkSession, folder: str, vocabulary_path: str | None = None) -> DataFrame:

@@ -177,12 +177,16 @@ def test_cross_entropy_difference_prefers_the_target(spark, odd):
     assert cross_entropy.score(odd, cross_entropy.train(odd.limit(0), odd.limit(0))).count() == odd.count()
 
 
-def test_cross_entropy_counts_every_word_and_pair(spark):
+@pytest.mark.parametrize("words_per_range", [500_000, 700])
+def test_cross_entropy_counts_every_word_and_pair(spark, monkeypatch, words_per_range):
+    monkeypatch.setattr(cross_entropy, "WORDS_PER_RANGE", words_per_range)
     common = " ".join(f"common{i}" for i in range(600))
     texts = [(i, f"{common} {'salt' if i % 2 else 'malt'} stone{i % 2}ridge") for i in range(20)]
     corpus = spark.createDataFrame(texts, "id long, text string").repartition(3)
     rows = {r["id"]: r for r in cross_entropy.score(corpus, cross_entropy.train(corpus, corpus.where("id % 2 = 1"))).collect()}
     assert rows == {r["id"]: r for r in cross_entropy.score_corpus(corpus, F.col("id") % 2 == 1).collect()}
+    listed = cross_entropy.score_corpus(corpus, corpus.where("id % 2 = 1").select("id"))
+    assert rows == {r["id"]: r for r in listed.collect()}
     # Rare words that end alike still tell the documents apart.
     assert max(rows[i]["score"] for i in range(1, 20, 2)) < min(rows[i]["score"] for i in range(0, 20, 2)) - 1e-6
 
