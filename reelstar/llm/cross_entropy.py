@@ -178,7 +178,8 @@ def _count(stored: DataFrame, ranges: int, target: DataFrame | None = None) -> D
     if target is None:
         return stored.select(*columns, "_target").groupBy("_block").applyInArrow(_count_block(ranges), schema)
     (key,) = target.columns
-    marked = stored.select("_block", key).join(target.distinct(), key)
+    # Named anew, since Spark can't tell a table's columns from its own in a join with itself.
+    marked = stored.select("_block", key).join(target.distinct(), key).select("_block", key).toDF("_block", key)
     return stored.select(*columns, key).groupBy("_block").cogroup(marked.groupBy("_block")).applyInArrow(_mark_block(ranges, key), schema)
 
 
