@@ -50,13 +50,13 @@ class Model:
     scripts: dict[str, np.ndarray]  # script -> whether each language uses it
 
 
-def train(labelled: DataFrame, per_language: int = 4_000, max_grams: int = 200_000, seed: int = 7) -> Model:
+def train(labelled: DataFrame, per_language: int = 4_000, seed: int = 7) -> Model:
     """Learn from ``text`` and non-null ``lang``.
 
     The classifier is fitted on a sample of about ``per_language`` documents of
     each language (all of them where there are fewer), drawn evenly; their
-    whole texts count. At most ``max_grams`` trigrams are kept, the most
-    frequent ones. Without labelled text the model knows no language.
+    whole texts count, and all their trigrams. Without labelled text the model
+    knows no language.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -75,9 +75,9 @@ def train(labelled: DataFrame, per_language: int = 4_000, max_grams: int = 200_0
             yield pa.RecordBatch.from_pydict({"lang": [lang] * len(grams), "gram": list(grams), "n": list(grams.values())})
 
     counted = sample.mapInArrow(count, "lang string, gram string, n long").groupBy("gram").agg(
-        F.collect_list(F.struct("lang", "n")).alias("by_lang"), F.sum("n").alias("total")
+        F.collect_list(F.struct("lang", "n")).alias("by_lang")
     )
-    rows = counted.orderBy(F.desc("total"), "gram").limit(max_grams).collect()
+    rows = counted.orderBy("gram").collect()  # those of the sample, which is bounded
     languages = sorted(sizes)
     at = {lang: i for i, lang in enumerate(languages)}
     counts = np.zeros((len(rows) + 1, len(languages)))
@@ -175,7 +175,7 @@ def identify(documents: DataFrame, model: Model, text: str = "text", penalty: fl
     added = {"lang_pred": "string", "score": "double", "spans": "array<struct<lang:string,first_word:int,words:int>>"}
     names = [c for c in documents.columns if c not in (text, *added)]
     kept = documents.select(*names, F.col(text).alias("_text"))
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # bounded by max_grams x languages
+    shared = documents.sparkSession.sparkContext.broadcast(model)  # bounded by the sample it was fitted on
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value

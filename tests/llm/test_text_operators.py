@@ -8,8 +8,10 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -144,6 +146,38 @@ def test_near_duplicates_form_classes(spark, odd):
     assert near_duplicates.find_classes(odd.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("own", [6, 11, 17])
+def test_classes_equal_those_of_all_pairs(spark, own):
+    """Texts that share a template, each pair of them also ``own`` words in a row
+    and each text some words more: the template alone is more or less than enough."""
+    template = [f"t{i}" for i in range(100)]
+    texts = {i: [*template, *(f"p{i // 2}w{j}" for j in range(own)), *(f"o{i}w{j}" for j in range(i % 5))] for i in range(240)}
+    shingles = {i: {tuple(t[j : j + 5]) for j in range(len(t) - 4)} for i, t in texts.items()}
+    class_of = {i: i for i in texts}
+    for i, j in combinations(texts, 2):
+        shared = len(shingles[i] & shingles[j])
+        if class_of[i] != class_of[j] and shared >= 0.8 * (len(shingles[i]) + len(shingles[j]) - shared):
+            low, high = sorted((class_of[i], class_of[j]))
+            class_of = {k: low if c == high else c for k, c in class_of.items()}
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicates.find_classes(frame).collect()} == class_of
+
+
+def test_similar_bags_meet_by_their_rarest_elements():
+    """Every similar pair of different classes is found, over several batches."""
+    draw = np.random.default_rng(4)
+    base = draw.integers(0, 4000, (6, 60))
+    bags = [np.unique(np.append(base[i % 6][draw.random(60) < 0.95], draw.integers(0, 4000, draw.integers(6)))).astype(np.int32) for i in range(90)]
+    top = np.arange(90) // 3 * 3
+    batch = pa.RecordBatch.from_pydict({"node": np.arange(90), "top": top, "bag": pa.array(list(bags), pa.list_(pa.int32()))})
+    counts = np.bincount(np.concatenate(bags), minlength=near_duplicates.FREQUENCIES)
+    rows = pa.Table.from_batches(near_duplicates._rarest(counts, 0.8)([batch])).sort_by([("element", "ascending"), ("top", "ascending")])
+    found = {tuple(p.values()) for b in near_duplicates._sharing(0.8)(rows.to_batches(7)) for p in b.to_pylist()}
+    sets = [set(b.tolist()) for b in bags]
+    similar = {(i, j) for i, j in combinations(range(90), 2) if top[i] != top[j] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    assert similar and similar <= found
+
+
 def test_long_chains_form_one_class(spark, scratch):
     chain = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     tops = near_duplicates.components(chain.union(spark.sql("SELECT 900L, 901L")), scratch)
