@@ -54,9 +54,20 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, in the vocabulary that TOKENIZER_DIR holds."""
+    """Token ids of every document, in the vocabulary that TOKENIZER_DIR holds.
+
+    ``docs`` is read from files, whose rows lie in training order. A row's
+    place in them becomes its ``position``, and the result is sorted by it.
+    """
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return byte_bpe.encode(docs.select("doc_id", "lang", "source", "text"), ranks)
+    file = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
+    placed = docs.select("doc_id", "lang", "source", "text", file.alias("file"), F.col("_metadata.row_index").alias("row"))
+    files = 1 + (placed.agg(F.max("file")).first()[0] or 0)
+    # A file's rows stay together and files keep their order, so no range has to
+    # be found by encoding everything twice.
+    encoded = byte_bpe.encode(placed, ranks).repartitionById(files, F.col("file")).sortWithinPartitions("row")
+    position = F.shiftleft(F.col("file").cast("long"), 40) + F.col("row")
+    return encoded.select("doc_id", position.alias("position"), "lang", "source", "ids")
 
 
 STAGES = [
@@ -69,7 +80,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``; the token ids of the mix."""
+    """Apply all stages to the documents of ``sf_dir``; the token ids of the mix, in training order."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     root = scratch_folder(spark, "corpus")
     for i, (_, stage) in enumerate(STAGES):
