@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar import streaming
-from reelstar.plans import checks, clean, dashboard, dimensions, loading, reports
+from reelstar.plans import checks, clean, dashboard, dimensions, history, loading, publishing, reports
 from reelstar.plans.incremental import IncrementalFactLoad
 from reelstar.plans import star as builds
 from reelstar.schemas import SOURCE_TABLES
@@ -21,6 +21,7 @@ from reelstar.session import scratch_folder
 from reelstar.sources import Warehouse, read_sources, source_path
 
 _FACT_SOURCES = ("rental", "inventory", "payment")
+ARRIVAL_LOGS = ("rental_arrival", "payment_arrival")
 
 
 def _sources(spark: SparkSession, source_dir: str, tables=SOURCE_TABLES) -> dict[str, DataFrame]:
@@ -35,6 +36,10 @@ def _star(spark: SparkSession, source_dir: str, *dimensions: str) -> builds.Star
     return builds.star_for_reports(sources, dims)
 
 
+def _arrival_logs(spark: SparkSession, source_dir: str) -> list[DataFrame]:
+    return [spark.read.parquet(source_path(source_dir, t)) for t in ARRIVAL_LOGS]
+
+
 def _fact_only_star(spark: SparkSession, source_dir: str) -> builds.Star:
     """The fact rows with the date dimension only."""
     return _star(spark, source_dir, "dim_date")
@@ -111,6 +116,24 @@ def run_warehouse_sql(
     return reports.run_warehouse_sql(_built_tables(spark, source_dir), statement)
 
 
+def film_stock_outs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of the time each store had no copy of a film left."""
+    s = _sources(spark, source_dir, ("rental", "inventory"))
+    return history.film_stock_outs(s["rental"], s["inventory"])
+
+
+def revenue_as_reported(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's revenue as every later first-of-month report showed it."""
+    s = _sources(spark, source_dir, _FACT_SOURCES)
+    return history.revenue_as_reported(*(s[t] for t in _FACT_SOURCES), *_arrival_logs(spark, source_dir))
+
+
+def publish_wide_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every rental fact with its film and places, published by month as one wide table."""
+    published = publishing.publish_wide_rentals(_built_tables(spark, source_dir), scratch_folder(spark, "published"))
+    return published.drop("rental_month")
+
+
 def store_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and rentals per store and rental day."""
     return reports.store_daily_revenue(_star(spark, source_dir, "dim_store"))
@@ -389,9 +412,6 @@ def upsert_rental_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return snapshot.read()
 
 
-ARRIVAL_LOGS = ("rental_arrival", "payment_arrival")
-
-
 def incremental_fact_load(spark: SparkSession, source_dir: str, runs: int = 4) -> DataFrame:
     """Load the fact as a backlog in ``runs`` runs split by arrival time, then read it.
 
@@ -399,7 +419,7 @@ def incremental_fact_load(spark: SparkSession, source_dir: str, runs: int = 4) -
     arrival of a payment; the last run takes everything left.
     """
     s = _sources(spark, source_dir, _FACT_SOURCES)
-    rental_log, payment_log = (spark.read.parquet(source_path(source_dir, t)) for t in ARRIVAL_LOGS)
+    rental_log, payment_log = _arrival_logs(spark, source_dir)
     load = IncrementalFactLoad(spark, scratch_folder(spark, "incremental_fact"))
     span = payment_log.agg(F.min("arrived_at").alias("lo"), F.max("arrived_at").alias("hi")).first()
     cuts: list[str | None] = []

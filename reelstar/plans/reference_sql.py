@@ -4,7 +4,7 @@ Each statement restates one query's result in plain SQL, in the most direct
 form (join first, group after, global row_number for keys), independent of
 how the Spark plans compute it. Tests run both and compare. Queries whose
 result is approximate, or has keys whose values are left open, have none.
-The views are the eleven source tables under their own names.
+The views are the eleven source tables and the two arrival logs under their own names.
 """
 
 from __future__ import annotations
@@ -439,6 +439,81 @@ GROUP BY dc.customer_key, dc.full_name, dc.city, dc.country
 ORDER BY revenue DESC NULLS LAST, dc.customer_key
 """
 
+FILM_STOCK_OUTS = """
+WITH cur AS (
+    SELECT inventory_id, epoch_us(rental_date) AS s, epoch_us(return_date) AS r FROM rental
+    QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1
+),
+period AS (SELECT min(s) AS first, max(s) AS last, max(s) - min(s) AS length FROM cur),
+outs AS (
+    SELECT c.inventory_id, c.s,
+           least(coalesce(c.r, p.last), p.last,
+                 coalesce((SELECT min(n.s) FROM cur n WHERE n.inventory_id = c.inventory_id AND n.s > c.s), p.last)) AS e
+    FROM cur c, period p WHERE c.s IS NOT NULL AND (c.r IS NULL OR c.r >= c.s)
+),
+placed AS (SELECT store_id, film_id, o.* FROM outs o JOIN inventory USING (inventory_id) WHERE e > s),
+times AS (SELECT DISTINCT store_id, film_id, unnest([s, e]) AS t FROM placed),
+spans AS (SELECT *, lead(t) OVER (PARTITION BY store_id, film_id ORDER BY t) AS u FROM times),
+used AS (
+    SELECT store_id, film_id, t, u, count(DISTINCT inventory_id) AS n
+    FROM spans JOIN placed USING (store_id, film_id) WHERE s <= t AND e >= u GROUP BY ALL
+),
+stock AS (SELECT store_id, film_id, count(*) AS copies FROM inventory GROUP BY ALL)
+SELECT store_id, film_id, copies,
+       CASE WHEN length > 0 THEN coalesce(sum(n * (u - t)), 0) / (copies * length) END AS out_share,
+       CASE WHEN length > 0 THEN coalesce(sum(u - t) FILTER (n = copies), 0) / length END AS sold_out_share
+FROM stock LEFT JOIN used USING (store_id, film_id), period
+GROUP BY store_id, film_id, copies, length
+"""
+
+PUBLISH_WIDE_RENTALS = STAR_CTES + """,
+films AS (
+    SELECT film_key, min(title) AS title, list_sort(list(DISTINCT category)) AS categories
+    FROM dim_film GROUP BY film_key
+)
+SELECT f.rental_key, d.full_date, f.amount, f.film_key, m.title, m.categories,
+       f.store_key, s.city AS store_city, s.state AS store_state, s.country AS store_country,
+       f.customer_key, c.city AS customer_city, c.state AS customer_state, c.country AS customer_country
+FROM fact f
+JOIN dim_date d USING (date_key)
+LEFT JOIN films m ON m.film_key = f.film_key
+LEFT JOIN dim_store s ON s.store_key = f.store_key
+LEFT JOIN dim_client c ON c.customer_key = f.customer_key
+"""
+
+REVENUE_AS_REPORTED = """
+WITH versions AS (
+    SELECT DISTINCT r.*, coalesce(a.arrived_at, r.last_update) AS arrived
+    FROM rental r LEFT JOIN rental_arrival a ON a.rental_id = r.rental_id AND a.last_update = r.last_update
+),
+paid AS (
+    SELECT p.*, coalesce(a.arrived_at, p.last_update) AS arrived
+    FROM payment p LEFT JOIN payment_arrival a USING (payment_id)
+),
+span AS (SELECT min(arrived) AS a, max(arrived) AS z FROM (SELECT arrived FROM versions UNION ALL SELECT arrived FROM paid)),
+dates AS (
+    SELECT CAST(unnest(generate_series(date_trunc('month', a), date_trunc('month', z) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS DATE) AS report_date
+    FROM span
+),
+known AS (
+    SELECT report_date, v.* FROM dates JOIN versions v ON v.arrived < report_date
+    QUALIFY row_number() OVER (PARTITION BY report_date, rental_id ORDER BY last_update DESC) = 1
+),
+reports AS (
+    SELECT k.report_date, CAST(date_trunc('month', k.rental_date) AS DATE) AS rental_month,
+           CAST(sum(p.amount) AS DECIMAL(22,2)) AS revenue, count(*) AS rentals
+    FROM known k
+    JOIN paid p ON p.rental_id = k.rental_id AND p.arrived < k.report_date
+    JOIN inventory i ON i.inventory_id = k.inventory_id
+    WHERE k.customer_id IS NOT NULL AND i.film_id IS NOT NULL AND i.store_id IS NOT NULL AND k.rental_date IS NOT NULL
+    GROUP BY ALL
+)
+SELECT n.report_date, n.rental_month, n.revenue, n.rentals,
+       CAST(coalesce(n.revenue, 0) - coalesce(b.revenue, 0) AS DECIMAL(23,2)) AS revenue_change
+FROM reports n LEFT JOIN reports b
+  ON b.rental_month = n.rental_month AND b.report_date = n.report_date - INTERVAL 1 MONTH
+"""
+
 QUERIES: dict[str, str] = {
     "kpis": KPIS,
     "format_kpis": FORMAT_KPIS,
@@ -486,6 +561,9 @@ QUERIES: dict[str, str] = {
     "stream_kpis": KPIS,
     "store_daily_revenue": STORE_DAILY_REVENUE,
     "customer_retention": CUSTOMER_RETENTION,
+    "film_stock_outs": FILM_STOCK_OUTS,
+    "publish_wide_rentals": PUBLISH_WIDE_RENTALS,
+    "revenue_as_reported": REVENUE_AS_REPORTED,
     "run_warehouse_sql": CATEGORIES_BY_COUNTRY,
     "customer_lifetime_value": CUSTOMER_LIFETIME_VALUE,
 }

@@ -31,7 +31,7 @@ def canon(rows):
 def tables(request, data_dir):
     folder = str(data_dir / request.param)
     con = duckdb.connect()
-    for t in SOURCE_TABLES:
+    for t in (*SOURCE_TABLES, *jobs.ARRIVAL_LOGS):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return folder, con
 
