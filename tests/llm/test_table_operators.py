@@ -69,6 +69,23 @@ def test_nearest_vectors_match_brute_force(spark):
     assert vector_search.nearest(frame.limit(0), lambda id: id % 20 == 0).count() == 0
 
 
+def test_the_index_finds_most_neighbours_over_several_blocks(spark, monkeypatch):
+    """Few rows of each block are ranked again, so the index itself has to be right."""
+    monkeypatch.setattr(vector_search, "ROWS_PER_BLOCK", 700)
+    monkeypatch.setattr(vector_search, "QUERIES_PER_BLOCK", 60)
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(50, 24))[draw.integers(0, 50, 2500)] + draw.normal(scale=0.4, size=(2500, 24))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    rows = vector_search.nearest(frame, lambda id: id % 20 == 0, k=10, share=0.15, least=20).collect()
+    hits = 0
+    for q in range(0, 2500, 20):
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        hits += len(set(np.argsort(-scores)[:10].tolist()) & {r["vec_id"] for r in rows if r["query_id"] == q})
+    assert len(rows) == 1250 and hits >= 0.9 * len(rows)
+
+
 def test_differencing_balances_and_reports_where_shards_went():
     loads = [[n, 0, 0] for n in (9, 8, 7, 6, 5, 4, 3, 3)]
     joined, went = shards.difference(loads)
