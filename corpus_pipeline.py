@@ -60,14 +60,18 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     place in them becomes its ``position``, and the result is sorted by it.
     """
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    file = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int")
+    file = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("int")
+    file = F.coalesce(file, F.lit(0))  # a single file may have any name
     placed = docs.select("doc_id", "lang", "source", "text", file.alias("file"), F.col("_metadata.row_index").alias("row"))
     files = 1 + (placed.agg(F.max("file")).first()[0] or 0)
-    # A file's rows stay together and files keep their order, so no range has to
-    # be found by encoding everything twice.
-    encoded = byte_bpe.encode(placed, ranks).repartitionById(files, F.col("file")).sortWithinPartitions("row")
+    # A file's rows stay together and files keep their order, so no range has to be
+    # found by encoding everything twice. Ids below 65,536 take two bytes on the way.
+    half = F.lit(2**15)
+    encoded = byte_bpe.encode(placed, ranks).withColumn("ids", F.transform("ids", lambda i: (i - half).cast("short")))
+    ordered = encoded.repartitionById(files, F.col("file")).sortWithinPartitions("row")
     position = F.shiftleft(F.col("file").cast("long"), 40) + F.col("row")
-    return encoded.select("doc_id", position.alias("position"), "lang", "source", "ids")
+    ids = F.transform("ids", lambda i: i.cast("int") + half)
+    return ordered.select("doc_id", position.alias("position"), "lang", "source", ids.alias("ids"))
 
 
 STAGES = [
