@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 import corpus_pipeline
-from reelstar.llm import curriculum
+from reelstar.llm import byte_bpe, curriculum
 
 
 def rewritten(spark, docs, path):
@@ -42,6 +44,8 @@ def test_tokens_come_in_training_order(spark, scratch):
     tokens = rewritten(spark, corpus_pipeline.encode_tokens(spark, docs, ""), f"{scratch}/tokens")
     found = tokens.orderBy("position").collect()
     assert [r["doc_id"] * 37 % 500 for r in found] == list(range(500))
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    assert all(bytes(r["decoded"]).decode() == f"text {r['doc_id']}" for r in byte_bpe.decode(tokens, ranks).collect())
     # The files that are written lie in this order too.
     by_place = tokens.orderBy("_metadata.file_name", "_metadata.row_index").collect()
     assert by_place == found
