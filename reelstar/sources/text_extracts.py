@@ -123,20 +123,20 @@ def load_text_extracts(
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each table and column: rows, filled rows and number of different values."""
+    """For each table and column: rows, filled rows and number of different values.
+
+    Each column is grouped by itself, so a task holds the values of one column
+    at a time, and only these are moved.
+    """
     profiles = None
     for table, df in tables.items():
-        counts = df.agg(
-            F.count(F.lit(1)).alias("rows"),
-            *[F.struct(F.count(c).alias("filled"), F.count_distinct(c).alias("distinct")).alias(f"_{c}") for c in df.columns],
-        )
-        columns = F.array(*[F.struct(F.lit(c).alias("name"), F.col(f"_{c}").alias("counts")) for c in df.columns])
-        profile = counts.select("rows", F.explode(columns).alias("column")).select(
-            F.lit(table).alias("table_name"),
-            F.col("column.name").alias("column_name"),
-            "rows",
-            F.col("column.counts.filled").alias("filled_rows"),
-            F.col("column.counts.distinct").alias("distinct_values"),
-        )
-        profiles = profile if profiles is None else profiles.unionByName(profile)
+        for column in df.columns:
+            value = F.col(f"`{column}`")
+            values = df.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+            profile = values.agg(
+                F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+                F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("rows"))), F.lit(0)).alias("filled_rows"),
+                F.count("value").alias("distinct_values"),
+            ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*")
+            profiles = profile if profiles is None else profiles.unionByName(profile)
     return profiles

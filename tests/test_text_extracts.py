@@ -78,3 +78,10 @@ def test_profile_counts_rows_filled_rows_and_values(spark):
     table = spark.createDataFrame([(1, "a"), (1, "A"), (2, None), (2, "")], "id long, name string")
     rows = sorted(map(tuple, profile_columns({"t": table}).collect()))
     assert rows == [("t", "id", 4, 4, 2), ("t", "name", 4, 3, 3)]
+
+
+def test_a_profile_moves_one_column_at_a_time(spark):
+    table = spark.createDataFrame([(1, "a"), (2, "b")], "id long, name string")
+    plan = profile_columns({"t": table})._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan  # which holds a copy of the whole row for each column
+    assert profile_columns({"t": table.limit(0)}).where("rows = 0 AND filled_rows = 0 AND distinct_values = 0").count() == 2
