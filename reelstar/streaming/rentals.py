@@ -1,8 +1,10 @@
 """Structured Streaming jobs over the rental and payment files as they land.
 
 A table is read where it lies, be it one file or a folder to which files are
-added. Files are picked up in arrival order, ``max_files`` per micro-batch. Each
-micro-batch is merged through ``foreachBatch`` into tables that grow by whole
+added. Files are picked up in arrival order, ``max_files`` per micro-batch. A
+micro-batch is compared with all that came before it, so by default a backlog is
+taken in a few large ones (``BACKLOG_BATCHES``), however many files it has: the
+work then grows with the data, not with its square. Each micro-batch is merged through ``foreachBatch`` into tables that grow by whole
 loads (:class:`reelstar.sources.LoadedTables`):
 
 * the rental change stream is upserted into a current-state snapshot
@@ -30,13 +32,21 @@ from reelstar.schemas import SOURCE_SCHEMAS
 from reelstar.sources.tables import conform
 
 
-def change_stream(spark: SparkSession, path: str, table: str, max_files: int = 1) -> DataFrame:
+# Micro-batches for the files that are there when a stream starts.
+BACKLOG_BATCHES = 4
+
+
+def change_stream(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
     """A stream of the Parquet file or files of one source table, conformed to its schema.
 
     The file schema is taken from the files already there (only their
-    footers are read), then checked and cast like a batch read.
+    footers are read), then checked and cast like a batch read. Without
+    ``max_files``, they are split into ``BACKLOG_BATCHES`` micro-batches.
     """
-    schema = spark.read.parquet(path).schema
+    there = spark.read.parquet(path)
+    schema = there.schema
+    if max_files is None:
+        max_files = max(1, -(-len(there.inputFiles()) // BACKLOG_BATCHES))
     # Streams refuse the plain path of a file, but take a pattern that only it fits.
     folder, name = path.rstrip("/").rsplit("/", 1)
     stream = (
@@ -72,7 +82,7 @@ def stream_fact_load(
     payment_path: str,
     inventory: DataFrame,
     root: str,
-    max_files: int = 1,
+    max_files: int | None = None,
 ) -> IncrementalFactLoad:
     """Stream rentals and payments into the fact until all their files are read.
 

@@ -16,6 +16,7 @@ from reelstar.plans.incremental import IncrementalFactLoad
 from reelstar.schemas import SOURCE_SCHEMAS
 from reelstar.sources import LoadedTables, read_sources
 from reelstar.streaming import stream_fact_load, stream_rental_snapshot
+from reelstar.streaming.rentals import BACKLOG_BATCHES
 
 COLS = ["customer_key", "film_key", "store_key", "date_key", "amount"]
 
@@ -215,3 +216,13 @@ def test_streams_read_the_source_files_where_they_lie(spark, scratch, data_dir):
     src = read_sources(spark, folder)
     load = stream_fact_load(spark, f"{folder}/rental.parquet", f"{folder}/payment.parquet", src["inventory"], scratch)
     assert same(load.fact().select(*COLS), batch_fact(src))
+
+
+def test_a_backlog_of_many_files_takes_few_micro_batches(spark, scratch):
+    src = staggered(spark)
+    rentals = _landing(spark, src["rental"], f"{scratch}/r", 9)
+    payments = _landing(spark, src["payment"], f"{scratch}/p", 5)
+    assert len(spark.read.parquet(rentals).inputFiles()) > BACKLOG_BATCHES
+    load = stream_fact_load(spark, rentals, payments, src["inventory"], f"{scratch}/run")
+    assert 1 < len(load.tables.loads().complete) <= BACKLOG_BATCHES
+    assert same(load.fact().select(*COLS), batch_fact(src))
