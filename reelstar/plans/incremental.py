@@ -53,6 +53,7 @@ from reelstar.functions import day_of, mean_of
 from reelstar.operators import latest_versions, number_large
 from reelstar.plans.star import date_dimension, keep_condition
 from reelstar.schemas import MONEY, SOURCE_SCHEMAS, WAREHOUSE
+from reelstar.sources.tables import run_concurrently
 from reelstar.sources.warehouse import LoadedTables, Loads, new_load
 
 WALL_CLOCK = SOURCE_SCHEMAS["rental"]["last_update"].dataType
@@ -66,6 +67,15 @@ def _struct(*cols) -> StructType:
     return StructType([StructField(n, t) for n, t in cols])
 
 
+# What a fact entry adds to the totals, and takes off them when it is replaced.
+FACT_VALUES = (
+    ("customer_key", LongType()),
+    ("film_key", LongType()),
+    ("store_key", LongType()),
+    ("full_date", DateType()),
+    ("amount", MONEY),
+)
+
 STATE_TABLES: dict[str, StructType] = {
     "rental_versions": _struct(
         *[(f.name, f.dataType) for f in SOURCE_SCHEMAS["rental"].fields], ("arrived_at", WALL_CLOCK)
@@ -87,6 +97,7 @@ STATE_TABLES: dict[str, StructType] = {
         ("store_key", LongType()),
         ("full_date", DateType()),
         ("amount", MONEY),
+        ("replaced", _struct(*FACT_VALUES)),
     ),
     "rental_days": _struct(("full_date", DateType())),
     "daily_changes": _struct(
@@ -124,6 +135,15 @@ def with_arrivals(
     return timed if since is None else timed.where(F.col("arrived_at") >= since)
 
 
+def _latest(rows: DataFrame, key: str, version: str) -> DataFrame:
+    """The latest version of each ``key`` in a table where few rows share one.
+
+    The rows are moved as they are: summed up beforehand they would hardly be
+    fewer, but twice as wide, as each value then travels with its version.
+    """
+    return latest_versions(rows.repartition(key), key, version)
+
+
 class IncrementalFactLoad:
     """State and steps of an incrementally loaded rental fact under ``root``.
 
@@ -146,8 +166,8 @@ class IncrementalFactLoad:
 
     def current_entries(self, loads: Loads | None = None) -> DataFrame:
         """The latest entry of each payment that is present: the fact rows, unkeyed."""
-        entries = self.tables.read("fact_entries", loads)
-        return latest_versions(entries, "payment_id", "load_seq").where(F.col("present"))
+        entries = self.tables.read("fact_entries", loads).drop("replaced")
+        return _latest(entries, "payment_id", "load_seq").where(F.col("present"))
 
     def fact(self) -> DataFrame:
         """The fact rows with date keys and rental keys 1..N.
@@ -251,7 +271,10 @@ class IncrementalFactLoad:
         reducers = {
             "rental_versions": lambda df: latest_versions(df, "rental_id", "last_update"),
             "payments": lambda df: latest_versions(df, "payment_id", "last_update"),
-            "fact_entries": lambda df: latest_versions(df, "payment_id", "load_seq"),
+            # What an entry replaced is in the sums by now.
+            "fact_entries": lambda df: _latest(df.drop("replaced"), "payment_id", "load_seq").withColumn(
+                "replaced", F.lit(None)
+            ),
             "rental_days": lambda df: df.distinct(),
             "daily_changes": summed(["full_date"], ["revenue", "amounts", "rentals"]),
             "total_changes": summed([], ["revenue", "amounts", "rentals"]),
@@ -328,25 +351,39 @@ class IncrementalFactLoad:
             written[table] = t.write(load, table, df)
             return t.read_load(load, table)
 
-        arrived = write("rental_versions", new_rentals)
-        paid = write("payments", new_payments)
+        taken = run_concurrently(
+            {
+                "rental_versions": lambda: write("rental_versions", new_rentals),
+                "payments": lambda: write("payments", new_payments),
+            }
+        )
+        arrived, paid = taken["rental_versions"], taken["payments"]
 
         # Payments to resolve: the new ones, and the earlier ones whose rental changed.
-        changed = arrived.select("rental_id").distinct()
-        earlier = t.read("payments", loads).join(changed, "rental_id", "left_semi")
-        affected = latest_versions(earlier.unionByName(paid), "payment_id", "last_update")
-        needed = affected.select("rental_id").where(F.col("rental_id").isNotNull()).distinct()
-        versions = t.read("rental_versions", loads).unionByName(arrived)
-        current = latest_versions(
-            versions.join(needed, "rental_id", "left_semi").select(
-                "rental_id", "rental_date", "customer_id", "inventory_id", "last_update"
-            ),
+        earlier = t.read("payments", loads).join(arrived.select("rental_id"), "rental_id", "left_semi")
+        affected = _latest(
+            earlier.unionByName(paid).drop("arrived_at"), "payment_id", "last_update"
+        ).drop("last_update")
+        current = _latest(
+            t.read("rental_versions", loads)
+            .unionByName(arrived)
+            .select("rental_id", "rental_date", "customer_id", "inventory_id", "last_update"),
             "rental_id",
             "last_update",
         ).drop("last_update")
         copies = inventory.select("inventory_id", "film_id", "store_id", F.lit(True).alias("_copy"))
+        value_cols = [name for name, _ in FACT_VALUES]
+        before = (
+            _latest(
+                t.read("fact_entries", loads).select("payment_id", "load_seq", "present", *value_cols),
+                "payment_id",
+                "load_seq",
+            )
+            .where(F.col("present"))
+            .select("payment_id", F.struct(*value_cols).alias("replaced"))
+        )
         resolved = (
-            affected.drop("last_update")
+            affected.join(before, "payment_id", "left")
             # A payment without a known rental gets an absent entry, which takes
             # an earlier one off if the payment was moved.
             .join(current, "rental_id", "left")
@@ -365,59 +402,50 @@ class IncrementalFactLoad:
                 F.when(present, F.col("store_id")).alias("store_key"),
                 F.when(present, day_of("rental_date")).alias("full_date"),
                 F.when(present, F.col("amount")).alias("amount"),
+                "replaced",
             ),
         )
 
         # Signed changes: the earlier present entry of each resolved payment
         # comes off, its new present entry goes on.
-        # Narrow to the resolved payments before settling, so only their
-        # entries are shuffled, not the whole history.
-        before = latest_versions(
-            t.read("fact_entries", loads).join(entries.select("payment_id"), "payment_id", "left_semi"),
-            "payment_id",
-            "load_seq",
-        ).where(F.col("present"))
-        value_cols = ["full_date", "amount", "customer_key", "film_key", "store_key"]
-        changes = before.select(*value_cols, F.lit(-1).alias("sign")).unionByName(
-            entries.where(F.col("present")).select(*value_cols, F.lit(1).alias("sign"))
-        )
-        signed_amount = (F.col("sign") * F.col("amount")).cast(REVENUE)
-        signed_amounts = F.col("sign") * F.col("amount").isNotNull().cast("long")
-        signed_rows = F.col("sign").cast("long")
-        write(
-            "daily_changes",
-            changes.groupBy("full_date").agg(
-                F.sum(signed_amount).alias("revenue"),
-                F.sum(signed_amounts).alias("amounts"),
-                F.sum(signed_rows).alias("rentals"),
-            ),
-        )
-        write(
-            "total_changes",
-            changes.agg(
-                F.sum(signed_amount).alias("revenue"),
-                F.sum(signed_amounts).alias("amounts"),
-                F.sum(signed_rows).alias("rentals"),
-            ),
+        changes = (
+            entries.where(F.col("replaced").isNotNull())
+            .select("replaced.*", F.lit(-1).alias("sign"))
+            .unionByName(entries.where(F.col("present")).select(*value_cols, F.lit(1).alias("sign")))
         )
-        for kind in KINDS:
-            write(
-                f"{kind}_key_changes",
-                changes.groupBy(F.col(f"{kind}_key").alias("key"))
-                .agg(F.sum(signed_rows).alias("rows"))
-                .where(F.col("rows") != 0),
-            )
-        write(
-            "rental_days",
+        sums = [
+            F.sum((F.col("sign") * F.col("amount")).cast(REVENUE)).alias("revenue"),
+            F.sum(F.col("sign") * F.col("amount").isNotNull().cast("long")).alias("amounts"),
+            F.sum(F.col("sign").cast("long")).alias("rentals"),
+        ]
+        new_days = (
             arrived.select(day_of("rental_date").alias("full_date"))
             .where(F.col("full_date").isNotNull())
             .distinct()
-            .join(t.read("rental_days", loads), "full_date", "left_anti"),
+            .join(t.read("rental_days", loads), "full_date", "left_anti")
+        )
+
+        def key_changes(kind: str) -> DataFrame:
+            rows = changes.groupBy(F.col(f"{kind}_key").alias("key")).agg(sums[-1].alias("rows"))
+            return rows.where(F.col("rows") != 0)
+
+        run_concurrently(
+            {
+                "daily_changes": lambda: write("daily_changes", changes.groupBy("full_date").agg(*sums)),
+                "total_changes": lambda: write("total_changes", changes.agg(*sums)),
+                "rental_days": lambda: write("rental_days", new_days),
+                **{k: (lambda k=k: write(f"{k}_key_changes", key_changes(k))) for k in KINDS},
+            }
+        )
+        reached = run_concurrently(
+            {
+                table: (lambda rows=rows: rows.agg(F.max("arrived_at")).first()[0])
+                for table, rows in (("rental_versions", arrived), ("payments", paid))
+            }
         )
-        for table, rows in (("rental_versions", arrived), ("payments", paid)):
-            reached = rows.agg(F.max("arrived_at")).first()[0]
-            if reached is not None:
-                note[table] = max(str(reached), note.get(table, ""))
+        for table, at in reached.items():
+            if at is not None:
+                note[table] = max(str(at), note.get(table, ""))
         t.record(load, written, note={**note, "seq": seq})
         if self.fold_every and len(loads.complete) + 1 >= self.fold_every:
             self.fold()
