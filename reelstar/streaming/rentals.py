@@ -56,7 +56,7 @@ def change_stream(spark: SparkSession, path: str, table: str, max_files: int | N
 
 
 def stream_rental_snapshot(
-    spark: SparkSession, rental_path: str, root: str, max_files: int = 1
+    spark: SparkSession, rental_path: str, root: str, max_files: int | None = None
 ) -> DataFrame:
     """Stream the rental changes into a current-state snapshot; return the snapshot."""
     snapshot = RentalSnapshot(spark, f"{root}/snapshot")

@@ -13,6 +13,7 @@ import rental_fixture
 from reelstar.plans import reports
 from reelstar.plans import star as builds
 from reelstar.plans.incremental import IncrementalFactLoad
+from reelstar.plans.loading import RentalSnapshot
 from reelstar.schemas import SOURCE_SCHEMAS
 from reelstar.sources import LoadedTables, read_sources
 from reelstar.streaming import stream_fact_load, stream_rental_snapshot
@@ -229,3 +230,12 @@ def test_a_backlog_of_many_files_takes_few_micro_batches(spark, scratch):
     assert same(load.fact().select(*COLS), batch_fact(src))
     assert same(load.kpis(), reports.kpis(star))
     assert same(load.revenue_by_day(), reports.revenue_by_day(star))
+
+
+def test_a_snapshot_of_many_files_takes_few_merges(spark, scratch):
+    src = staggered(spark)
+    rentals = _landing(spark, src["rental"].orderBy(F.col("last_update").desc()), f"{scratch}/r", 9)
+    snapshot = stream_rental_snapshot(spark, rentals, f"{scratch}/run")
+    assert same(snapshot, builds.current_rentals(src["rental"]).select(*SOURCE_SCHEMAS["rental"].fieldNames()))
+    merges = RentalSnapshot(spark, f"{scratch}/run/snapshot").store.loads().complete
+    assert 1 < len(merges) <= BACKLOG_BATCHES
