@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstar import streaming
-from reelstar.plans import checks, clean, dashboard, dimensions, history, loading, publishing, reports
+from reelstar.plans import checks, clean, dashboard, dimensions, history, incremental, loading, publishing, reports
 from reelstar.plans.incremental import IncrementalFactLoad
 from reelstar.plans import star as builds
 from reelstar.schemas import SOURCE_TABLES
@@ -420,14 +420,21 @@ def incremental_fact_load(spark: SparkSession, source_dir: str, runs: int = 4) -
     """
     s = _sources(spark, source_dir, _FACT_SOURCES)
     rental_log, payment_log = _arrival_logs(spark, source_dir)
-    load = IncrementalFactLoad(spark, scratch_folder(spark, "incremental_fact"))
+    root = scratch_folder(spark, "incremental_fact")
+    rental = incremental.land(
+        s["rental"].select(*incremental.RENTAL_COLUMNS), rental_log, incremental.RENTAL_VERSION, f"{root}/landed/rental"
+    )
+    payment = incremental.land(
+        s["payment"].select(*incremental.PAYMENT_COLUMNS), payment_log, ["payment_id"], f"{root}/landed/payment"
+    )
+    load = IncrementalFactLoad(spark, f"{root}/state")
     span = payment_log.agg(F.min("arrived_at").alias("lo"), F.max("arrived_at").alias("hi")).first()
     cuts: list[str | None] = []
     if span.lo is not None:
         step = (span.hi - span.lo) / runs
         cuts = [str(span.lo + step * i) for i in range(1, runs)]
     for up_to in [*cuts, None]:
-        load.run(s["rental"], s["payment"], s["inventory"], rental_log, payment_log, up_to)
+        load.run(rental, payment, s["inventory"], up_to=up_to)
     return load.fact()
 
 

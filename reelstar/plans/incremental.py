@@ -53,12 +53,13 @@ from reelstar.functions import day_of, mean_of
 from reelstar.operators import latest_versions, number_large
 from reelstar.plans.star import date_dimension, keep_condition
 from reelstar.schemas import MONEY, SOURCE_SCHEMAS, WAREHOUSE
-from reelstar.sources.tables import run_concurrently
+from reelstar.sources.tables import run_concurrently, write_snapshot
 from reelstar.sources.warehouse import LoadedTables, Loads, new_load
 
 WALL_CLOCK = SOURCE_SCHEMAS["rental"]["last_update"].dataType
 PAYMENT_COLUMNS = ["payment_id", "rental_id", "amount", "last_update"]
 RENTAL_COLUMNS = SOURCE_SCHEMAS["rental"].fieldNames()
+RENTAL_VERSION = ["rental_id", "last_update"]
 KINDS = ("customer", "film", "store")
 REVENUE = DecimalType(22, 2)
 
@@ -121,10 +122,12 @@ def with_arrivals(
     """``rows`` with ``arrived_at``: the log's time for their ``keys``, or their
     last_update if it has none. ``since`` leaves out what arrived before.
 
-    Only the log's recent part is read then.
+    Only the log's recent part is read then. Rows that have ``arrived_at`` keep it.
     """
     rows = rows.where(F.col("last_update").isNotNull())
-    if log is None:
+    if "arrived_at" in rows.columns:
+        timed = rows
+    elif log is None:
         timed = rows.withColumn("arrived_at", F.col("last_update"))
     else:
         recent = log if since is None else log.where(F.col("arrived_at") >= since)
@@ -144,6 +147,17 @@ def _latest(rows: DataFrame, key: str, version: str) -> DataFrame:
     return latest_versions(rows.repartition(key), key, version)
 
 
+def land(rows: DataFrame, log: DataFrame | None, keys: list[str], path: str) -> DataFrame:
+    """``rows`` with their ``arrived_at``, looked up once and written to ``path``.
+
+    For rows that several runs go through: each run would otherwise match all
+    of them with the log again to find the few that are new.
+    """
+    landed = with_arrivals(rows, log, keys)
+    write_snapshot(landed, path)
+    return rows.sparkSession.read.schema(landed.schema).parquet(path)
+
+
 class IncrementalFactLoad:
     """State and steps of an incrementally loaded rental fact under ``root``.
 
@@ -304,8 +318,9 @@ class IncrementalFactLoad:
         """Load what arrived in ``rental`` and ``payment`` since the last run.
 
         The arrival logs hold ``arrived_at`` by rental_id and last_update, and by
-        payment_id. ``up_to`` (a timestamp string) takes only what arrived until
-        then, for loading a backlog in several runs.
+        payment_id; rows that have been through :func:`land` need none. ``up_to``
+        (a timestamp string) takes only what arrived until then, for loading a
+        backlog in several runs.
         """
         loads = self.tables.loads()
         note = loads.last_note()
@@ -320,14 +335,17 @@ class IncrementalFactLoad:
                 since = F.lit(reached).cast("timestamp_ntz")
                 held = self.tables.read(table, loads).where(F.col("arrived_at") == since)
                 ids = list(dict.fromkeys([*keys, "last_update"]))
-                new = with_arrivals(rows, log, keys, since).join(held.select(*ids), ids, "left_anti")
+                recent = with_arrivals(rows, log, keys, since)
+                tied = recent.where(F.col("arrived_at") == since).join(held.select(*ids), ids, "left_anti")
+                new = recent.where(F.col("arrived_at") > since).unionByName(tied)
             return new if up_to is None else new.where(F.col("arrived_at") <= F.lit(up_to).cast("timestamp_ntz"))
 
+        def columns(rows: DataFrame, names: list[str]) -> DataFrame:
+            return rows.select(*names, *[c for c in rows.columns if c == "arrived_at"])
+
         self.apply(
-            arrived(
-                rental.select(*RENTAL_COLUMNS), rental_arrival, ["rental_id", "last_update"], "rental_versions"
-            ),
-            arrived(payment.select(*PAYMENT_COLUMNS), payment_arrival, ["payment_id"], "payments"),
+            arrived(columns(rental, RENTAL_COLUMNS), rental_arrival, RENTAL_VERSION, "rental_versions"),
+            arrived(columns(payment, PAYMENT_COLUMNS), payment_arrival, ["payment_id"], "payments"),
             inventory,
             loads,
         )

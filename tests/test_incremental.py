@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import rental_fixture
 from reelstar.plans import reports
 from reelstar.plans import star as builds
-from reelstar.plans.incremental import IncrementalFactLoad
+from reelstar.plans.incremental import RENTAL_VERSION, IncrementalFactLoad, land
 from reelstar.plans.loading import RentalSnapshot
 from reelstar.schemas import SOURCE_SCHEMAS
 from reelstar.sources import LoadedTables, read_sources
@@ -239,3 +239,16 @@ def test_a_snapshot_of_many_files_takes_few_merges(spark, scratch):
     assert same(snapshot, builds.current_rentals(src["rental"]).select(*SOURCE_SCHEMAS["rental"].fieldNames()))
     merges = RentalSnapshot(spark, f"{scratch}/run/snapshot").store.loads().complete
     assert 1 < len(merges) <= BACKLOG_BATCHES
+
+
+def test_runs_over_landed_rows_need_no_log(spark, scratch):
+    src = staggered(spark)
+    logs = arrival_logs(spark, src, {"p2": 60, "r3": 50, "r1": 5})
+    rental = land(src["rental"], logs[0], RENTAL_VERSION, f"{scratch}/rental")
+    payment = land(src["payment"], logs[1], ["payment_id"], f"{scratch}/payment")
+    landed, logged = (IncrementalFactLoad(spark, f"{scratch}/{name}") for name in ("landed", "logged"))
+    for up_to in ["2007-01-20", None]:
+        landed.run(rental, payment, src["inventory"], up_to=up_to)
+        logged.run(src["rental"], src["payment"], src["inventory"], *logs, up_to=up_to)
+        assert same(landed.fact(), logged.fact())
+    assert same(landed.fact().select(*COLS), batch_fact(src))
