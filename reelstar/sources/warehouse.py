@@ -92,7 +92,8 @@ class LoadedTables:
         """The rows of ``table`` in all complete loads, or in the given ones."""
         names = (loads or self.loads()).of(table)
         if not names:
-            return self.spark.createDataFrame([], self.schemas[table])
+            # The limit tells Spark that there are no rows, so it leaves out joins with them.
+            return self.spark.createDataFrame([], self.schemas[table]).limit(0)
         return self.spark.read.schema(self.schemas[table]).parquet(*[self.path(load, table) for load in names])
 
     def read_load(self, load: str, table: str) -> DataFrame:
@@ -110,7 +111,9 @@ class LoadedTables:
         entries = [(now + i, load, table, count, None, None) for i, (table, count) in enumerate(rows.items())]
         if complete:
             entries.append((now + len(entries), load, None, None, replaces, json.dumps(note or {})))
-        self.spark.createDataFrame(entries, LOADS).coalesce(1).write.mode("append").json(f"{self.root}/loads")
+        # As literals, the few rows need no Python worker, which takes longer to start than they to write.
+        literals = F.array(*[F.struct(*map(F.lit, entry)).cast(f"struct<{LOADS}>") for entry in entries])
+        self.spark.range(1).select(F.inline(literals)).coalesce(1).write.mode("append").json(f"{self.root}/loads")
 
     def append(self, table: str, df: DataFrame, label: str = "load") -> int:
         """Add rows to one table as a load of their own."""

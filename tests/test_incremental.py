@@ -252,3 +252,27 @@ def test_runs_over_landed_rows_need_no_log(spark, scratch):
         logged.run(src["rental"], src["payment"], src["inventory"], *logs, up_to=up_to)
         assert same(landed.fact(), logged.fact())
     assert same(landed.fact().select(*COLS), batch_fact(src))
+
+
+def test_payments_ahead_of_their_rentals_are_spread_over_tasks(spark, scratch):
+    src = rental_fixture.sources(spark)
+    day = F.lit("2007-01-01").cast("timestamp_ntz")
+    early = spark.range(1, 401).select(
+        F.col("id").alias("payment_id"),
+        (F.col("id") + 1000).alias("rental_id"),
+        F.lit(D("1.00")).cast("decimal(12,2)").alias("amount"),
+        day.alias("last_update"),
+    )
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    load = IncrementalFactLoad(spark, scratch)
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        load.run(src["rental"], early, src["inventory"])
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    written = load.tables.read("fact_entries").groupBy(F.input_file_name()).count()
+    assert written.agg(F.sum("count"), F.max("count") < 200).first()[:] == (400, True)
+    assert load.fact().isEmpty()
